@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_LATEST = F.struct("decided_at", "verdict_id")
+
+def _latest_order():
+    """Order of verdicts: decided later wins, then the greater verdict_id."""
+    return F.struct("decided_at", "verdict_id")
 
 
 def latest_labels(verdicts: DataFrame) -> DataFrame:
@@ -14,7 +17,7 @@ def latest_labels(verdicts: DataFrame) -> DataFrame:
     Windows whose latest verdict is undecided (null) are left out.
     """
     latest = verdicts.groupBy("ip", "window_start").agg(
-        F.max_by("is_attack", _LATEST).alias("is_attack")
+        F.max_by("is_attack", _latest_order()).alias("is_attack")
     )
     return latest.where(F.col("is_attack").isNotNull())
 
@@ -28,7 +31,7 @@ def verdict_conflicts(verdicts: DataFrame) -> DataFrame:
             F.count_if(F.col("is_attack")).alias("attack_votes"),
             F.count_if(~F.col("is_attack")).alias("benign_votes"),
             F.count_if(F.col("is_attack").isNull()).alias("undecided"),
-            F.max_by("is_attack", _LATEST).alias("latest"),
+            F.max_by("is_attack", _latest_order()).alias("latest"),
         )
         .where(F.col("reviews") >= 2)
     )

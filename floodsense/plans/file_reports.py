@@ -9,7 +9,9 @@ from floodsense.config import new_workspace
 from floodsense.operators import analytics as A
 from floodsense.operators import audit as U
 from floodsense.operators import parse as P
+from floodsense.functions.logline import FULL_MONTH_NAMES, STRICT_IPV4_PREFIX_PATTERN
 from floodsense.operators import windows as W
+from floodsense.plans.sql_parts import FILE_REQUESTS
 from floodsense.sources import tables as T
 from floodsense.sources.alert_table import SnapshotAlertTable
 
@@ -132,3 +134,95 @@ def file_ingest_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 def reshipped_files(spark: SparkSession, folder: str) -> DataFrame:
     return U.reshipped_files(T.log_files(spark, folder), T.log_lines(spark, folder))
+
+
+# ---------------------------------------------------------------------------
+# The same results stated in DuckDB SQL over the tables as views.
+
+_FULL_MONTHS = ", ".join(f"'{m}'" for m in FULL_MONTH_NAMES)
+
+EVENT_TIME_SQL = f"WITH {FILE_REQUESTS} SELECT file_name, line_no, t AS event_datetime FROM file_requests"
+
+EVENT_TIME_FULL_MONTH_ONLY_SQL = f"""WITH {FILE_REQUESTS}
+SELECT file_name, line_no,
+       CASE WHEN split_part(tt, '/', 2) IN ({_FULL_MONTHS}) THEN t END AS event_datetime
+FROM file_requests"""
+
+_ZONED = f"""WITH {FILE_REQUESTS}, zoned AS (
+  SELECT *, regexp_extract(zone_token, '^([+-][0-9]{{4}})\\]?$', 1) AS z FROM file_requests),
+utc AS (
+  SELECT *, CASE WHEN z <> '' AND CAST(substr(z, 4, 2) AS INTEGER) < 60 AND CAST(substr(z, 2, 2) AS INTEGER) <= 18
+    THEN t - (CASE WHEN substr(z, 1, 1) = '-' THEN -1 ELSE 1 END)
+             * (CAST(substr(z, 2, 2) AS INTEGER) * 60 + CAST(substr(z, 4, 2) AS INTEGER)) * INTERVAL 1 MINUTE
+    END AS t_utc
+  FROM zoned)"""
+
+EVENT_TIME_WITH_OFFSET_SQL = f"{_ZONED} SELECT file_name, line_no, t_utc AS event_datetime_utc FROM utc"
+
+FLOOD_ALERTS_UTC_SQL = f"""{_ZONED}
+SELECT date_trunc('minute', t_utc) AS "start", date_trunc('minute', t_utc) + INTERVAL 1 MINUTE AS "end",
+       ip, count(*) AS "count"
+FROM utc WHERE t_utc IS NOT NULL GROUP BY ALL HAVING count(*) > 100"""
+
+KEY_BY_CLIENT_SQL = "SELECT split_part(value, ' ', 1) AS key, value FROM log_lines"
+
+STRICT_IPV4_FILTER_SQL = f"""SELECT file_name, line_no, value FROM log_lines
+WHERE regexp_matches(value, '{STRICT_IPV4_PREFIX_PATTERN}')"""
+
+PARSE_FILE_REQUESTS_SQL = f"""WITH {FILE_REQUESTS}
+SELECT file_name, line_no, value, ip, t AS event_datetime FROM file_requests"""
+
+BACKFILL_FILE_ALERTS_SQL = f"WITH {FILE_REQUESTS} SELECT * FROM file_alerts"
+
+SITE_TRAFFIC_PER_MINUTE_SQL = f"""WITH {FILE_REQUESTS}, st AS (
+  SELECT "start", nullif(regexp_extract(value, '" ([0-9]{{3}}) ', 1), '') AS status FROM file_timed)
+SELECT "start", count(*) AS requests,
+       count(*) FILTER (WHERE status LIKE '4%') AS errors_4xx,
+       count(*) FILTER (WHERE status LIKE '5%') AS errors_5xx,
+       count(*) FILTER (WHERE status IS NULL) AS no_status
+FROM st GROUP BY 1"""
+
+REFERENCE_ALERT_DIFF_SQL = f"""WITH {FILE_REQUESTS}, ref_timed AS (
+  SELECT *, date_trunc('minute', t) AS "start" FROM file_requests
+  WHERE t IS NOT NULL AND split_part(tt, '/', 2) IN ({_FULL_MONTHS})),
+ref_alerts AS (
+  SELECT "start", "start" + INTERVAL 1 MINUTE AS "end", ip, count(*) AS "count"
+  FROM ref_timed GROUP BY ALL HAVING count(*) > 100)
+SELECT coalesce(o."start", r."start") AS "start", coalesce(o."end", r."end") AS "end",
+       coalesce(o.ip, r.ip) AS ip, o."count" AS ours, r."count" AS reference
+FROM file_alerts o FULL JOIN ref_alerts r ON o."start" = r."start" AND o.ip = r.ip
+WHERE o."count" IS DISTINCT FROM r."count\""""
+
+HOST_FLOOD_ALERTS_SQL = f"""WITH {FILE_REQUESTS}
+SELECT f.host, l."start", l."end", l.ip, count(*) AS "count"
+FROM file_timed l JOIN log_files f ON l.file_name = f.file_name
+GROUP BY ALL HAVING count(*) > 100"""
+
+_REASONED = f"""WITH {FILE_REQUESTS}, reasoned AS (
+  SELECT *, CASE WHEN t IS NOT NULL THEN 'ok' WHEN value = '' THEN 'empty'
+                 WHEN value NOT LIKE '% % % %' THEN 'too_few_tokens' ELSE 'bad_time' END AS reason
+  FROM file_requests)"""
+
+QUARANTINE_UNPARSABLE_LINES_SQL = f"""{_REASONED}
+SELECT file_name, line_no, value, reason FROM reasoned WHERE reason <> 'ok'"""
+
+PARSE_QUALITY_REPORT_SQL = f"""{_REASONED}
+SELECT f.host, r.reason, count(*) AS lines
+FROM reasoned r JOIN log_files f ON r.file_name = f.file_name GROUP BY ALL"""
+
+FILE_INGEST_MANIFEST_SQL = f"""WITH {FILE_REQUESTS}, per_file AS (
+  SELECT file_name, count(*) AS lines, count(t) AS parsed, min(t) AS first_event, max(t) AS last_event
+  FROM file_requests GROUP BY 1)
+SELECT f.file_name, f.host, timezone('UTC', f.arrived_at) AS arrived_at,
+       coalesce(p.lines, 0) AS lines, coalesce(p.parsed, 0) AS parsed, p.first_event, p.last_event,
+       (epoch_us(timezone('UTC', f.arrived_at)) - epoch_us(p.last_event)) / 1e6 AS lag_seconds
+FROM log_files f LEFT JOIN per_file p ON f.file_name = p.file_name"""
+
+RESHIPPED_FILES_SQL = """WITH content AS (
+  SELECT l.file_name, list(l.value ORDER BY l.line_no) AS body, count(*) AS lines,
+         any_value(f.arrived_at) AS arrived_at
+  FROM log_lines l JOIN log_files f ON l.file_name = f.file_name GROUP BY l.file_name),
+ranked AS (
+  SELECT *, first_value(file_name) OVER (PARTITION BY body ORDER BY arrived_at, file_name) AS same_as
+  FROM content)
+SELECT file_name, same_as, lines FROM ranked WHERE file_name <> same_as"""

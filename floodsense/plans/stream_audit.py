@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodsense.operators import parse as P
+from floodsense.plans.sql_parts import FILE_REQUESTS, TOPIC_REQUESTS
 from floodsense.sources import tables as T
 from floodsense.streaming import replay as R
 
@@ -65,3 +66,53 @@ def file_stream_changelog(spark: SparkSession, folder: str) -> DataFrame:
 def file_stream_final_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Counted rows per (window, ip) of the file stream after late rows are dropped."""
     return R.replay_final_counts(file_batches(spark, folder))
+
+
+# ---------------------------------------------------------------------------
+# The same results stated in DuckDB SQL over the tables as views.
+
+
+def _replay_sql(rows_cte: str, tail: str) -> str:
+    return f"""{rows_cte},
+per_batch AS (SELECT batch, max(t) AS bmax FROM batched GROUP BY batch),
+wm AS (
+  SELECT batch, max(bmax) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                - INTERVAL 500 MILLISECOND AS watermark
+  FROM per_batch),
+marked AS (
+  SELECT b.*, wm.watermark, date_trunc('minute', b.t) AS "start",
+         b.t IS NOT NULL AND (wm.watermark IS NULL OR date_trunc('minute', b.t) + INTERVAL 1 MINUTE > wm.watermark)
+           AS counted
+  FROM batched b JOIN wm ON b.batch = wm.batch)
+{tail}"""
+
+
+_CHANGELOG_TAIL = """, gains AS (
+  SELECT "start", ip, batch, count(*) AS gained FROM marked WHERE counted GROUP BY ALL),
+totals AS (
+  SELECT "start", ip, sum(gained) OVER (PARTITION BY "start", ip ORDER BY batch ROWS UNBOUNDED PRECEDING) AS total
+  FROM gains)
+SELECT "start", "start" + INTERVAL 1 MINUTE AS "end", ip, total::BIGINT AS "count" FROM totals WHERE total > 100"""
+
+STREAM_TOPIC_UPDATES_SQL = _replay_sql(
+    f"""WITH {TOPIC_REQUESTS},
+batched AS (SELECT floor(epoch_us(ts) / 60000000) AS batch, ip, t FROM requests)""",
+    _CHANGELOG_TAIL,
+)
+
+STREAM_CLOCK_GUARD_SQL = _replay_sql(
+    f"""WITH {TOPIC_REQUESTS},
+batched AS (SELECT floor(epoch_us(ts) / 60000000) AS batch, ip, t FROM requests
+            WHERE t IS NULL OR epoch_us(t) - epoch_us(ts) <= 3600000000)""",
+    _CHANGELOG_TAIL,
+)
+
+LATE_ROWS_REPORT_SQL = _replay_sql(
+    f"""WITH {FILE_REQUESTS},
+batched AS (
+  SELECT l.file_name, l.line_no, l.ip, l.t,
+         floor(epoch_us(timezone('UTC', f.arrived_at)) / 60000000) AS batch
+  FROM file_requests l JOIN log_files f ON l.file_name = f.file_name)""",
+    """SELECT file_name, line_no, t AS event_datetime, watermark FROM marked
+WHERE t IS NOT NULL AND NOT counted""",
+)

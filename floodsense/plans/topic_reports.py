@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from floodsense.operators import analytics as A
 from floodsense.operators import parse as P
 from floodsense.operators import windows as W
+from floodsense.plans.sql_parts import TOPIC_REQUESTS, is_dotted_quad
 from floodsense.sources import tables as T
 
 
@@ -152,3 +153,129 @@ def dedup_flood_alerts(spark: SparkSession, folder: str) -> DataFrame:
     parsed = P.parse_requests(lines).select("topic", "partition", "offset", "ip", "event_datetime")
     unique = parsed.dropDuplicates(["topic", "partition", "offset"])
     return W.flood_alerts(unique)
+
+
+# ---------------------------------------------------------------------------
+# The same results stated in DuckDB SQL over the tables as views (used to
+# check the jobs above).
+
+FLOOD_ALERTS_SQL = f"WITH {TOPIC_REQUESTS} SELECT * FROM alerts"
+
+REQUESTS_PER_WINDOW_SQL = f"WITH {TOPIC_REQUESTS} SELECT * FROM minute_counts"
+
+TUMBLING_WINDOW_SQL = f"""WITH {TOPIC_REQUESTS}
+SELECT ip, t AS event_datetime, "start" AS window_start, "end" AS window_end FROM timed"""
+
+DISTINCT_CLIENTS_PER_MINUTE_SQL = f"""WITH {TOPIC_REQUESTS}
+SELECT "start", count(*) AS requests, count(DISTINCT ip) AS clients FROM timed GROUP BY 1"""
+
+TOP_CLIENTS_PER_MINUTE_SQL = f"""WITH {TOPIC_REQUESTS}, ranked AS (
+  SELECT "start", CAST(row_number() OVER (PARTITION BY "start" ORDER BY "count" DESC, ip ASC) AS INTEGER) AS rank,
+         ip, "count" FROM minute_counts)
+SELECT * FROM ranked WHERE rank <= 10"""
+
+TOP_CLIENTS_OVERALL_SQL = f"""WITH {TOPIC_REQUESTS}, per_ip AS (
+  SELECT ip, count(*) AS requests FROM timed GROUP BY ip),
+ranked AS (
+  SELECT CAST(row_number() OVER (ORDER BY requests DESC, ip ASC) AS INTEGER) AS rank, ip, requests,
+         requests / sum(requests) OVER () AS share FROM per_ip)
+SELECT * FROM ranked WHERE rank <= 20"""
+
+CLIENT_MINUTE_PROFILE_SQL = f"""WITH {TOPIC_REQUESTS}
+SELECT ip, sum("count")::BIGINT AS requests, count(*) AS active_minutes, max("count") AS peak,
+       count(*) FILTER (WHERE "count" > 100) AS alert_minutes,
+       (SELECT min(t) FROM timed x WHERE x.ip IS NOT DISTINCT FROM m.ip) AS first_seen,
+       (SELECT max(t) FROM timed x WHERE x.ip IS NOT DISTINCT FROM m.ip) AS last_seen
+FROM minute_counts m GROUP BY ip"""
+
+RATE_ANOMALIES_SQL = f"""WITH {TOPIC_REQUESTS}, stats AS (
+  SELECT ip, avg("count") AS mean, stddev_pop("count") AS std, count(*) AS n FROM minute_counts GROUP BY ip)
+SELECT m.ip, m."start", m."count", s.mean, s.std
+FROM minute_counts m JOIN stats s ON m.ip = s.ip
+WHERE s.n >= 10 AND m."count" >= 20 AND m."count" > s.mean + 4 * s.std"""
+
+ALERT_EPISODES_SQL = f"""WITH {TOPIC_REQUESTS}, marked AS (
+  SELECT *, CASE WHEN lag("end") OVER (PARTITION BY ip ORDER BY "start") = "start" THEN 0 ELSE 1 END AS new_run
+  FROM alerts),
+numbered AS (
+  SELECT *, sum(new_run) OVER (PARTITION BY ip ORDER BY "start" ROWS UNBOUNDED PRECEDING) AS episode FROM marked)
+SELECT ip, min("start") AS "start", max("end") AS "end", count(*) AS windows,
+       sum("count")::BIGINT AS requests, max("count") AS peak
+FROM numbered GROUP BY ip, episode"""
+
+DAILY_ATTACK_SUMMARY_SQL = f"""WITH {TOPIC_REQUESTS}
+SELECT CAST("start" AS DATE) AS day, count(*) AS alert_windows, count(DISTINCT ip) AS attackers,
+       sum("count")::BIGINT AS requests, max("count") AS peak
+FROM alerts GROUP BY 1"""
+
+SUBNET_FLOODS_SQL = f"""WITH {TOPIC_REQUESTS}, quads AS (
+  SELECT *, CAST(split_part(ip, '.', 1) AS INTEGER)::VARCHAR || '.' || CAST(split_part(ip, '.', 2) AS INTEGER)::VARCHAR
+            || '.' || CAST(split_part(ip, '.', 3) AS INTEGER)::VARCHAR || '.0/24' AS subnet
+  FROM timed WHERE {is_dotted_quad('ip')})
+SELECT "start", "end", subnet, count(*) AS "count", count(DISTINCT ip) AS clients
+FROM quads GROUP BY ALL HAVING count(*) > 100"""
+
+ALERT_REQUEST_MIX_SQL = f"""WITH {TOPIC_REQUESTS}, flagged AS (
+  SELECT t.*, CASE WHEN t.value LIKE '%"%"%' THEN split_part(t.value, '"', 2) END AS request
+  FROM timed t JOIN alerts a ON t."start" = a."start" AND t.ip = a.ip),
+per_request AS (
+  SELECT "start", ip, request, count(*) AS n FROM flagged GROUP BY ALL),
+top AS (
+  SELECT "start", ip, request AS top_request, n AS top_n,
+         row_number() OVER (PARTITION BY "start", ip ORDER BY n DESC, request ASC) AS rk
+  FROM per_request WHERE request IS NOT NULL),
+mix AS (
+  SELECT "start", ip, count(request) AS requests FROM per_request GROUP BY ALL)
+SELECT a."start", a."end", a.ip, a."count", coalesce(m.requests, 0) AS requests, t.top_request,
+       t.top_n / a."count" AS top_share
+FROM alerts a LEFT JOIN mix m ON a."start" = m."start" AND a.ip = m.ip
+LEFT JOIN top t ON a."start" = t."start" AND a.ip = t.ip AND t.rk = 1"""
+
+REPEAT_OFFENDERS_SQL = f"""WITH {TOPIC_REQUESTS}, both_alerts AS (
+  SELECT ip, "start" FROM alerts
+  UNION ALL
+  SELECT ip, timezone('UTC', "start") FROM attacks WHERE "start" IS NOT NULL AND ip IS NOT NULL)
+SELECT ip, count(DISTINCT CAST("start" AS DATE)) AS days, count(DISTINCT "start") AS windows,
+       min("start") AS first_alert, max("start") AS last_alert
+FROM both_alerts GROUP BY ip HAVING count(DISTINCT CAST("start" AS DATE)) >= 2"""
+
+FIRST_TIME_ATTACKERS_SQL = f"""WITH {TOPIC_REQUESTS}
+SELECT ip, min("start") AS first_start, count(*) AS windows, max("count") AS peak
+FROM alerts WHERE ip NOT IN (SELECT ip FROM attacks WHERE ip IS NOT NULL) GROUP BY ip"""
+
+CLIENT_KIND_COUNTS_SQL = f"""WITH {TOPIC_REQUESTS}, kinds AS (
+  SELECT ip, CASE
+    WHEN ip = '' THEN 'empty'
+    WHEN {is_dotted_quad('ip')} THEN 'ipv4'
+    WHEN length(ip) - length(replace(ip, ':', '')) >= 2 AND regexp_full_match(ip, '[0-9A-Fa-f:]+') THEN 'ipv6'
+    WHEN regexp_full_match(ip, '[A-Za-z0-9.\\-]+') AND regexp_matches(ip, '[A-Za-z]') THEN 'hostname'
+    ELSE 'other' END AS kind
+  FROM requests WHERE value IS NOT NULL)
+SELECT kind, count(*) AS requests, count(DISTINCT ip) AS clients FROM kinds GROUP BY kind"""
+
+FLOOD_ALERTS_THRESHOLD_SWEEP_SQL = f"""WITH {TOPIC_REQUESTS}
+SELECT CAST(th.threshold AS INTEGER) AS threshold, m."start", m."end", m.ip, m."count"
+FROM minute_counts m JOIN (VALUES (50), (100), (200), (500), (1000)) th(threshold)
+  ON m."count" > th.threshold"""
+
+MULTI_SCALE_ALERTS_SQL = f"""WITH {TOPIC_REQUESTS}, scaled AS (
+  SELECT CAST(w.m AS INTEGER) AS window_minutes,
+         make_timestamp(CAST(floor(epoch_us(t) / (w.m * 60000000)) * w.m * 60000000 AS BIGINT)) AS "start", ip
+  FROM timed, (VALUES (1), (5), (15)) w(m))
+SELECT window_minutes, "start", "start" + window_minutes * INTERVAL 1 MINUTE AS "end", ip, count(*) AS "count"
+FROM scaled GROUP BY ALL HAVING count(*) > 100 * window_minutes"""
+
+SLIDING_WINDOW_ALERTS_SQL = f"""WITH {TOPIC_REQUESTS}, spread AS (
+  SELECT make_timestamp(CAST((floor(epoch_us(t) / 10000000) - k.k) * 10000000 AS BIGINT)) AS "start", ip
+  FROM timed, (VALUES (0), (1), (2), (3), (4), (5)) k(k))
+SELECT "start", "start" + INTERVAL 60 SECOND AS "end", ip, count(*) AS "count"
+FROM spread GROUP BY ALL HAVING count(*) > 100"""
+
+CLOCK_SKEW_REPORT_SQL = f"""WITH {TOPIC_REQUESTS}
+SELECT "partition", "offset", ip, t AS event_datetime, ts AS "timestamp",
+       (epoch_us(ts) - epoch_us(t)) / 1e6 AS skew_seconds
+FROM requests WHERE t IS NOT NULL AND abs(epoch_us(ts) - epoch_us(t)) > 3600 * 1e6"""
+
+DEDUP_FLOOD_ALERTS_SQL = f"""WITH {TOPIC_REQUESTS}, uniq AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") * FROM timed)
+SELECT "start", "end", ip, count(*) AS "count" FROM uniq GROUP BY ALL HAVING count(*) > 100"""
