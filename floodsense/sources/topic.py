@@ -116,3 +116,16 @@ def publish(
     if path is None:
         raise ValueError("give the topic folder (path) or the Kafka servers")
     return writer.foreachBatch(_folder_batch_writer(path, topic, partitions)).start()
+
+
+def distinct_records(records: DataFrame, within: str = "1 hour") -> DataFrame:
+    """One row per (topic, partition, offset) of a topic stream or table.
+
+    A record landed twice is kept once.  On a stream, copies are matched while
+    their broker timestamps are within ``within`` of the watermark, which
+    bounds the deduplication state; on a table every copy is removed.
+    """
+    keys = ["topic", "partition", "offset"]
+    if records.isStreaming:
+        return records.withWatermark("timestamp", within).dropDuplicatesWithinWatermark(keys)
+    return records.dropDuplicates(keys)

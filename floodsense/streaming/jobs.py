@@ -171,3 +171,51 @@ def run_to_end(query: StreamingQuery, timeout_seconds: float | None = None) -> S
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
     return query
+
+
+def land_to_table(
+    stream: DataFrame,
+    path: str,
+    checkpoint: str,
+    *,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Append a stream to a Parquet table with Spark's exactly-once file sink.
+
+    The sink's own log lists the committed files, so a batch retried after a
+    failure is not written twice, and readers of ``path`` see only committed
+    files.
+    """
+    return (
+        stream.writeStream.format("parquet")
+        .option("path", path)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+
+
+def stop_when_caught_up(query: StreamingQuery, poll_seconds: float = 0.2,
+                        timeout_seconds: float | None = None) -> StreamingQuery:
+    """Stop a long-running query cleanly once it has processed all input present.
+
+    Waits for at least one completed trigger, no trigger in flight and no new
+    data in the sources, then stops the query (state and offsets are already
+    committed to the checkpoint, so a restart continues from there).
+    """
+    import time
+
+    waited = 0.0
+    while query.isActive:
+        status = query.status
+        if query.recentProgress and not status["isTriggerActive"] and not status["isDataAvailable"]:
+            break
+        if timeout_seconds is not None and waited > timeout_seconds:
+            break
+        time.sleep(poll_seconds)
+        waited += poll_seconds
+    query.stop()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+    return query
