@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from floodsense.operators import analytics as A
 from floodsense.operators import parse as P
 from floodsense.operators import windows as W
+from floodsense.operators.classifier import score_windows
+from floodsense.operators.sketches import heavy_hitters
+from floodsense.operators.verdicts import latest_labels
 from floodsense.plans.sql_parts import TOPIC_REQUESTS, is_dotted_quad
 from floodsense.sources import tables as T
 
@@ -279,3 +282,14 @@ FROM requests WHERE t IS NOT NULL AND abs(epoch_us(ts) - epoch_us(t)) > 3600 * 1
 DEDUP_FLOOD_ALERTS_SQL = f"""WITH {TOPIC_REQUESTS}, uniq AS (
   SELECT DISTINCT ON (topic, "partition", "offset") * FROM timed)
 SELECT "start", "end", ip, count(*) AS "count" FROM uniq GROUP BY ALL HAVING count(*) > 100"""
+
+
+def heavy_hitters_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Clients with at least 1% of all timed topic requests, from a bounded summary."""
+    return heavy_hitters(topic_requests(spark, folder), support=0.01, counters=20000)
+
+
+def learned_flood_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Attack score for every client-minute of the topic, learned from verdicts."""
+    labels = latest_labels(T.verdicts(spark, folder))
+    return score_windows(topic_requests(spark, folder), labels)
