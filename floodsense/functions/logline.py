@@ -32,9 +32,16 @@ FULL_MONTH_NAMES = (
     "July", "August", "September", "October", "November", "December",
 )
 
+# English month names as they appear in log time text, three-letter forms,
+# January to December.
+SHORT_MONTH_NAMES = (
+    "Jan", "Feb", "Mar", "Apr", "May", "Jun",
+    "Jul", "Aug", "Sep", "Oct", "Nov", "Dec",
+)
+
 # Datetime patterns of the bracketed time text: three-letter or full month
 # name.  Spark parses month text case-insensitively and rejects dates that do
-# not exist (29/Feb/2026, 31/April/...).
+# not exist.
 SHORT_MONTH_FORMAT = "d/MMM/yyyy:HH:mm:ss"
 FULL_MONTH_FORMAT = "d/MMMM/yyyy:HH:mm:ss"
 
@@ -46,8 +53,17 @@ def _col(c: Column | str) -> Column:
 
 
 def token_count_at_least(value: Column | str, n: int) -> Column:
-    """True when splitting on single spaces gives at least ``n`` tokens."""
-    return _col(value).like("%" + " %" * (n - 1))
+    """True when splitting on single spaces gives at least ``n`` tokens.
+
+    Counted with ``substring_index`` (a linear scan): the prefix before the
+    (n-1)-th space is shorter than the line only if that space exists.  A
+    ``LIKE '% % %'`` test would compile to a backtracking regex that is slow
+    on the long query strings floods carry.
+    """
+    value = _col(value)
+    if n <= 1:
+        return value.isNotNull()
+    return F.octet_length(F.substring_index(value, " ", n - 1)) < F.octet_length(value)
 
 
 def _token(value: Column, i: int) -> Column:
@@ -73,9 +89,16 @@ def _parse_utc(text: Column, fmt: str) -> Column:
 
 
 def event_time(tt: Column | str) -> Column:
-    """Parse time text with a three-letter or full month name, any case, as UTC."""
+    """Parse time text with a three-letter or full month name, any case, as UTC.
+
+    The month word's length picks the one pattern that can match, so each
+    row is parsed once; impossible dates (29/Feb/2026, 31/April) give null.
+    """
     tt = _col(tt)
-    return F.coalesce(_parse_utc(tt, SHORT_MONTH_FORMAT), _parse_utc(tt, FULL_MONTH_FORMAT))
+    month = F.split_part(tt, F.lit("/"), F.lit(2))
+    return F.when(F.length(month) == 3, _parse_utc(tt, SHORT_MONTH_FORMAT)).otherwise(
+        _parse_utc(tt, FULL_MONTH_FORMAT)
+    )
 
 
 def event_time_full_month(tt: Column | str) -> Column:
@@ -92,13 +115,19 @@ def zone_offset(value: Column | str) -> Column:
 
 
 def event_time_utc(value: Column | str) -> Column:
-    """Event time corrected to UTC by the line's zone offset (10:00 -0500 is 15:00)."""
+    """Event time corrected to UTC by the line's zone offset (10:00 -0500 is 15:00).
+
+    The offset is a sign and ``hhmm`` of at most 18:00; a missing or malformed
+    offset gives null.
+    """
     value = _col(value)
-    text = F.concat(time_text(value), F.lit(" "), zone_offset(value))
-    return F.coalesce(
-        F.try_to_timestamp(text, F.lit(SHORT_MONTH_FORMAT + " Z")),
-        F.try_to_timestamp(text, F.lit(FULL_MONTH_FORMAT + " Z")),
-    )
+    zone = zone_offset(value)
+    hh, mm = F.substring(zone, 2, 2).cast("int"), F.substring(zone, 4, 2).cast("int")
+    sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    minutes = hh * 60 + mm
+    local = event_time(time_text(value))
+    shifted = local - F.make_dt_interval(mins=sign * minutes)
+    return F.when(zone.isNotNull() & (mm < 60) & (minutes <= 18 * 60), shifted)
 
 
 def parse_reason(value: Column | str, event_datetime: Column | str) -> Column:
@@ -122,7 +151,8 @@ def request_text(value: Column | str) -> Column:
     """Text between the first two double quotes, null if the line has fewer than two."""
     value = _col(value)
     inner = F.substring_index(F.substring_index(value, '"', 2), '"', -1)
-    return F.when(value.like('%"%"%'), inner)
+    quotes = F.octet_length(value) - F.octet_length(F.replace(value, F.lit('"'), F.lit("")))
+    return F.when(quotes >= 2, inner)
 
 
 def is_dotted_quad(ip: Column | str) -> Column:

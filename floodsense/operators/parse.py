@@ -51,6 +51,20 @@ def request_fields(lines: DataFrame) -> DataFrame:
     )
 
 
+def with_computed_once(df: DataFrame, columns: dict) -> DataFrame:
+    """Add computed columns that later filters and joins cannot duplicate.
+
+    Catalyst pushes filters on derived columns (``event_datetime IS NOT NULL``
+    added by windows and joins) below the projection that defines them and
+    inlines the defining expression there, so the line would be parsed again
+    for every such filter.  Passing the row through ``inline(array(struct))``
+    evaluates the expressions once per row; filters on the generated columns
+    stay above it.
+    """
+    fields = [F.col(c) for c in df.columns] + [c.alias(n) for n, c in columns.items()]
+    return df.select(F.inline(F.array(F.struct(*fields))))
+
+
 def parse_requests(lines: DataFrame, full_month_only: bool = False) -> DataFrame:
     """Add ``ip`` and ``event_datetime``; unparsable lines keep a null time.
 
@@ -59,13 +73,13 @@ def parse_requests(lines: DataFrame, full_month_only: bool = False) -> DataFrame
     """
     tt = L.time_text("value")
     ts = L.event_time_full_month(tt) if full_month_only else L.event_time(tt)
-    return lines.withColumns({"ip": L.client_of("value"), "event_datetime": ts})
+    return with_computed_once(lines, {"ip": L.client_of("value"), "event_datetime": ts})
 
 
 def parse_requests_utc(lines: DataFrame) -> DataFrame:
     """Add ``ip`` and ``event_datetime_utc``: local time shifted by the line's offset."""
-    return lines.withColumns(
-        {"ip": L.client_of("value"), "event_datetime_utc": L.event_time_utc("value")}
+    return with_computed_once(
+        lines, {"ip": L.client_of("value"), "event_datetime_utc": L.event_time_utc("value")}
     )
 
 

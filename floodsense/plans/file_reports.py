@@ -151,7 +151,8 @@ FROM file_requests"""
 _ZONED = f"""WITH {FILE_REQUESTS}, zoned AS (
   SELECT *, regexp_extract(zone_token, '^([+-][0-9]{{4}})\\]?$', 1) AS z FROM file_requests),
 utc AS (
-  SELECT *, CASE WHEN z <> '' AND CAST(substr(z, 4, 2) AS INTEGER) < 60 AND CAST(substr(z, 2, 2) AS INTEGER) <= 18
+  SELECT *, CASE WHEN z <> '' AND CAST(substr(z, 4, 2) AS INTEGER) < 60
+                 AND CAST(substr(z, 2, 2) AS INTEGER) * 60 + CAST(substr(z, 4, 2) AS INTEGER) <= 1080
     THEN t - (CASE WHEN substr(z, 1, 1) = '-' THEN -1 ELSE 1 END)
              * (CAST(substr(z, 2, 2) AS INTEGER) * 60 + CAST(substr(z, 4, 2) AS INTEGER)) * INTERVAL 1 MINUTE
     END AS t_utc
