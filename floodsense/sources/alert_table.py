@@ -27,7 +27,9 @@ from floodsense.config import MAX_WRITERS
 
 ALERT_TABLE_SCHEMA = "attack_id BIGINT, start TIMESTAMP, `end` TIMESTAMP, ip STRING, count BIGINT"
 ALERT_KEY = ["start", "end", "ip"]
-_COMMIT_SCHEMA = "version BIGINT, batch_id BIGINT, segments ARRAY<STRING>"
+_COMMIT_SCHEMA = (
+    "version BIGINT, batch_id BIGINT, max_batch_id BIGINT, max_id BIGINT, segments ARRAY<STRING>"
+)
 
 
 def bounded_writers(df: DataFrame, writers: int = MAX_WRITERS) -> DataFrame:
@@ -69,28 +71,33 @@ class SnapshotAlertTable:
         self.writers = writers
 
     # -- commit log -------------------------------------------------------
-    def _log(self) -> DataFrame | None:
+    # One row per version: the segments that make up the table, the largest
+    # attack_id in it and the largest stream batch applied so far.  Every
+    # write reads the newest row once.
+    def _head(self):
         try:
-            return self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.path}/_commits")
+            log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.path}/_commits")
         except AnalysisException:
             return None
-
-    def _head(self):
-        log = self._log()
-        if log is None:
-            return None
         return log.orderBy(F.col("version").desc()).first()
 
-    def _committed(self, batch_id: int | None) -> bool:
-        if batch_id is None:
-            return False
-        log = self._log()
-        return log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+    @staticmethod
+    def _applied(head, batch_id: int | None) -> bool:
+        """True when a stream batch was already written (a retry after a failure)."""
+        return (
+            batch_id is not None
+            and head is not None
+            and head["max_batch_id"] is not None
+            and batch_id <= head["max_batch_id"]
+        )
 
-    def _commit(self, segments: list[str], batch_id: int | None) -> None:
-        head = self._head()
+    def _commit(self, head, segments: list[str], batch_id: int | None, max_id: int | None) -> None:
         version = (head["version"] if head else 0) + 1
-        row = self.spark.createDataFrame([(version, batch_id, segments)], _COMMIT_SCHEMA)
+        prev_batch = head["max_batch_id"] if head else None
+        max_batch = max([b for b in (prev_batch, batch_id) if b is not None], default=None)
+        row = self.spark.createDataFrame(
+            [(version, batch_id, max_batch, max_id, segments)], _COMMIT_SCHEMA
+        )
         row.coalesce(1).write.mode("append").parquet(f"{self.path}/_commits")
 
     def _write_segment(self, rows: DataFrame) -> str:
@@ -101,16 +108,20 @@ class SnapshotAlertTable:
         return seg
 
     # -- public interface ---------------------------------------------------
-    def read(self) -> DataFrame:
-        head = self._head()
+    def read(self, head=None) -> DataFrame:
+        head = head if head is not None else self._head()
         if head is None or not head["segments"]:
             return self.spark.createDataFrame([], ALERT_TABLE_SCHEMA)
         return self.spark.read.schema(ALERT_TABLE_SCHEMA).parquet(*head["segments"])
 
     def create(self, rows: DataFrame | None = None) -> "SnapshotAlertTable":
         """Start the table, optionally with existing rows (ids kept as given)."""
-        segments = [self._write_segment(rows)] if rows is not None else []
-        self._commit(segments, None)
+        if rows is None:
+            self._commit(None, [], None, 0)
+            return self
+        seg = self._write_segment(rows)
+        top = self.spark.read.parquet(seg).agg(F.max("attack_id")).first()[0]
+        self._commit(None, [seg], None, top or 0)
         return self
 
     def adopt(self, existing_path: str) -> "SnapshotAlertTable":
@@ -119,25 +130,30 @@ class SnapshotAlertTable:
         The existing files become the first segment; later writes add new
         segments under this table's folder and never modify them.
         """
-        self._commit([existing_path], None)
+        top = self.spark.read.parquet(existing_path).agg(F.max("attack_id")).first()[0]
+        self._commit(None, [existing_path], None, top or 0)
         return self
 
-    def _next_id(self) -> int:
-        top = self.read().agg(F.max("attack_id")).first()[0]
-        return (top or 0) + 1
-
     def append(self, alerts: DataFrame, batch_id: int | None = None) -> None:
         """Insert every alert as a new row with a new id, even if its window is stored."""
-        if self._committed(batch_id):
-            return
         head = self._head()
+        if self._applied(head, batch_id):
+            return
         rows = bounded_writers(alerts.select("start", "end", "ip", "count"), self.writers)
         rows = rows.persist()
         try:
-            seg = self._write_segment(_with_new_ids(rows, self._next_id()))
+            first_id = (head["max_id"] or 0) + 1 if head else 1
+            numbered = _with_new_ids(rows, first_id)
+            added = rows.count()
+            if added == 0:
+                # Nothing to store; replaying an empty batch is harmless, so
+                # it needs no commit either.
+                return
+            seg = self._write_segment(numbered)
         finally:
             rows.unpersist()
-        self._commit((list(head["segments"]) if head else []) + [seg], batch_id)
+        segments = (list(head["segments"]) if head else []) + [seg]
+        self._commit(head, segments, batch_id, first_id + added - 1)
 
     def upsert(self, alerts: DataFrame, batch_id: int | None = None) -> None:
         """Keyed merge on (start, end, ip) keeping the largest count.
@@ -146,9 +162,10 @@ class SnapshotAlertTable:
         (or fills a null one).  New keys are inserted once.  Applying the same
         alerts again leaves the table unchanged.
         """
-        if self._committed(batch_id):
+        head = self._head()
+        if self._applied(head, batch_id):
             return
-        current = self.read()
+        current = self.read(head)
         incoming = alerts.groupBy(*ALERT_KEY).agg(F.max("count").alias("new_count"))
         updated = current.join(incoming, ALERT_KEY, "left").select(
             "attack_id",
@@ -166,11 +183,13 @@ class SnapshotAlertTable:
         )
         fresh = bounded_writers(fresh, self.writers).persist()
         try:
-            merged = updated.unionByName(_with_new_ids(fresh, self._next_id()))
+            first_id = (head["max_id"] or 0) + 1 if head else 1
+            added = fresh.count()
+            merged = updated.unionByName(_with_new_ids(fresh, first_id))
             seg = self._write_segment(merged)
         finally:
             fresh.unpersist()
-        self._commit([seg], batch_id)
+        self._commit(head, [seg], batch_id, first_id + added - 1)
 
     def write_batch(self, alerts: DataFrame, batch_id: int, mode: str = "append") -> None:
         """``foreachBatch`` entry point: apply one micro-batch of alerts once."""
