@@ -16,9 +16,19 @@ from floodsense.sources import tables as T
 from floodsense.sources.alert_table import SnapshotAlertTable
 
 
-def file_requests(spark: SparkSession, folder: str, full_month_only: bool = False) -> DataFrame:
-    """file_name, line_no, value, ip, event_datetime for every shipped line."""
-    return P.parse_requests(T.log_lines(spark, folder), full_month_only=full_month_only)
+def file_requests(
+    spark: SparkSession,
+    folder: str,
+    full_month_only: bool = False,
+    columns: tuple[str, ...] = ("file_name", "line_no", "value"),
+) -> DataFrame:
+    """Parsed shipped lines: ``columns`` of log_lines plus ip and event_datetime.
+
+    Only the listed columns are read from the table (the parse step passes
+    whole rows through, so pruning has to happen before it).
+    """
+    lines = T.log_lines(spark, folder).select(*columns)
+    return P.parse_requests(lines, full_month_only=full_month_only)
 
 
 def event_time(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,7 +43,7 @@ def event_time_full_month_only(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def event_time_with_offset(spark: SparkSession, folder: str) -> DataFrame:
-    return P.parse_requests_utc(T.log_lines(spark, folder)).select(
+    return P.parse_requests_utc(T.log_lines(spark, folder).select("file_name", "line_no", "value")).select(
         "file_name", "line_no", "event_datetime_utc"
     )
 
@@ -56,7 +66,7 @@ def parse_file_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def file_alerts(spark: SparkSession, folder: str, full_month_only: bool = False) -> DataFrame:
-    return W.flood_alerts(file_requests(spark, folder, full_month_only))
+    return W.flood_alerts(file_requests(spark, folder, full_month_only, columns=("value",)))
 
 
 def backfill_file_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,12 +77,12 @@ def backfill_file_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def site_traffic_per_minute(spark: SparkSession, folder: str) -> DataFrame:
-    return A.site_traffic(file_requests(spark, folder))
+    return A.site_traffic(file_requests(spark, folder, columns=("value",)))
 
 
 def flood_alerts_utc(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts with event times corrected to UTC by each line's zone offset."""
-    requests = P.parse_requests_utc(T.log_lines(spark, folder))
+    requests = P.parse_requests_utc(T.log_lines(spark, folder).select("value"))
     return W.flood_alerts(requests, time_col="event_datetime_utc")
 
 
@@ -96,7 +106,8 @@ def host_flood_alerts(spark: SparkSession, folder: str) -> DataFrame:
     Lines are counted per (file, window, ip) before the host is joined in, so
     the join sees pre-aggregated rows and the file listing stays the small side.
     """
-    per_file = W.requests_per_window(file_requests(spark, folder), keys=("file_name", "ip"))
+    requests = file_requests(spark, folder, columns=("file_name", "value"))
+    per_file = W.requests_per_window(requests, keys=("file_name", "ip"))
     files = T.log_files(spark, folder).select("file_name", "host")
     per_host = (
         per_file.join(files, "file_name")
@@ -124,12 +135,13 @@ def quarantine_unparsable_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    tagged = P.with_parse_reason(file_requests(spark, folder))
+    tagged = P.with_parse_reason(file_requests(spark, folder, columns=("file_name", "value")))
     return U.parse_quality(T.log_files(spark, folder), tagged)
 
 
 def file_ingest_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    return U.file_manifest(T.log_files(spark, folder), file_requests(spark, folder))
+    lines = file_requests(spark, folder, columns=("file_name", "value"))
+    return U.file_manifest(T.log_files(spark, folder), lines)
 
 
 def reshipped_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,7 +36,7 @@ def file_batches(spark: SparkSession, folder: str) -> DataFrame:
     files = T.log_files(spark, folder).select(
         "file_name", R.minute_batches("arrived_at").alias("batch")
     )
-    lines = P.parse_requests(T.log_lines(spark, folder))
+    lines = P.parse_requests(T.log_lines(spark, folder).select("file_name", "line_no", "value"))
     return lines.join(files, "file_name").select(
         "file_name", "line_no", "batch", "ip", "event_datetime"
     )
