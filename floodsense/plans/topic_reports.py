@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from floodsense.config import new_workspace
 from floodsense.operators import analytics as A
 from floodsense.operators import parse as P
 from floodsense.operators import windows as W
@@ -25,6 +26,17 @@ def topic_requests(spark: SparkSession, folder: str) -> DataFrame:
     return P.parse_requests(P.topic_lines(T.topic_records(spark, folder)))
 
 
+def parse_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the typed request table of the topic (value, ip, event_datetime) and return it.
+
+    Every record with a value gives one row; lines without a usable time keep
+    a null event_datetime so they stay visible.
+    """
+    out = new_workspace(spark, "topic-requests")
+    topic_requests(spark, folder).select("value", "ip", "event_datetime").write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def topic_minute_counts(spark: SparkSession, folder: str) -> DataFrame:
     return W.requests_per_window(topic_requests(spark, folder))
 

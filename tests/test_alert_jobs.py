@@ -45,3 +45,13 @@ def test_upsert_merges_by_window_and_client(spark):
     inserted = [r for r in after if r["attack_id"] not in {s["attack_id"] for s in stored}]
     assert sorted((r["start"], r["ip"], r["count"]) for r in inserted) == sorted(
         (k[0], k[2], c) for k, c in new.items() if k not in stored_keys)
+
+
+def test_request_table_keeps_every_record(spark):
+    folder = os.path.join(data_dir(), "odd")
+    table = topic_reports.parse_requests(spark, folder)
+    records = T.topic_records(spark, folder)
+    assert table.count() == records.where("value IS NOT NULL").count()
+    timed = table.where("event_datetime IS NOT NULL").count()
+    per_window = topic_reports.requests_per_window(spark, folder).groupBy().sum("count").first()[0]
+    assert timed == per_window
