@@ -21,7 +21,8 @@ from floodsense.config import shared_root
 _SUMMARY_SCHEMA = "ip BINARY, cnt BIGINT, is_total BOOLEAN"
 
 
-def _summarize(k: int):
+def _summarize(k: int, weighted: bool):
+    """Per-task Misra-Gries summary of client texts (or a merge of summaries)."""
     # Everything the task needs is defined in here, so the function ships to
     # the Python workers by value.
     def trim(counts: pd.Series) -> pd.Series:
@@ -36,8 +37,13 @@ def _summarize(k: int):
         summary = pd.Series(dtype="int64")
         total = 0
         for batch in batches:
-            total += len(batch)
-            counts = batch["ip"].value_counts()
+            if weighted:
+                totals = batch["is_total"].astype(bool)
+                total += int(batch.loc[totals, "cnt"].sum())
+                counts = batch.loc[~totals].groupby("ip")["cnt"].sum()
+            else:
+                total += len(batch)
+                counts = batch["ip"].value_counts()
             summary = trim(summary.add(counts, fill_value=0).astype("int64"))
         out = pd.DataFrame({"ip": summary.index.astype(object), "cnt": summary.values.astype("int64"),
                             "is_total": False})
@@ -46,7 +52,9 @@ def _summarize(k: int):
     return run
 
 
-def heavy_hitters(requests: DataFrame, support: float = 0.01, counters: int = 20000) -> DataFrame:
+def heavy_hitters(
+    requests: DataFrame, support: float = 0.01, counters: int = 20000, fan_in: int = 64
+) -> DataFrame:
     """Clients with at least ``support`` of all timed requests, in one pass.
 
     With ``counters`` = k, every client at or above ``support * N`` is reported,
@@ -60,7 +68,15 @@ def heavy_hitters(requests: DataFrame, support: float = 0.01, counters: int = 20
     timed = requests.where(F.col("event_datetime").isNotNull()).select(
         F.col("ip").cast("binary").alias("ip")
     )
-    partial = timed.mapInPandas(_summarize(counters), _SUMMARY_SCHEMA)
+    partial = timed.mapInPandas(_summarize(counters, weighted=False), _SUMMARY_SCHEMA)
+    # Merge summaries in a tree so no exchange carries more than
+    # ``fan_in`` summaries per task; merging keeps the N / k bound.
+    parts = partial.rdd.getNumPartitions()
+    while parts > fan_in:
+        parts = math.ceil(parts / fan_in)
+        partial = partial.repartition(parts).mapInPandas(
+            _summarize(counters, weighted=True), _SUMMARY_SCHEMA
+        )
     merged = partial.groupBy("ip", "is_total").agg(F.sum("cnt").alias("cnt"))
     shared_root(requests.sparkSession)
     merged = merged.checkpoint()

@@ -1,15 +1,19 @@
 """Heavy hitters and the classifier against brute force and held-out labels."""
 
 import datetime as dt
+import os
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from floodsense.operators.classifier import score_windows
 from floodsense.operators.sketches import heavy_hitters
 
 
-def test_heavy_hitters_match_exact_counts(spark):
+@pytest.mark.parametrize("fan_in", [64, 2])
+def test_heavy_hitters_match_exact_counts(spark, fan_in):
     rng = random.Random(7)
     rows = []
     for i in range(20000):
@@ -21,7 +25,7 @@ def test_heavy_hitters_match_exact_counts(spark):
     exact = {r["ip"]: r["count"] for r in df.groupBy("ip").count().collect()}
     n = len(rows)
     # A small summary (k=200) forces trimming, so the bound is exercised.
-    got = {r["ip"]: r["est_requests"] for r in heavy_hitters(df, 0.01, counters=200).collect()}
+    got = {r["ip"]: r["est_requests"] for r in heavy_hitters(df, 0.01, counters=200, fan_in=fan_in).collect()}
     for ip, c in exact.items():
         if c >= 0.01 * n:
             assert ip in got
@@ -58,3 +62,36 @@ def test_classifier_scores_every_window_and_ranks_floods_first(spark):
     assert all(0.0 <= r["score"] <= 1.0 for r in scored)
     assert score_windows(req, lab).select("ip", "start").distinct().count() == 40
     assert req.select(F.window("event_datetime", "1 minute")).distinct().count() == 40
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_topic_heavy_hitters_against_exact_counts(spark, scale):
+    from floodsense.plans import topic_reports as TR
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    got = {r["ip"]: r["est_requests"] for r in TR.heavy_hitters_approx(spark, folder).collect()}
+    timed = TR.topic_requests(spark, folder).where("event_datetime IS NOT NULL")
+    exact = {r["ip"]: r["count"] for r in timed.groupBy("ip").count().collect()}
+    n = sum(exact.values())
+    assert {ip for ip, c in exact.items() if c >= 0.01 * n} <= set(got)
+    for ip, est in got.items():
+        assert exact[ip] >= 0.009 * n
+        assert abs(est - exact[ip]) <= 0.01 * exact[ip]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_topic_classifier_held_out_auc(spark, scale):
+    from floodsense.operators.verdicts import latest_labels
+    from floodsense.plans import topic_reports as TR
+    from floodsense.sources import tables as T
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    scored = TR.learned_flood_classifier(spark, folder)
+    assert scored.count() == scored.select("ip", "start").distinct().count()
+    assert scored.count() == TR.requests_per_window(spark, folder).count()
+    labels = latest_labels(T.verdicts(spark, folder)).withColumnRenamed("window_start", "start")
+    pairs = [(r["score"], r["is_attack"]) for r in scored.join(labels, ["ip", "start"]).collect()]
+    pos = [s for s, y in pairs if y]
+    neg = [s for s, y in pairs if not y]
+    auc = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg) / (len(pos) * len(neg))
+    assert auc >= 0.85
