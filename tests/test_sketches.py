@@ -95,3 +95,44 @@ def test_topic_classifier_held_out_auc(spark, scale):
     neg = [s for s, y in pairs if not y]
     auc = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg) / (len(pos) * len(neg))
     assert auc >= 0.85
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approx_distinct_clients_close_to_exact(spark, scale):
+    from floodsense.plans import topic_reports as TR
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    approx = {r["start"]: (r["requests"], r["estimate"])
+              for r in TR.approx_distinct_clients_per_minute(spark, folder).collect()}
+    exact = {r["start"]: (r["requests"], r["clients"])
+             for r in TR.distinct_clients_per_minute(spark, folder).collect()}
+    assert approx.keys() == exact.keys()
+    for k, (req, clients) in exact.items():
+        a_req, est = approx[k]
+        assert a_req == req
+        if clients < 20:
+            assert est == clients
+        else:
+            assert abs(est - clients) <= 0.05 * clients
+
+
+def test_rate_quantiles_rank_within_tolerance(spark):
+    import math
+    from collections import defaultdict
+
+    from floodsense.plans import topic_reports as TR
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    per_ip = defaultdict(list)
+    for r in TR.requests_per_window(spark, folder).collect():
+        per_ip[r["ip"]].append(r["count"])
+    got = {r["ip"]: r for r in TR.approx_rate_quantiles(spark, folder).collect()}
+    assert got.keys() == per_ip.keys()
+    for ip, counts in per_ip.items():
+        counts.sort()
+        n = len(counts)
+        assert got[ip]["active_minutes"] == n
+        for q, col in ((0.5, "p50"), (0.99, "p99")):
+            target, slack = math.ceil(q * n), max(1, 0.01 * n)
+            ranks = [i + 1 for i, c in enumerate(counts) if c == got[ip][col]]
+            assert any(abs(i - target) <= slack for i in ranks), (ip, col, counts, got[ip][col])
