@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The optional dotted-quad pattern the original detector filtered lines with.
-# The whole group is optional, so it matches the empty string: every non-null
+# The optional dotted-quad pattern of the detector's line filter.  The whole
+# group is optional, so it matches the empty string: every non-null
 # line passes.
 OPTIONAL_IPV4_PATTERN = r"(\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3})?"
 
@@ -25,8 +25,8 @@ STRICT_IPV4_PREFIX_PATTERN = (
     r"^(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)\s"
 )
 
-# English month names, January to December, as the original date parser knew
-# them: only these exact spellings (case included) gave a month.
+# English month names, January to December.  Under the strict month rule only
+# these exact spellings (case included) give a month.
 FULL_MONTH_NAMES = (
     "January", "February", "March", "April", "May", "June",
     "July", "August", "September", "October", "November", "December",

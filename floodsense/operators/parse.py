@@ -68,8 +68,8 @@ def with_computed_once(df: DataFrame, columns: dict) -> DataFrame:
 def parse_requests(lines: DataFrame, full_month_only: bool = False) -> DataFrame:
     """Add ``ip`` and ``event_datetime``; unparsable lines keep a null time.
 
-    ``full_month_only`` applies the original detector's rule: only exactly
-    spelled full English month names give a time.
+    ``full_month_only`` applies the strict month rule: only exactly spelled
+    full English month names give a time.
     """
     tt = L.time_text("value")
     ts = L.event_time_full_month(tt) if full_month_only else L.event_time(tt)

@@ -36,7 +36,7 @@ def event_time(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def event_time_full_month_only(spark: SparkSession, folder: str) -> DataFrame:
-    """Event times under the original rule: exact full month names only."""
+    """Event times under the strict month rule: exact full month names only."""
     return file_requests(spark, folder, full_month_only=True).select(
         "file_name", "line_no", "event_datetime"
     )
