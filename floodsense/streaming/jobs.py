@@ -196,21 +196,35 @@ def land_to_table(
     )
 
 
+def _caught_up(query: StreamingQuery) -> bool:
+    """True when the last trigger read every source up to its latest offset."""
+    if query.status["isTriggerActive"]:
+        return False
+    progress = query.lastProgress
+    if not progress:
+        return False
+    if not query.status["isDataAvailable"]:
+        return True
+    sources = progress.get("sources") or []
+    return bool(sources) and all(
+        s.get("latestOffset") is not None and s.get("latestOffset") == s.get("endOffset")
+        for s in sources
+    )
+
+
 def stop_when_caught_up(query: StreamingQuery, poll_seconds: float = 0.2,
                         timeout_seconds: float | None = None) -> StreamingQuery:
     """Stop a long-running query cleanly once it has processed all input present.
 
-    Waits for at least one completed trigger, no trigger in flight and no new
-    data in the sources, then stops the query (state and offsets are already
-    committed to the checkpoint, so a restart continues from there).
+    Waits until a completed trigger has read every source up to its latest
+    offset and no trigger is in flight, then stops the query (state and
+    offsets are already committed to the checkpoint, so a restart continues
+    from there).
     """
     import time
 
     waited = 0.0
-    while query.isActive:
-        status = query.status
-        if query.recentProgress and not status["isTriggerActive"] and not status["isDataAvailable"]:
-            break
+    while query.isActive and not _caught_up(query):
         if timeout_seconds is not None and waited > timeout_seconds:
             break
         time.sleep(poll_seconds)
