@@ -196,13 +196,17 @@ def land_to_table(
     )
 
 
-def _caught_up(query: StreamingQuery) -> bool:
-    """True when the last trigger read every source up to its latest offset."""
+def _caught_up(query: StreamingQuery, after_data_batches: int | None) -> bool:
+    """True when the query has processed the input that was present."""
     if query.status["isTriggerActive"]:
         return False
     progress = query.lastProgress
     if not progress:
         return False
+    if after_data_batches is not None:
+        with_data = sum(1 for p in query.recentProgress if p.get("numInputRows", 0) > 0)
+        if with_data >= after_data_batches:
+            return True
     if not query.status["isDataAvailable"]:
         return True
     sources = progress.get("sources") or []
@@ -213,18 +217,20 @@ def _caught_up(query: StreamingQuery) -> bool:
 
 
 def stop_when_caught_up(query: StreamingQuery, poll_seconds: float = 0.2,
-                        timeout_seconds: float | None = None) -> StreamingQuery:
-    """Stop a long-running query cleanly once it has processed all input present.
-
-    Waits until a completed trigger has read every source up to its latest
-    offset and no trigger is in flight, then stops the query (state and
-    offsets are already committed to the checkpoint, so a restart continues
-    from there).
+                        timeout_seconds: float | None = None,
+                        after_data_batches: int | None = None) -> StreamingQuery:
+    """Stop a long-running query cleanly once it has processed the input present.
+
+    The query counts as caught up when no trigger is in flight and either its
+    sources report no new data, or every source's latest offset was read, or
+    (for sources that do not report a latest offset, such as files) the given
+    number of triggers with input has completed.  State and offsets are then
+    committed to the checkpoint, so a restart continues from there.
     """
     import time
 
     waited = 0.0
-    while query.isActive and not _caught_up(query):
+    while query.isActive and not _caught_up(query, after_data_batches):
         if timeout_seconds is not None and waited > timeout_seconds:
             break
         time.sleep(poll_seconds)
