@@ -41,11 +41,13 @@ def bounded_writers(df: DataFrame, writers: int = MAX_WRITERS) -> DataFrame:
     return df.repartition(writers)
 
 
-def _with_new_ids(rows: DataFrame, first_id: int) -> DataFrame:
+def _with_new_ids(rows: DataFrame, first_id: int) -> tuple[DataFrame, int]:
     """Number rows ``first_id, first_id + 1, ...`` without moving them to one task.
 
     Rows are ordered by (start, ip) inside each partition; partition offsets
-    come from per-partition counts (one small row per partition).
+    come from per-partition counts (one small row per partition).  ``rows``
+    should be persisted so both passes see the same partitions.  Returns the
+    numbered rows and how many there are.
     """
     rows = rows.withColumn("_pid", F.spark_partition_id())
     sizes = rows.groupBy("_pid").count().collect()
@@ -54,12 +56,13 @@ def _with_new_ids(rows: DataFrame, first_id: int) -> DataFrame:
         offsets[r["_pid"]] = running
         running += r["count"]
     if not offsets:
-        return rows.drop("_pid").withColumn("attack_id", F.lit(None).cast("bigint"))
+        return rows.drop("_pid").withColumn("attack_id", F.lit(None).cast("bigint")), 0
     base = F.element_at(
         F.create_map(*[x for k, v in offsets.items() for x in (F.lit(k), F.lit(v))]), F.col("_pid")
     )
     w = Window.partitionBy("_pid").orderBy("start", "ip", "count")
-    return rows.withColumn("attack_id", base + F.row_number().over(w) - 1).drop("_pid")
+    numbered = rows.withColumn("attack_id", base + F.row_number().over(w) - 1).drop("_pid")
+    return numbered, running - first_id
 
 
 class SnapshotAlertTable:
@@ -143,8 +146,7 @@ class SnapshotAlertTable:
         rows = rows.persist()
         try:
             first_id = (head["max_id"] or 0) + 1 if head else 1
-            numbered = _with_new_ids(rows, first_id)
-            added = rows.count()
+            numbered, added = _with_new_ids(rows, first_id)
             if added == 0:
                 # Nothing to store; replaying an empty batch is harmless, so
                 # it needs no commit either.
@@ -184,8 +186,8 @@ class SnapshotAlertTable:
         fresh = bounded_writers(fresh, self.writers).persist()
         try:
             first_id = (head["max_id"] or 0) + 1 if head else 1
-            added = fresh.count()
-            merged = updated.unionByName(_with_new_ids(fresh, first_id))
+            numbered, added = _with_new_ids(fresh, first_id)
+            merged = updated.unionByName(numbered)
             seg = self._write_segment(merged)
         finally:
             fresh.unpersist()
@@ -241,7 +243,7 @@ class JdbcAlertTable:
         rows.write.jdbc(self.url, staging, mode="overwrite", properties=props)
         stmt = self.merge_sql.format(table=self.table, staging=staging)
         probe = {**self.properties, "sessionInitStatement": stmt}
-        self.spark.read.jdbc(self.url, f"(SELECT 1 AS done) merged", properties=probe).count()
+        self.spark.read.jdbc(self.url, "(SELECT 1 AS done) merged", properties=probe).count()
 
     def write_batch(self, alerts: DataFrame, batch_id: int, mode: str = "append") -> None:
         (self.append if mode == "append" else self.upsert)(alerts, batch_id)
