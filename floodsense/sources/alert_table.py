@@ -229,9 +229,18 @@ class JdbcAlertTable:
     def read(self) -> DataFrame:
         return self.spark.read.jdbc(self.url, self.table, properties=self.properties)
 
+    def _write_props(self) -> dict:
+        # A created table holds 64-bit counts and client texts longer than an
+        # IPv6 address.
+        return {
+            "createTableColumnTypes": "ip VARCHAR(255), count BIGINT",
+            **self.properties,
+            "numPartitions": str(self.writers),
+        }
+
     def append(self, alerts: DataFrame, batch_id: int | None = None) -> None:
         rows = bounded_writers(alerts.select("start", "end", "ip", "count"), self.writers)
-        props = {**self.properties, "numPartitions": str(self.writers)}
+        props = self._write_props()
         rows.write.jdbc(self.url, self.table, mode="append", properties=props)
 
     def upsert(self, alerts: DataFrame, batch_id: int | None = None) -> None:
@@ -239,8 +248,7 @@ class JdbcAlertTable:
             raise ValueError("upsert over JDBC needs merge_sql for the target database")
         staging = f"{self.table}_staging"
         rows = bounded_writers(alerts.select("start", "end", "ip", "count"), self.writers)
-        props = {**self.properties, "numPartitions": str(self.writers)}
-        rows.write.jdbc(self.url, staging, mode="overwrite", properties=props)
+        rows.write.jdbc(self.url, staging, mode="overwrite", properties=self._write_props())
         stmt = self.merge_sql.format(table=self.table, staging=staging)
         probe = {**self.properties, "sessionInitStatement": stmt}
         self.spark.read.jdbc(self.url, "(SELECT 1 AS done) merged", properties=probe).count()
