@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from floodsense.config import ALERT_THRESHOLD, WINDOW_DURATION
+from floodsense.config import ALERT_THRESHOLD, WINDOW_DURATION, shared_root
 from floodsense.functions import logline as L
 
 
@@ -79,9 +79,15 @@ def requests_per_client(requests: DataFrame) -> DataFrame:
 
 
 def top_clients_overall(requests: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` clients with most timed requests: rank, ip, requests, share of all."""
-    per_client = requests_per_client(requests)
-    total = _timed(requests).count()
+    """The ``k`` clients with most timed requests: rank, ip, requests, share of all.
+
+    The per-client counts are checkpointed once (one row per client), so the
+    total and the top ``k`` both come from that small table instead of a
+    second pass over the requests.
+    """
+    shared_root(requests.sparkSession)
+    per_client = requests_per_client(requests).checkpoint()
+    total = per_client.agg(F.sum("requests")).first()[0]
     top = per_client.orderBy(F.col("requests").desc(), F.col("ip").asc()).limit(k)
     w = Window.orderBy(F.col("requests").desc(), F.col("ip").asc())
     return top.select(
