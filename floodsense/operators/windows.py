@@ -17,15 +17,6 @@ from floodsense.config import ALERT_THRESHOLD, WINDOW_DURATION
 ALERT_COLUMNS = ("start", "end", "ip", "count")
 
 
-def with_window(
-    requests: DataFrame,
-    duration: str = WINDOW_DURATION,
-    time_col: str = "event_datetime",
-) -> DataFrame:
-    """Add ``window`` = the epoch-aligned, half-open ``[start, end)`` bucket of the time."""
-    return requests.withColumn("window", F.window(time_col, duration))
-
-
 def window_start_of(time_col: Column | str, seconds: int) -> Column:
     """Epoch-aligned bucket start of ``seconds`` length (independent of time zone)."""
     t = F.col(time_col) if isinstance(time_col, str) else time_col
