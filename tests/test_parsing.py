@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from floodsense.functions import logline as L
 from floodsense.operators import parse as P
 
+# Made-up log lines for the test; many are deliberately broken.
 BASE = '192.0.2.1 - - [25/May/2015:23:11:53 +0000] "GET / HTTP/1.1" 200 512'
 T0 = dt.datetime(2015, 5, 25, 23, 11, 53)
 

@@ -10,6 +10,7 @@ from floodsense.functions.logline import FULL_MONTH_NAMES, SHORT_MONTH_NAMES
 from floodsense.operators import parse as P
 from floodsense.operators import windows as W
 
+# Generated, made-up log lines; some are cut off on purpose.
 CLIENTS = ["192.0.2.1", "10.0.0.7", "host.example", "2001:db8::1", "", "o'neil"]
 MONTHS = {name.lower(): i + 1 for i, name in enumerate(FULL_MONTH_NAMES)}
 MONTHS.update({name.lower(): i + 1 for i, name in enumerate(SHORT_MONTH_NAMES)})

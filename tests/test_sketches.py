@@ -35,6 +35,7 @@ def test_heavy_hitters_match_exact_counts(spark, fan_in):
 
 
 def test_classifier_scores_every_window_and_ranks_floods_first(spark):
+    # Made-up floods and crawls for the test.
     rng = random.Random(3)
     rows, labels = [], []
     base = dt.datetime(2026, 3, 1)

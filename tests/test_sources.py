@@ -9,6 +9,7 @@ from floodsense.operators import parse as P
 from floodsense.sources import logdir, topic
 from floodsense.streaming import jobs as J
 
+# Made-up log lines for the test, some deliberately broken.
 LINES_A = ['192.0.2.1 - - [25/May/2015:23:11:53 +0000] "GET / HTTP/1.1" 200 512', "", " lead space"]
 LINES_B = ["garbage", "héllo wörld 😀 - [x", '10.0.0.1 - - [1/Jun/2015:00:00:00 +0000] "GET /a HTTP/1.1" 404 1']
 

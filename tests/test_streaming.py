@@ -17,6 +17,7 @@ from floodsense.sources.alert_table import SnapshotAlertTable
 from floodsense.streaming import jobs as J
 from floodsense.streaming import replay as R
 
+# Made-up log lines for the test.
 # (lines added, clock time) per step, all for one client on 25 May 2015.
 STEPS = [
     (100, "23:11:10"),

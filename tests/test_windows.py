@@ -7,6 +7,7 @@ from floodsense.operators import parse as P
 from floodsense.operators import windows as W
 
 
+# Made-up log lines for the test.
 def line(ip: str, hhmmss: str) -> str:
     return f'{ip} - - [25/May/2015:{hhmmss} +0000] "GET / HTTP/1.1" 200 512'
 
