@@ -111,6 +111,10 @@ class SnapshotAlertTable:
         return seg
 
     # -- public interface ---------------------------------------------------
+    def exists(self) -> bool:
+        """True once the table has a committed version."""
+        return self._head() is not None
+
     def read(self, head=None) -> DataFrame:
         head = head if head is not None else self._head()
         if head is None or not head["segments"]:
