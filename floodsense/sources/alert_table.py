@@ -197,6 +197,19 @@ class SnapshotAlertTable:
             fresh.unpersist()
         self._commit(head, [seg], batch_id, first_id + added - 1)
 
+    def compact(self) -> None:
+        """Rewrite the current version as one segment (rows and ids unchanged).
+
+        A streaming append adds one small segment per micro-batch with alerts;
+        compacting now and then keeps reads to a few files.  Earlier versions
+        keep their files, so readers of an older version are not disturbed.
+        """
+        head = self._head()
+        if head is None or len(head["segments"]) <= 1:
+            return
+        seg = self._write_segment(self.read(head))
+        self._commit(head, [seg], None, head["max_id"])
+
     def write_batch(self, alerts: DataFrame, batch_id: int, mode: str = "append") -> None:
         """``foreachBatch`` entry point: apply one micro-batch of alerts once."""
         if mode == "append":

@@ -72,3 +72,16 @@ def test_writes_use_at_most_five_tasks(spark, table):
     files = [f for seg in head["segments"] for f in os.listdir(seg) if f.endswith(".parquet")]
     assert 1 <= len(files) <= 5
     assert len(rows_of(table)) == 300
+
+
+def test_compact_keeps_rows_and_ids(spark, table):
+    for i in range(3):
+        table.append(alerts(spark, [(W1 + i * M, "192.0.2.1", 101 + i)]), batch_id=i)
+    before = sorted(tuple(r) for r in table.read().collect())
+    assert len(table._head()["segments"]) == 3
+    table.compact()
+    assert len(table._head()["segments"]) == 1
+    assert sorted(tuple(r) for r in table.read().collect()) == before
+    # Retried batches are still recognised after compaction.
+    table.append(alerts(spark, [(W1, "192.0.2.1", 500)]), batch_id=2)
+    assert sorted(tuple(r) for r in table.read().collect()) == before
