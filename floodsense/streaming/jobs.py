@@ -154,10 +154,11 @@ def detect_file_floods(
     *,
     mode: str = "append",
     trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
     **kwargs,
 ) -> StreamingQuery:
     """Detector reading log files straight from a landing folder."""
-    lines = logdir.stream_log_lines(spark, landing)
+    lines = logdir.stream_log_lines(spark, landing, max_files_per_trigger)
     return write_alerts(window_counts_stream(lines, **kwargs), table, checkpoint,
                         mode=mode, trigger=trigger)
 
