@@ -52,6 +52,27 @@ def stream_clock_guard(spark: SparkSession, folder: str) -> DataFrame:
     return R.replay_changelog(topic_batches(spark, folder, clock_guard_seconds=3600))
 
 
+def alert_detection_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """How long after a flood window closes the minute-trigger detector reports it.
+
+    The topic is consumed in one-minute triggers by broker time; each alert is
+    reported at the end of the trigger minute in which its running count first
+    passed the threshold.  ``delay_seconds`` is that moment minus the window
+    end: 0 for a flood seen in the trigger that covers its own minute, more
+    when the lines reach the broker late.
+    """
+    first = R.replay_first_alerts(topic_batches(spark, folder))
+    reported = F.timestamp_seconds((F.col("batch") + 1) * 60)
+    return first.select(
+        "start",
+        "end",
+        "ip",
+        "count",
+        reported.alias("reported_at"),
+        (F.unix_seconds(reported) - F.unix_seconds("end")).cast("bigint").alias("delay_seconds"),
+    )
+
+
 def late_rows_report(spark: SparkSession, folder: str) -> DataFrame:
     """Shipped lines the file stream's watermark drops as late."""
     late = R.replay_late_rows(file_batches(spark, folder))
@@ -107,6 +128,25 @@ batched AS (SELECT floor(epoch_us(ts) / 60000000) AS batch, ip, t FROM requests
     _CHANGELOG_TAIL,
 )
 
+ALERT_DETECTION_DELAY_SQL = _replay_sql(
+    f"""WITH {TOPIC_REQUESTS},
+batched AS (SELECT floor(epoch_us(ts) / 60000000) AS batch, ip, t FROM requests)""",
+    """, gains AS (
+  SELECT "start", ip, batch, count(*) AS gained FROM marked WHERE counted GROUP BY ALL),
+totals AS (
+  SELECT "start", ip, batch,
+         sum(gained) OVER (PARTITION BY "start", ip ORDER BY batch ROWS UNBOUNDED PRECEDING) AS total
+  FROM gains),
+first AS (
+  SELECT "start", ip, batch, total,
+         row_number() OVER (PARTITION BY "start", ip ORDER BY batch) AS rk
+  FROM totals WHERE total > 100)
+SELECT "start", "start" + INTERVAL 1 MINUTE AS "end", ip, total::BIGINT AS "count",
+       make_timestamp(CAST((batch + 1) * 60000000 AS BIGINT)) AS reported_at,
+       CAST((batch + 1) * 60 - epoch("start" + INTERVAL 1 MINUTE) AS BIGINT) AS delay_seconds
+FROM first WHERE rk = 1""",
+)
+
 LATE_ROWS_REPORT_SQL = _replay_sql(
     f"""WITH {FILE_REQUESTS},
 batched AS (

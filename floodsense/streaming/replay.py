@@ -86,6 +86,26 @@ def replay_changelog(rows: DataFrame, threshold: int = ALERT_THRESHOLD, window_s
     return totals.where(F.col("count") > threshold).select("start", "end", "ip", "count")
 
 
+def replay_first_alerts(rows: DataFrame, threshold: int = ALERT_THRESHOLD, window_seconds: int = 60,
+                        delay_micros: int = WATERMARK_DELAY_MICROS) -> DataFrame:
+    """For each alerted (window, ip): the batch whose trigger first reported it.
+
+    Output: start, end, ip, batch, count (the running total first reported).
+    """
+    changelog_rows = _gains(rows, window_seconds, delay_micros)
+    so_far = Window.partitionBy("start", "ip").orderBy("batch").rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    totals = changelog_rows.withColumn("count", F.sum("gained").over(so_far)).where(
+        F.col("count") > threshold
+    )
+    first = totals.groupBy("start", "end", "ip").agg(
+        F.min_by(F.struct("batch", "count"), F.col("batch")).alias("first")
+    )
+    return first.select("start", "end", "ip", F.col("first.batch").alias("batch"),
+                        F.col("first.count").alias("count"))
+
+
 def replay_final_counts(rows: DataFrame, window_seconds: int = 60,
                         delay_micros: int = WATERMARK_DELAY_MICROS) -> DataFrame:
     """Counted rows per (window, ip) over all batches: start, end, ip, count."""

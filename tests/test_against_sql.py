@@ -63,6 +63,8 @@ CHECKED = {
     "stream_topic_updates": (stream_audit.stream_topic_updates, stream_audit.STREAM_TOPIC_UPDATES_SQL),
     "stream_clock_guard": (stream_audit.stream_clock_guard, stream_audit.STREAM_CLOCK_GUARD_SQL),
     "late_rows_report": (stream_audit.late_rows_report, stream_audit.LATE_ROWS_REPORT_SQL),
+    "alert_detection_delay": (stream_audit.alert_detection_delay,
+                              stream_audit.ALERT_DETECTION_DELAY_SQL),
 }
 
 
