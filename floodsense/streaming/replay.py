@@ -63,12 +63,36 @@ def with_lateness(rows: DataFrame, window_seconds: int = 60,
     return joined.withColumn("counted", counted)
 
 
+def _window_counts_per_batch(rows: DataFrame, window_seconds: int) -> DataFrame:
+    """Timed rows folded to (batch, window, ip): count and latest event time.
+
+    Whether a row is late depends only on its window and its batch, so the
+    decision can be made on these folded rows; the input is read once and
+    shuffled only after map-side aggregation.
+    """
+    secs = window_seconds
+    start = F.timestamp_seconds(F.floor(F.unix_micros("event_datetime") / (secs * 1_000_000)) * secs)
+    return (
+        rows.where(F.col("event_datetime").isNotNull())
+        .groupBy("batch", start.alias("start"), "ip")
+        .agg(F.count(F.lit(1)).alias("n"), F.max(F.unix_micros("event_datetime")).alias("tmax"))
+    )
+
+
 def _gains(rows: DataFrame, window_seconds: int, delay_micros: int) -> DataFrame:
-    marked = with_lateness(rows, window_seconds, delay_micros)
+    folded = _window_counts_per_batch(rows, window_seconds)
+    per_batch = folded.groupBy("batch").agg(F.max("tmax").alias("batch_max"))
+    earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+    wm = per_batch.select(
+        "batch", (F.max("batch_max").over(earlier) - delay_micros).alias("wm_micros")
+    )
+    end = F.timestamp_seconds(F.unix_seconds("start") + window_seconds)
+    counted = F.col("wm_micros").isNull() | (F.unix_micros("end") > F.col("wm_micros"))
     return (
-        marked.where("counted")
-        .groupBy("start", "end", "ip", "batch")
-        .agg(F.count(F.lit(1)).alias("gained"))
+        folded.join(wm, "batch", "left")
+        .withColumn("end", end)
+        .where(counted)
+        .select("start", "end", "ip", "batch", F.col("n").alias("gained"))
     )
 
 
