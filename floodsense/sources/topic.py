@@ -63,8 +63,15 @@ def read_topic(spark: SparkSession, path: str, topic: str = TOPIC_NAME) -> DataF
 
 def _folder_batch_writer(path: str, topic: str, partitions: int):
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Key-hash partitioning as a producer does; offsets increase with the
-        # batch and are unique within a partition.
+        # Key-hash partitioning as a producer does.  Offsets increase with the
+        # batch and are unique: batch id, then the writing task (up to 2^16
+        # tasks), then the row within the task (up to 2^24 rows per batch).
+        task_row = F.monotonically_increasing_id()
+        offset = (
+            F.lit(batch_id).cast("bigint") * F.lit(1 << 40)
+            + F.shiftright(task_row, 33) * F.lit(1 << 24)
+            + F.bitwise_and(task_row, F.lit((1 << 33) - 1))
+        )
         part = F.when(
             F.col("key").isNull(), F.pmod(F.spark_partition_id(), F.lit(partitions))
         ).otherwise(F.pmod(F.xxhash64("key"), F.lit(partitions)))
@@ -73,8 +80,7 @@ def _folder_batch_writer(path: str, topic: str, partitions: int):
             F.col("value").cast("binary").alias("value"),
             F.lit(topic).alias("topic"),
             part.cast("int").alias("partition"),
-            (F.lit(batch_id).cast("bigint") * F.lit(1 << 40) + F.monotonically_increasing_id())
-            .alias("offset"),
+            offset.alias("offset"),
             F.current_timestamp().alias("timestamp"),
             F.lit(0).alias("timestampType"),
         )
