@@ -70,7 +70,7 @@ def _folder_batch_writer(path: str, topic: str, partitions: int):
         offset = (
             F.lit(batch_id).cast("bigint") * F.lit(1 << 40)
             + F.shiftright(task_row, 33) * F.lit(1 << 24)
-            + F.bitwise_and(task_row, F.lit((1 << 33) - 1))
+            + task_row.bitwiseAND(F.lit((1 << 33) - 1))
         )
         part = F.when(
             F.col("key").isNull(), F.pmod(F.spark_partition_id(), F.lit(partitions))
