@@ -82,3 +82,40 @@ def test_clock_guard_keeps_a_future_line_from_blinding_the_detector(spark, guard
         parsed = parsed.where(F.col("event_datetime").isNull() | (ahead <= guard))
     changelog = R.replay_changelog(parsed.select("batch", "ip", "event_datetime"))
     assert [r["count"] for r in changelog.collect()] == expected
+
+
+@pytest.mark.parametrize("guard", [None, 3600])
+def test_topic_stream_with_and_without_clock_guard_equals_replay(spark, guard):
+    from floodsense.sources.topic import KAFKA_RECORD_SCHEMA
+
+    # Made-up topic records: a line dated 2099 lands first, then a burst of
+    # 150 requests and one of 120 requests in later broker minutes.
+    t0 = dt.datetime(2015, 5, 25, 23, 0)
+    batches = [
+        [(_line("23:00:00").replace("2015", "2099"), t0)],
+        [(_line("23:11:10"), t0 + dt.timedelta(minutes=11, seconds=10))] * 150,
+        [(_line("23:12:10").replace("192.0.2.9", "192.0.2.8"), t0 + dt.timedelta(minutes=12, seconds=10))] * 120,
+    ]
+    ws = tempfile.mkdtemp(prefix="topic-stream-", dir=os.environ.get("TMPDIR", "/tmp"))
+    topic_dir, ck = os.path.join(ws, "topic"), os.path.join(ws, "ck")
+    table = SnapshotAlertTable(spark, os.path.join(ws, "alerts")).create()
+    offset = 0
+    for rows in batches:
+        records = []
+        for value, ts in rows:
+            records.append((b"k", value.encode(), "access-log", 0, offset, ts, 0))
+            offset += 1
+        spark.createDataFrame(records, KAFKA_RECORD_SCHEMA).write.mode("append").parquet(topic_dir)
+        J.run_to_end(J.detect_floods(spark, table, ck, topic_path=topic_dir,
+                                     trigger={"availableNow": True}, clock_guard_seconds=guard))
+    stored = sorted((r["ip"], r["count"]) for r in table.read().collect())
+
+    flat = [(b, value, ts) for b, rows in enumerate(batches) for value, ts in rows]
+    df = P.parse_requests(spark.createDataFrame(flat, "batch BIGINT, value STRING, timestamp TIMESTAMP"))
+    if guard is not None:
+        ahead = F.unix_seconds("event_datetime") - F.unix_seconds("timestamp")
+        df = df.where(F.col("event_datetime").isNull() | (ahead <= guard))
+    replayed = sorted((r["ip"], r["count"]) for r in
+                      R.replay_changelog(df.select("batch", "ip", "event_datetime")).collect())
+    assert stored == replayed
+    assert stored == ([] if guard is None else [("192.0.2.8", 120), ("192.0.2.9", 150)])
