@@ -60,3 +60,34 @@ def rule_precision(alerts: DataFrame, labels: DataFrame) -> DataFrame:
         F.when(tp + fp > 0, tp / (tp + fp)).alias("precision"),
         F.when(tp + fn > 0, tp / (tp + fn)).alias("recall"),
     )
+
+
+def threshold_scores(minute_counts: DataFrame, labels: DataFrame, thresholds) -> DataFrame:
+    """Confusion counts, precision and recall of the count rule at several thresholds.
+
+    Each labelled window gets its request count (0 when the client sent no
+    timed request in it); the rule predicts an attack when the count is above
+    the threshold.  The labels are few, so every threshold is scored from one
+    join of labels with counts.
+    """
+    counts = minute_counts.select("ip", F.col("start").alias("window_start"), "count")
+    scored = labels.join(counts, ["ip", "window_start"], "left").select(
+        F.col("is_attack").alias("actual"), F.coalesce("count", F.lit(0)).alias("count"),
+        F.explode(F.array(*[F.lit(int(t)) for t in sorted(thresholds)])).alias("threshold"),
+    )
+    pred = F.col("count") > F.col("threshold")
+    actual = F.col("actual")
+    counted = scored.groupBy("threshold").agg(
+        F.count(F.lit(1)).alias("labelled"),
+        F.count_if(pred & actual).alias("tp"),
+        F.count_if(pred & ~actual).alias("fp"),
+        F.count_if(~pred & actual).alias("fn"),
+        F.count_if(~pred & ~actual).alias("tn"),
+    )
+    tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
+    return counted.select(
+        F.col("threshold").cast("int").alias("threshold"),
+        "labelled", "tp", "fp", "fn", "tn",
+        F.when(tp + fp > 0, tp / (tp + fp)).alias("precision"),
+        F.when(tp + fn > 0, tp / (tp + fn)).alias("recall"),
+    )

@@ -9,6 +9,7 @@ from floodsense.operators import audit as U
 from floodsense.operators import verdicts as V
 from floodsense.operators import windows as W
 from floodsense.plans.sql_parts import TOPIC_REQUESTS
+from floodsense.plans import topic_reports
 from floodsense.plans.topic_reports import topic_alerts
 from floodsense.sources import tables as T
 from floodsense.sources.alert_table import ALERT_TABLE_COLUMNS, SnapshotAlertTable
@@ -62,6 +63,13 @@ def alert_rule_precision(spark: SparkSession, folder: str) -> DataFrame:
     return V.rule_precision(topic_alerts(spark, folder), labels)
 
 
+def alert_threshold_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision and recall of the per-minute count rule at thresholds 50 to 1000."""
+    labels = V.latest_labels(T.verdicts(spark, folder))
+    counts = topic_reports.topic_minute_counts(spark, folder)
+    return V.threshold_scores(counts, labels, (50, 100, 200, 500, 1000))
+
+
 def dedup_topic_records(spark: SparkSession, folder: str) -> DataFrame:
     """Write the topic with landing copies removed and return it."""
     out = new_workspace(spark, "topic-dedup")
@@ -114,6 +122,26 @@ SELECT labelled, tp, fp, fn, tn,
        CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS recall
 FROM c"""
 
+ALERT_THRESHOLD_SCORES_SQL = f"""WITH {TOPIC_REQUESTS}, {_LATEST_VERDICT},
+labels AS (
+  SELECT ip, timezone('UTC', window_start) AS window_start, is_attack FROM ranked_verdicts
+  WHERE rk = 1 AND is_attack IS NOT NULL),
+scored AS (
+  SELECT l.is_attack AS actual, coalesce(m."count", 0) AS n, th.threshold
+  FROM labels l LEFT JOIN minute_counts m ON l.ip = m.ip AND l.window_start = m."start",
+       (VALUES (50), (100), (200), (500), (1000)) th(threshold)),
+c AS (
+  SELECT threshold, count(*) AS labelled,
+         count(*) FILTER (WHERE n > threshold AND actual) AS tp,
+         count(*) FILTER (WHERE n > threshold AND NOT actual) AS fp,
+         count(*) FILTER (WHERE n <= threshold AND actual) AS fn,
+         count(*) FILTER (WHERE n <= threshold AND NOT actual) AS tn
+  FROM scored GROUP BY threshold)
+SELECT CAST(threshold AS INTEGER) AS threshold, labelled, tp, fp, fn, tn,
+       CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS precision,
+       CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS recall
+FROM c"""
+
 DEDUP_TOPIC_RECORDS_SQL = """SELECT DISTINCT key, value, topic, "partition", "offset",
        timezone('UTC', "timestamp") AS "timestamp", timestampType FROM topic_records"""
 

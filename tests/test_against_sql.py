@@ -57,6 +57,8 @@ CHECKED = {
     "compact_stored_alerts": (alert_store.compact_stored_alerts, alert_store.COMPACT_STORED_ALERTS_SQL),
     "verdict_conflicts": (alert_store.verdict_conflicts, alert_store.VERDICT_CONFLICTS_SQL),
     "alert_rule_precision": (alert_store.alert_rule_precision, alert_store.ALERT_RULE_PRECISION_SQL),
+    "alert_threshold_scores": (alert_store.alert_threshold_scores,
+                               alert_store.ALERT_THRESHOLD_SCORES_SQL),
     "dedup_topic_records": (alert_store.dedup_topic_records, alert_store.DEDUP_TOPIC_RECORDS_SQL),
     "topic_partition_summary": (alert_store.topic_partition_summary,
                                 alert_store.TOPIC_PARTITION_SUMMARY_SQL),

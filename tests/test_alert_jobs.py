@@ -55,3 +55,13 @@ def test_request_table_keeps_every_record(spark):
     timed = table.where("event_datetime IS NOT NULL").count()
     per_window = topic_reports.requests_per_window(spark, folder).groupBy().sum("count").first()[0]
     assert timed == per_window
+
+
+def test_threshold_scores_agree_with_rule_precision(spark):
+    folder = os.path.join(data_dir(), "sf0.01")
+    at_100 = [r for r in alert_store.alert_threshold_scores(spark, folder).collect()
+              if r["threshold"] == 100]
+    rule = alert_store.alert_rule_precision(spark, folder).collect()
+    assert len(at_100) == 1 and len(rule) == 1
+    keep = ["labelled", "tp", "fp", "fn", "tn", "precision", "recall"]
+    assert [at_100[0][k] for k in keep] == [rule[0][k] for k in keep]
