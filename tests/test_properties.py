@@ -5,10 +5,12 @@ from collections import Counter
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from floodsense.functions.logline import FULL_MONTH_NAMES, SHORT_MONTH_NAMES
 from floodsense.operators import parse as P
 from floodsense.operators import windows as W
+from floodsense.streaming import replay as R
 
 # Generated, made-up log lines; some are cut off on purpose.
 CLIENTS = ["192.0.2.1", "10.0.0.7", "host.example", "2001:db8::1", "", "o'neil"]
@@ -63,3 +65,21 @@ def test_window_counts_match_plain_python(spark, parts):
     again = Counter({(r["start"], r["ip"]): r["count"]
                      for r in W.requests_per_window(P.parse_requests(shuffled)).collect()})
     assert again == got
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(line_parts, min_size=1, max_size=40))
+def test_in_order_stream_ends_at_batch_counts(spark, parts):
+    """Batches in event-time order have no late rows: the last update equals the batch count."""
+    lines = [render(*p) for p in parts]
+    df = P.parse_requests(spark.createDataFrame([(v,) for v in lines], "value STRING"))
+    batched = df.select(
+        F.coalesce(F.unix_seconds("event_datetime"), F.lit(0)).alias("batch"), "ip", "event_datetime"
+    )
+    changelog = R.replay_changelog(batched, threshold=0)
+    last = {}
+    for r in changelog.collect():
+        key = (r["start"], r["ip"])
+        last[key] = max(last.get(key, 0), r["count"])
+    batch = {(r["start"], r["ip"]): r["count"] for r in W.requests_per_window(df).collect()}
+    assert last == batch
