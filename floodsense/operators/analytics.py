@@ -25,13 +25,20 @@ def _timed(requests: DataFrame) -> DataFrame:
 
 
 def distinct_clients_per_window(requests: DataFrame, duration: str = WINDOW_DURATION) -> DataFrame:
-    """Per window with a request: start, requests, clients (exact distinct ip texts)."""
-    return (
+    """Per window with a request: start, requests, clients (exact distinct ip texts).
+
+    Requests are folded per (window, ip) first, with map-side combine, so a
+    client's flood crosses the shuffle as one row per task; the second
+    aggregate counts clients and adds up their requests.
+    """
+    per_client = (
         _timed(requests)
-        .groupBy(F.window("event_datetime", duration).alias("w"))
-        .agg(F.count(F.lit(1)).alias("requests"), F.count_distinct("ip").alias("clients"))
-        .select(F.col("w.start").alias("start"), "requests", "clients")
+        .groupBy(F.window("event_datetime", duration).alias("w"), "ip")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
+    return per_client.groupBy("w").agg(
+        F.sum("n").alias("requests"), F.count("ip").alias("clients")
+    ).select(F.col("w.start").alias("start"), "requests", "clients")
 
 
 def approx_distinct_clients_per_window(
