@@ -28,7 +28,8 @@ from floodsense.config import MAX_WRITERS
 ALERT_TABLE_SCHEMA = "attack_id BIGINT, start TIMESTAMP, `end` TIMESTAMP, ip STRING, count BIGINT"
 ALERT_KEY = ["start", "end", "ip"]
 _COMMIT_SCHEMA = (
-    "version BIGINT, batch_id BIGINT, max_batch_id BIGINT, max_id BIGINT, segments ARRAY<STRING>"
+    "version BIGINT, batch_id BIGINT, batches MAP<STRING, BIGINT>, max_id BIGINT, "
+    "segments ARRAY<STRING>"
 )
 
 
@@ -75,8 +76,8 @@ class SnapshotAlertTable:
 
     # -- commit log -------------------------------------------------------
     # One row per version: the segments that make up the table, the largest
-    # attack_id in it and the largest stream batch applied so far.  Every
-    # write reads the newest row once.
+    # attack_id in it and, per writing stream, the largest batch applied so
+    # far.  Every write reads the newest row once.
     def _head(self):
         try:
             log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.path}/_commits")
@@ -85,21 +86,21 @@ class SnapshotAlertTable:
         return log.orderBy(F.col("version").desc()).first()
 
     @staticmethod
-    def _applied(head, batch_id: int | None) -> bool:
-        """True when a stream batch was already written (a retry after a failure)."""
-        return (
-            batch_id is not None
-            and head is not None
-            and head["max_batch_id"] is not None
-            and batch_id <= head["max_batch_id"]
-        )
-
-    def _commit(self, head, segments: list[str], batch_id: int | None, max_id: int | None) -> None:
+    def _applied(head, batch_id: int | None, writer: str) -> bool:
+        """True when this writer's stream batch was already written (a retry)."""
+        if batch_id is None or head is None or not head["batches"]:
+            return False
+        done = head["batches"].get(writer)
+        return done is not None and batch_id <= done
+
+    def _commit(self, head, segments: list[str], batch_id: int | None, max_id: int | None,
+                writer: str = "") -> None:
         version = (head["version"] if head else 0) + 1
-        prev_batch = head["max_batch_id"] if head else None
-        max_batch = max([b for b in (prev_batch, batch_id) if b is not None], default=None)
+        batches = dict(head["batches"] or {}) if head else {}
+        if batch_id is not None:
+            batches[writer] = max(batch_id, batches.get(writer, batch_id))
         row = self.spark.createDataFrame(
-            [(version, batch_id, max_batch, max_id, segments)], _COMMIT_SCHEMA
+            [(version, batch_id, batches, max_id, segments)], _COMMIT_SCHEMA
         )
         row.coalesce(1).write.mode("append").parquet(f"{self.path}/_commits")
 
@@ -141,10 +142,14 @@ class SnapshotAlertTable:
         self._commit(None, [existing_path], None, top or 0)
         return self
 
-    def append(self, alerts: DataFrame, batch_id: int | None = None) -> None:
-        """Insert every alert as a new row with a new id, even if its window is stored."""
+    def append(self, alerts: DataFrame, batch_id: int | None = None, writer: str = "") -> None:
+        """Insert every alert as a new row with a new id, even if its window is stored.
+
+        ``batch_id`` and ``writer`` (e.g. the stream's checkpoint) identify a
+        stream batch, so a batch retried after a failure is applied once.
+        """
         head = self._head()
-        if self._applied(head, batch_id):
+        if self._applied(head, batch_id, writer):
             return
         rows = bounded_writers(alerts.select("start", "end", "ip", "count"), self.writers)
         rows = rows.persist()
@@ -159,9 +164,9 @@ class SnapshotAlertTable:
         finally:
             rows.unpersist()
         segments = (list(head["segments"]) if head else []) + [seg]
-        self._commit(head, segments, batch_id, first_id + added - 1)
+        self._commit(head, segments, batch_id, first_id + added - 1, writer)
 
-    def upsert(self, alerts: DataFrame, batch_id: int | None = None) -> None:
+    def upsert(self, alerts: DataFrame, batch_id: int | None = None, writer: str = "") -> None:
         """Keyed merge on (start, end, ip) keeping the largest count.
 
         Stored rows keep their ids; a matching new alert raises their count
@@ -169,7 +174,7 @@ class SnapshotAlertTable:
         alerts again leaves the table unchanged.
         """
         head = self._head()
-        if self._applied(head, batch_id):
+        if self._applied(head, batch_id, writer):
             return
         current = self.read(head)
         incoming = alerts.groupBy(*ALERT_KEY).agg(F.max("count").alias("new_count"))
@@ -195,7 +200,7 @@ class SnapshotAlertTable:
             seg = self._write_segment(merged)
         finally:
             fresh.unpersist()
-        self._commit(head, [seg], batch_id, first_id + added - 1)
+        self._commit(head, [seg], batch_id, first_id + added - 1, writer)
 
     def compact(self) -> None:
         """Rewrite the current version as one segment (rows and ids unchanged).
@@ -210,12 +215,13 @@ class SnapshotAlertTable:
         seg = self._write_segment(self.read(head))
         self._commit(head, [seg], None, head["max_id"])
 
-    def write_batch(self, alerts: DataFrame, batch_id: int, mode: str = "append") -> None:
+    def write_batch(self, alerts: DataFrame, batch_id: int, mode: str = "append",
+                    writer: str = "") -> None:
         """``foreachBatch`` entry point: apply one micro-batch of alerts once."""
         if mode == "append":
-            self.append(alerts, batch_id)
+            self.append(alerts, batch_id, writer)
         elif mode == "upsert":
-            self.upsert(alerts, batch_id)
+            self.upsert(alerts, batch_id, writer)
         else:
             raise ValueError(f"unknown mode {mode!r}")
 
@@ -255,12 +261,12 @@ class JdbcAlertTable:
             "numPartitions": str(self.writers),
         }
 
-    def append(self, alerts: DataFrame, batch_id: int | None = None) -> None:
+    def append(self, alerts: DataFrame, batch_id: int | None = None, writer: str = "") -> None:
         rows = bounded_writers(alerts.select("start", "end", "ip", "count"), self.writers)
         props = self._write_props()
         rows.write.jdbc(self.url, self.table, mode="append", properties=props)
 
-    def upsert(self, alerts: DataFrame, batch_id: int | None = None) -> None:
+    def upsert(self, alerts: DataFrame, batch_id: int | None = None, writer: str = "") -> None:
         if not self.merge_sql:
             raise ValueError("upsert over JDBC needs merge_sql for the target database")
         staging = f"{self.table}_staging"
@@ -270,5 +276,6 @@ class JdbcAlertTable:
         probe = {**self.properties, "sessionInitStatement": stmt}
         self.spark.read.jdbc(self.url, "(SELECT 1 AS done) merged", properties=probe).count()
 
-    def write_batch(self, alerts: DataFrame, batch_id: int, mode: str = "append") -> None:
+    def write_batch(self, alerts: DataFrame, batch_id: int, mode: str = "append",
+                    writer: str = "") -> None:
         (self.append if mode == "append" else self.upsert)(alerts, batch_id)

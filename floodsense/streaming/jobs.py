@@ -111,7 +111,9 @@ def write_alerts(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(batch, batch_id, mode)
+        # The checkpoint names the stream, so two streams writing one table
+        # keep separate batch numbers.
+        table.write_batch(batch, batch_id, mode, writer=checkpoint)
 
     writer = (
         alerts.writeStream.outputMode("update")

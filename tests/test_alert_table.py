@@ -85,3 +85,10 @@ def test_compact_keeps_rows_and_ids(spark, table):
     # Retried batches are still recognised after compaction.
     table.append(alerts(spark, [(W1, "192.0.2.1", 500)]), batch_id=2)
     assert sorted(tuple(r) for r in table.read().collect()) == before
+
+
+def test_two_writers_keep_separate_batch_numbers(spark, table):
+    table.append(alerts(spark, [(W1, "a", 101)]), batch_id=0, writer="stream-1")
+    table.append(alerts(spark, [(W2, "b", 102)]), batch_id=0, writer="stream-2")
+    table.append(alerts(spark, [(W2, "b", 999)]), batch_id=0, writer="stream-2")
+    assert rows_of(table) == [(W1, "a", 101), (W2, "b", 102)]
