@@ -71,12 +71,23 @@ def window_counts_stream(
     """
     if pattern is not None:
         lines = P.pattern_filter(lines, pattern)
-    requests = P.parse_requests(lines).withWatermark("event_datetime", delay)
-    return W.flood_alerts(requests, threshold, duration)
+    return _alerts(P.parse_requests(lines), threshold, delay, duration)
 
 
-def topic_alert_stream(records: DataFrame, *, clock_guard_seconds: int | None = None,
-                       **kwargs) -> DataFrame:
+def _alerts(requests: DataFrame, threshold: int, delay: str, duration: str) -> DataFrame:
+    watermarked = requests.withWatermark("event_datetime", delay)
+    return W.flood_alerts(watermarked, threshold, duration)
+
+
+def topic_alert_stream(
+    records: DataFrame,
+    *,
+    clock_guard_seconds: int | None = None,
+    threshold: int = ALERT_THRESHOLD,
+    delay: str = WATERMARK_DELAY,
+    duration: str = WINDOW_DURATION,
+    pattern: str | None = OPTIONAL_IPV4_PATTERN,
+) -> DataFrame:
     """Alerts from a stream of topic records (Kafka schema).
 
     ``clock_guard_seconds`` drops lines whose time runs that far ahead of the
@@ -85,13 +96,15 @@ def topic_alert_stream(records: DataFrame, *, clock_guard_seconds: int | None =
     lines = records.where(F.col("value").isNotNull()).select(
         F.col("value").cast("string").alias("value"), "timestamp"
     )
+    if pattern is not None:
+        lines = P.pattern_filter(lines, pattern)
+    requests = P.parse_requests(lines)
     if clock_guard_seconds is not None:
-        parsed = P.parse_requests(lines)
         limit = F.col("timestamp") + F.make_dt_interval(secs=F.lit(clock_guard_seconds))
-        lines = parsed.where(
+        requests = requests.where(
             F.col("event_datetime").isNull() | (F.col("event_datetime") <= limit)
-        ).select("value")
-    return window_counts_stream(lines.select("value"), **kwargs)
+        )
+    return _alerts(requests.select("value", "ip", "event_datetime"), threshold, delay, duration)
 
 
 def write_alerts(
