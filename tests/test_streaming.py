@@ -119,3 +119,18 @@ def test_topic_stream_with_and_without_clock_guard_equals_replay(spark, guard):
                       R.replay_changelog(df.select("batch", "ip", "event_datetime")).collect())
     assert stored == replayed
     assert stored == ([] if guard is None else [("192.0.2.8", 120), ("192.0.2.9", 150)])
+
+
+def test_first_report_of_an_alert_and_its_delay(spark):
+    # Made-up requests: 60 of a window arrive in its own minute, 60 more in
+    # the next broker minute, so the alert is first reported one minute late.
+    minute = lambda m: int(dt.datetime(2015, 5, 25, 23, m, tzinfo=dt.timezone.utc).timestamp() // 60)
+    rows = [(minute(10), _line(f"23:10:{s:02d}")) for s in range(60)]
+    rows += [(minute(11), _line(f"23:10:{s:02d}")) for s in range(60)]
+    parsed = P.parse_requests(spark.createDataFrame(rows, "batch BIGINT, value STRING"))
+    first = R.replay_first_alerts(parsed.select("batch", "ip", "event_datetime")).collect()
+    assert [(r["start"].strftime("%H:%M"), r["batch"], r["count"]) for r in first] == [
+        ("23:10", minute(11), 120)]
+    reported = dt.datetime.fromtimestamp((first[0]["batch"] + 1) * 60, dt.timezone.utc)
+    end = first[0]["end"].replace(tzinfo=dt.timezone.utc)
+    assert (reported - end).total_seconds() == 60
