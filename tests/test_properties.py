@@ -83,3 +83,42 @@ def test_in_order_stream_ends_at_batch_counts(spark, parts):
         last[key] = max(last.get(key, 0), r["count"])
     batch = {(r["start"], r["ip"]): r["count"] for r in W.requests_per_window(df).collect()}
     assert last == batch
+
+
+def _brute_windows(lines, width, slide):
+    """Count lines per (window start, client) for windows of ``width`` s every ``slide`` s."""
+    out = Counter()
+    for line in lines:
+        tokens = line.split(" ")
+        if len(tokens) < 4:
+            continue
+        text = tokens[3][1:]
+        try:
+            day, month, rest = text.split("/")
+            year, hh, mm, ss = rest.split(":")
+            if len(year) != 4 or not (len(hh) == len(mm) == len(ss) == 2) or len(day) > 2:
+                continue
+            t = dt.datetime(int(year), MONTHS[month.lower()], int(day), int(hh), int(mm), int(ss),
+                            tzinfo=dt.timezone.utc)
+        except (ValueError, KeyError):
+            continue
+        epoch = int(t.timestamp())
+        first = epoch - epoch % slide
+        for start in range(first - width + slide, first + 1, slide):
+            out[(start, tokens[0])] += 1
+    return out
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(line_parts, min_size=1, max_size=60))
+def test_sliding_and_multi_scale_windows_match_plain_python(spark, parts):
+    lines = [render(*p) for p in parts]
+    req = P.parse_requests(spark.createDataFrame([(v,) for v in lines], "value STRING"))
+    sliding = {(int(r["start"].replace(tzinfo=dt.timezone.utc).timestamp()), r["ip"]): r["count"]
+               for r in W.sliding_alerts(req, 60, 10, threshold=1).collect()}
+    expected = {k: v for k, v in _brute_windows(lines, 60, 10).items() if v > 1}
+    assert sliding == expected
+    counts = W.requests_per_window(req)
+    five = {(int(r["start"].replace(tzinfo=dt.timezone.utc).timestamp()), r["ip"]): r["count"]
+            for r in W.multi_scale_alerts(counts, (5,), per_minute_threshold=0).collect()}
+    assert five == {k: v for k, v in _brute_windows(lines, 300, 300).items() if v > 0}
