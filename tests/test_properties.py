@@ -122,3 +122,42 @@ def test_sliding_and_multi_scale_windows_match_plain_python(spark, parts):
     five = {(int(r["start"].replace(tzinfo=dt.timezone.utc).timestamp()), r["ip"]): r["count"]
             for r in W.multi_scale_alerts(counts, (5,), per_minute_threshold=0).collect()}
     assert five == {k: v for k, v in _brute_windows(lines, 300, 300).items() if v > 0}
+
+
+replay_rows = st.lists(
+    st.tuples(st.integers(0, 4), st.sampled_from(["a", "b"]), st.integers(0, 3), st.integers(0, 59)),
+    min_size=1, max_size=50,
+)
+
+
+def _python_replay(rows, threshold):
+    """Micro-batch semantics in plain Python: watermark, late rows, running totals."""
+    base = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    emitted, totals, latest = Counter(), Counter(), None
+    for batch in sorted({b for b, _, _, _ in rows}):
+        wm = None if latest is None else latest - dt.timedelta(milliseconds=500)
+        gained = set()
+        for b, ip, minute, sec in rows:
+            if b != batch:
+                continue
+            start = base + dt.timedelta(minutes=minute)
+            if wm is None or start + dt.timedelta(minutes=1) > wm:
+                totals[(start, ip)] += 1
+                gained.add((start, ip))
+        for key in gained:
+            if totals[key] > threshold:
+                emitted[(key[0], key[1], totals[key])] += 1
+        times = [base + dt.timedelta(minutes=m, seconds=s) for b, _, m, s in rows if b == batch]
+        latest = max([latest] + times) if latest is not None else max(times)
+    return emitted
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(replay_rows)
+def test_replay_matches_plain_python(spark, rows):
+    base = dt.datetime(2026, 3, 1)
+    data = [(b, ip, base + dt.timedelta(minutes=m, seconds=s)) for b, ip, m, s in rows]
+    df = spark.createDataFrame(data, "batch BIGINT, ip STRING, event_datetime TIMESTAMP")
+    got = Counter((r["start"].replace(tzinfo=dt.timezone.utc), r["ip"], r["count"])
+                  for r in R.replay_changelog(df, threshold=1).collect())
+    assert got == _python_replay(rows, threshold=1)
