@@ -106,9 +106,14 @@ class SnapshotAlertTable:
 
     def _write_segment(self, rows: DataFrame) -> str:
         seg = f"{self.path}/seg-{uuid.uuid4().hex}"
-        bounded_writers(rows.select(*ALERT_TABLE_COLUMNS), self.writers).write.mode(
-            "overwrite"
-        ).parquet(seg)
+        typed = rows.select(
+            F.col("attack_id").cast("bigint"),
+            F.col("start").cast("timestamp"),
+            F.col("end").cast("timestamp"),
+            F.col("ip").cast("string"),
+            F.col("count").cast("bigint"),
+        )
+        bounded_writers(typed, self.writers).write.mode("overwrite").parquet(seg)
         return seg
 
     # -- public interface ---------------------------------------------------
