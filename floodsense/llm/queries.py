@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floodsense.llm import toxicity
+from floodsense.llm import language, mixing, quality_model, toxicity
 from floodsense.llm.frames import held_out
 
 
@@ -19,3 +19,24 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.train(docs, _table(spark, folder, "labels"))
     scored = toxicity.score(docs, model)
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
+
+
+def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected grade of every document, and whether it is more likely good than low quality."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    model = quality_model.train(docs, quality_model.ratings_from_labels(_table(spark, folder, "labels")))
+    good = F.coalesce(F.get("at_least", F.lit(1)), F.lit(1.0))
+    graded = quality_model.grade(docs, model)
+    return graded.select("doc_id", "expected_grade", good.alias("good"), (good >= 0.5).alias("kept"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Main language of every document and its proportion, learned from the languages that are not held out."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    found = language.predict(docs.select("doc_id", "text"), language.train(docs))
+    return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "languages")
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents with large sources damped to the square root of their size, shuffled."""
+    return mixing.mix(_table(spark, folder, "documents"), temperature=2.0)
