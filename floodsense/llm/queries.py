@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floodsense.llm import language, mixing, quality_model, toxicity
+from floodsense.llm import language, mixing, quality_model, secrets, toxicity
 from floodsense.llm.frames import held_out
 
 
@@ -40,3 +40,22 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The documents with large sources damped to the square root of their size, shuffled."""
     return mixing.mix(_table(spark, folder, "documents"), temperature=2.0)
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts and places, each distinct text scanned once."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = secrets.join_findings(docs, secrets.scan_unseen(docs)).select("doc_id", "findings")
+
+    def joined(of: Column) -> Column:
+        return F.array_join(F.transform(of, lambda f: F.concat_ws(":", f["rule"], f["start"], f["end"])), ",")
+
+    base = F.filter("findings", lambda f: f["rule"].isin("assign", "access", "hex"))
+
+    def number(rule: str) -> Column:
+        return F.size(F.filter("findings", lambda f: f["rule"] == rule)).cast("long").alias(f"n_{rule}")
+
+    digest = F.sha2(joined(base), 256).alias("base_sha256")
+    return found.select(
+        "doc_id", number("assign"), number("access"), number("hex"), digest, joined(F.col("findings")).alias("spans")
+    )
