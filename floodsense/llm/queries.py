@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floodsense.llm import language, mixing, quality_model, secrets, toxicity
+from floodsense.llm import bpe, language, mixing, quality_model, secrets, toxicity
 from floodsense.llm.frames import held_out
 
 
@@ -59,3 +59,13 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", number("assign"), number("access"), number("hex"), digest, joined(F.col("findings")).alias("spans")
     )
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of every document and the text they decode to, as digests."""
+    ranks = bpe.read_ranks()
+    tokens = bpe.decode(bpe.encode(_table(spark, folder, "documents").select("doc_id", "text"), ranks), ranks)
+    return tokens.select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
