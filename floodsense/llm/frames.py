@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -63,3 +64,14 @@ def sampled_texts(docs: DataFrame, key: str, text: str, sample: DataFrame) -> Da
     """
     source = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     return source.join(F.broadcast(sample), "key").select("label", "text")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """df computed once and stored in the session's checkpoint folder, which all executors share.
+
+    Only a session without such a folder, as in tests on one machine, gets a temporary one.
+    """
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="floodsense-checkpoints-"))
+    return df.checkpoint()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floodsense.llm import bpe, language, mixing, quality_model, secrets, toxicity
+from floodsense.llm import bpe, language, mixing, quality_model, quality_rules, secrets, toxicity
 from floodsense.llm.frames import held_out
 
 
@@ -69,3 +69,11 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of every document and whether the quality rules keep it."""
+    judged = quality_rules.judge(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+    )
