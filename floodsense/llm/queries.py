@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floodsense.llm import bpe, language, mixing, quality_model, quality_rules, secrets, toxicity
+from floodsense.llm import bpe, language, licenses, mixing, quality_model, quality_rules, secrets, toxicity
 from floodsense.llm.frames import held_out
 
 
@@ -77,3 +77,12 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
     )
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """License phrases and statements in every document."""
+    found = licenses.scan(_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select(
+        "doc_id", "n_words", F.col("n_phrases").alias("n_base"), "first_word", "last_word",
+        F.array_join("phrase_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score",
+    )
