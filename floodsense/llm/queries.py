@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floodsense.llm import bpe, language, licenses, mixing, quality_model, quality_rules, secrets, toxicity
+from floodsense.llm import bpe, language, licenses, mixing, near_duplicates, quality_model, quality_rules, secrets, toxicity
 from floodsense.llm.frames import held_out
 
 
@@ -86,3 +86,9 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", F.col("n_phrases").alias("n_base"), "first_word", "last_word",
         F.array_join("phrase_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score",
     )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 % or more of their four-word shingles."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return near_duplicates.components(docs, size=4, percent=85)
