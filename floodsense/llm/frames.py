@@ -6,7 +6,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, _parse_datatype_string
 
@@ -23,14 +23,16 @@ def append_columns(
     """
     added: StructType = _parse_datatype_string(fields)
     kept = [f for f in df.schema.fields if f.name not in added.names]
-    source = df.select(F.col(f"`{text}`").alias("__text"), *[F.col(f"`{f.name}`") for f in kept])
+    read = kept if text not in added.names else [*kept, df.schema[text]]
+    source = df.select(*[F.col(f"`{f.name}`") for f in read])
+    at = [f.name for f in read].index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, end in slices(batch.column(0)):
+            for start, end in slices(batch.column(at)):
                 part = batch.slice(start, end - start)
-                arrays = [*part.columns[1:], *compute(part.column(0))]
-                yield pa.RecordBatch.from_arrays(arrays, [*part.schema.names[1:], *added.names])
+                arrays = [*part.columns[: len(kept)], *compute(part.column(at))]
+                yield pa.RecordBatch.from_arrays(arrays, [*[f.name for f in kept], *added.names])
 
     return source.mapInArrow(run, StructType([*kept, *added.fields]))
 
@@ -66,12 +68,18 @@ def sampled_texts(docs: DataFrame, key: str, text: str, sample: DataFrame) -> Da
     return source.join(F.broadcast(sample), "key").select("label", "text")
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """df computed once and stored in the session's checkpoint folder, which all executors share.
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder, which all executors share.
 
     Only a session without such a folder, as in tests on one machine, gets a temporary one.
     """
-    context = df.sparkSession.sparkContext
+    context = spark.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(tempfile.mkdtemp(prefix="floodsense-checkpoints-"))
+    return context.getCheckpointDir()
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """df computed once and stored in the shared folder."""
+    shared_folder(df.sparkSession)
     return df.checkpoint()

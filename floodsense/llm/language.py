@@ -161,3 +161,11 @@ def predict(
         return [pa.array(name, pa.string()), pa.array(score), pa.array(chosen, pa.list_(pa.string()))]
 
     return append_columns(docs, text, "lang_pred string, score double, languages array<string>", compute)
+
+
+def keep_clear(docs: DataFrame, model: LanguageModel, text: str = "text", least_share: float = 0.4) -> DataFrame:
+    """The documents whose main language has at least least_share of the text, with the columns of docs."""
+    names = [f"c{i}" for i in range(len(docs.columns))]  # no column of docs meets those of the prediction
+    found = predict(docs.toDF(*names), model, names[docs.columns.index(text)])
+    clear = (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_share)
+    return found.where(clear).select(*names).toDF(*docs.columns)

@@ -26,6 +26,7 @@ from floodsense.llm.buffers import (
     ascii_lower, counts_per_row, distinct_per_row, mix, shingles, slices, span_hashes, text_bytes, words,
 )
 from floodsense.llm.components import connected_components, tiles
+from floodsense.llm.frames import append_columns
 
 _PART = np.uint64(0xD6E8FEB86659FD93)
 #: Shingles that one task compares at most (twice as many where two parts of a group meet).
@@ -169,7 +170,7 @@ def components(
 ) -> DataFrame:
     """(key, n_shingles, component_id) for every document; component_id is the smallest key reachable by links.
 
-    Words are lower-cased (A-Z) and lie between ASCII white space.  Two documents
+    A column content follows, equal for equal sets of shingles.  Words are lower-cased (A-Z) and lie between ASCII white space.  Two documents
     are linked when their sets of size-word shingles have a Jaccard similarity of
     percent or more.  A text with fewer words is one shingle; one without words is
     linked with nothing.  Keys are integers; rows that repeat a key are compared
@@ -227,4 +228,24 @@ def components(
     return described.join(named, "content", "left").select(
         F.col("key").alias(key), F.col("n").alias("n_shingles"),
         F.when(F.col("key").isNotNull(), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("key"))).alias("component_id"),
+        "content",
     )
+
+
+def keep_one(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
+    """One document of each group of near duplicates, with the columns of docs.
+
+    The smallest key stays, once if its row is repeated.  Texts without words are no
+    duplicates of each other, and rows without a key all stay.
+    """
+    def content(column: pa.Array) -> list[pa.Array]:
+        return [pa.array(shingle_sets(column, size)[3])]
+
+    addressed = append_columns(docs, text, "__content long", content)
+    first = components(docs, key, text, size, percent).where(F.col(key).isNotNull()).groupBy("component_id").agg(
+        F.min(F.struct(F.col(key).alias("key"), F.col("content"))).alias("first")
+    )
+    chosen = first.select(F.col("first.key").alias("__key"), F.col("first.content").alias("__chosen"))
+    same = (F.col(key) == F.col("__key")) & (F.col("__content") == F.col("__chosen"))
+    kept = addressed.join(chosen, same, "left_semi").dropDuplicates([key, "__content"])
+    return kept.unionByName(addressed.where(F.col(key).isNull())).select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floodsense.llm import bpe, language, licenses, mixing, near_duplicates, quality_model, quality_rules, secrets, toxicity
+from floodsense.llm import bpe, embeddings, language, licenses, mixing, near_duplicates, quality_model, quality_rules, secrets, toxicity
 from floodsense.llm.frames import held_out
 
 
@@ -91,4 +91,9 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85 % or more of their four-word shingles."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    return near_duplicates.components(docs, size=4, percent=85)
+    return near_duplicates.components(docs, size=4, percent=85).drop("content")
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of the embeddings with a cosine of 0.93 or more within a label."""
+    return embeddings.near_duplicates(_table(spark, folder, "embeddings"))
