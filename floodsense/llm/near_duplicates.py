@@ -1,9 +1,10 @@
 """Exact Jaccard join of documents on their word shingles, as a join in a metric space.
 
-Screening.  Two sets within the distance differ in few shingles.  The shingle space
-is cut into more slices than that, so both sets agree in some slice as a whole.
-Documents that share such a slice are tied together; all links lie inside the
-connected candidates.
+Screening.  A set can only have a neighbour if most of its shingles occur in other
+sets too, which few documents fulfil.  Two sets within the distance also differ in
+few shingles.  The shingle space is cut into more slices than that, so both agree in
+some slice as a whole.  Documents that share such a slice are tied together; all
+links lie inside the connected candidates.
 
 Joining.  A group of candidates is cut into Voronoi regions around pivots.  By the
 triangle inequality, a document whose distance to another region's pivot exceeds
@@ -26,7 +27,7 @@ from floodsense.llm.buffers import (
     ascii_lower, counts_per_row, distinct_per_row, mix, shingles, slices, span_hashes, text_bytes, words,
 )
 from floodsense.llm.components import connected_components, tiles
-from floodsense.llm.frames import append_columns
+from floodsense.llm.frames import append_columns, checkpointed
 
 _PART = np.uint64(0xD6E8FEB86659FD93)
 #: Shingles that one task compares at most (twice as many where two parts of a group meet).
@@ -45,6 +46,79 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np
     return row, value, n, mix(total[last] - total[last - n] + n.astype(np.uint64)).view(np.int64)
 
 
+def covered_sets(source: DataFrame, size: int, percent: int) -> DataFrame:
+    """(content) of the sets that have percent or more of their shingles in common with other sets.
+
+    source has a column text.  A block of documents sends a 24-bit print of each
+    shingle to the task that owns its bucket, once however many of its documents have
+    it, and gets back how many of each set's shingles others have.  Prints that
+    collide can only let more sets pass.
+    """
+    buckets = 4 * int(source.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, end in slices(batch.column(0)):
+                row, value, n, content = shingle_sets(batch.column(0).slice(start, end - start), size)
+                sets, first = np.unique(content, return_index=True)
+                mine = np.isin(np.arange(len(n)), first)[row]
+                row, value = row[mine], value[mine]
+                order = np.argsort(value, kind="stable")
+                row, value = row[order], value[order]
+                again = np.zeros(len(value), bool)
+                again[1:] = value[1:] == value[:-1]
+                several = again | np.append(again[1:], False)
+                here = np.bincount(row[several], minlength=len(n))
+                block = int(mix(np.add.reduce(mix(sets.view(np.uint64)), keepdims=True)).view(np.int64)[0])
+                owner = np.where(several, len(n), row)[~again]  # what several sets have is asked for the others' sake
+                value = value[~again]
+                bucket = (value % np.uint64(buckets)).astype(np.int64)
+                order = np.lexsort((owner, bucket))
+                used, cut = np.unique(bucket[order], return_index=True)
+                prints = (value >> np.uint64(40)).astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3]
+                asked = np.split(order, cut[1:]) if len(used) else []
+                nothing = [None] * len(used)
+                need = np.ceil(n * percent / 100 - 1e-9).astype(np.int64) - here
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array([block] * (len(used) + 1)), pa.array([*used.tolist(), block % buckets]),
+                        pa.array([*nothing, content[n > 0].tobytes()], pa.binary()),
+                        pa.array([*[owner[a].astype("<u4").tobytes() for a in asked], np.where(n > 0, need, 0)[n > 0].tobytes()], pa.binary()),
+                        pa.array([*[prints[a].tobytes() for a in asked], np.flatnonzero(n > 0).tobytes()], pa.binary()),
+                    ],
+                    ["block", "bucket", "sets", "owners", "prints"],
+                )
+
+    def answer(group: pa.Table) -> pa.Table:
+        rows = group.to_pylist()
+        asked = [r for r in rows if r["sets"] is None]
+        out = [(r["block"], r["sets"], r["owners"], r["prints"]) for r in rows if r["sets"] is not None]
+        planes = [np.frombuffer(r["prints"], np.uint8).reshape(-1, 3).astype(np.int64) for r in asked]
+        prints = [x[:, 0] | x[:, 1] << 8 | x[:, 2] << 16 for x in planes]
+        seen = np.bincount(np.concatenate(prints), minlength=1 << 24) if prints else None
+        for r, own in zip(asked, prints, strict=True):
+            owner = np.frombuffer(r["owners"], "<u4")
+            found, times = np.unique(owner[seen[own] > 1], return_counts=True)
+            out.append((r["block"], None, found.astype("<u4").tobytes(), times.astype("<u4").tobytes()))
+        return pa.table([pa.array(column, kind) for column, kind in zip(zip(*out, strict=True), (pa.int64(), *[pa.binary()] * 3), strict=True)], ["block", "sets", "owners", "prints"])
+
+    def finish(group: pa.Table) -> pa.Table:
+        rows, passed = group.to_pylist(), [np.zeros(0, np.int64)]
+        owner = np.concatenate([np.zeros(0, "<u4"), *[np.frombuffer(r["owners"], "<u4") for r in rows if r["sets"] is None]])
+        times = np.concatenate([np.zeros(0, "<u4"), *[np.frombuffer(r["prints"], "<u4") for r in rows if r["sets"] is None]])
+        shared = np.bincount(owner, times)
+        for r in rows:
+            if r["sets"] is not None:
+                content, need, at = (np.frombuffer(r[c], np.int64) for c in ("sets", "owners", "prints"))
+                have = np.append(shared, np.zeros(int(at.max(initial=0)) + 1))[at]
+                passed.append(content[have >= need])
+        return pa.table({"content": np.unique(np.concatenate(passed))})
+
+    asked = source.select("text").mapInArrow(ask, "block long, bucket long, sets binary, owners binary, prints binary")
+    answered = asked.groupBy("bucket").applyInArrow(answer, "block long, sets binary, owners binary, prints binary")
+    return answered.groupBy("block").applyInArrow(finish, "content long").distinct()
+
+
 class Slices:
     """How many slices sets of each size use.
 
@@ -214,13 +288,16 @@ def components(
 
     described = source.mapInArrow(describe, "key long, n long, content long")
     first = described.where("n > 0").groupBy("content").agg(F.min("key").alias("key"), F.max("n").alias("n"))
-    shared = source.mapInArrow(screen, "slice long, content long").selectExpr(
+    # Few sets get this far, so their texts are stored once and read for the slices and for the comparison.
+    reached = first.join(covered_sets(source, size, percent), "content")
+    texts = checkpointed(reached.join(source, "key"))
+    shared = texts.select("key", "text").mapInArrow(screen, "slice long, content long").selectExpr(
         "content AS a", "lag(content) OVER (PARTITION BY slice ORDER BY content) AS b"
     )
     candidates = connected_components(shared.where("a != b")).selectExpr("node AS content", "component AS candidates")
-    grouped = tiles(first.join(candidates, "content"), ["candidates"], "content", "n", MOST_SHINGLES)
-    texts = grouped.select("key", "content", "candidates", "tile", "part").join(source, "key")
-    links = texts.groupBy("candidates", "tile").applyInArrow(join, "a long, b long")
+    grouped = tiles(texts.select("content", "n").distinct().join(candidates, "content"), ["candidates"], "content", "n", MOST_SHINGLES)
+    compared = grouped.select("content", "candidates", "tile", "part").join(texts, "content").select("content", "candidates", "tile", "part", "text")
+    links = compared.groupBy("candidates", "tile").applyInArrow(join, "a long, b long")
     linked = connected_components(links).selectExpr("node AS content", "component")
     classes = first.join(linked, "content", "left").withColumn("component", F.coalesce("component", "content"))
     smallest = classes.groupBy("component").agg(F.min("key").alias("component_id"))
