@@ -115,6 +115,8 @@ def encode(
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, block in _blocks(batches):
+            if not len(block.first):
+                continue
             bucket = (block.hashes % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             used, cut = np.unique(bucket[order], return_index=True)
@@ -124,8 +126,8 @@ def encode(
                 length = block.end[at] - block.start[at]
                 words = _gather(block.data, block.start[at], length).tobytes()
                 rows.append((block.name, int(b), _pack(numbers), _pack(length), len(words), pa.compress(words, "zstd", asbytes=True)))
-            if rows:
-                yield pa.RecordBatch.from_pydict(dict(zip(("block", "bucket", "numbers", "lengths", "size", "words"), map(list, zip(*rows, strict=True)), strict=True)))
+            names = ("block", "bucket", "numbers", "lengths", "size", "words")
+            yield pa.RecordBatch.from_pydict(dict(zip(names, map(list, zip(*rows, strict=True)), strict=True)))
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding, known = _encoding(shared.value), {}
