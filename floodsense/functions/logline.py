@@ -117,7 +117,7 @@ def zone_offset(value: Column | str) -> Column:
 def event_time_utc(value: Column | str) -> Column:
     """Event time corrected to UTC by the line's zone offset (10:00 -0500 is 15:00).
 
-    The offset is a sign and ``hhmm`` of at most 18:00; a missing or malformed
+    The offset is a sign and ``hhmm``; a missing or malformed
     offset gives null.
     """
     value = _col(value)
@@ -127,7 +127,7 @@ def event_time_utc(value: Column | str) -> Column:
     minutes = hh * 60 + mm
     local = event_time(time_text(value))
     shifted = local - F.make_dt_interval(mins=sign * minutes)
-    return F.when(zone.isNotNull() & (mm < 60) & (minutes <= 18 * 60), shifted)
+    return F.when(zone.isNotNull() & (mm < 60), shifted)
 
 
 def parse_reason(value: Column | str, event_datetime: Column | str) -> Column:
@@ -158,7 +158,7 @@ def request_text(value: Column | str) -> Column:
 def is_dotted_quad(ip: Column | str) -> Column:
     """Four dot-separated decimal parts of one to three digits, each 0 to 255."""
     ip = _col(ip)
-    parts_ok = F.forall(F.split(ip, r"\."), lambda p: p.cast("int") <= 255)
+    parts_ok = F.forall(F.split(ip, r"\."), lambda p: p.try_cast("int") <= 255)
     return ip.rlike(_DOTTED_QUAD) & parts_ok
 
 
@@ -166,7 +166,7 @@ def ipv4_subnet24(ip: Column | str) -> Column:
     """``a.b.c.0/24`` for a dotted quad (parts without leading zeros), else null."""
     ip = _col(ip)
     parts = F.split(ip, r"\.")
-    net = F.concat_ws(".", *[parts.getItem(i).cast("int").cast("string") for i in range(3)])
+    net = F.concat_ws(".", *[parts.getItem(i).try_cast("int").cast("string") for i in range(3)])
     return F.when(is_dotted_quad(ip), F.concat(net, F.lit(".0/24")))
 
 

@@ -56,7 +56,8 @@ def approx_distinct_clients_per_window(
         .groupBy(F.window("event_datetime", duration).alias("w"))
         .agg(
             F.count(F.lit(1)).alias("requests"),
-            F.hll_sketch_agg("ip", lg_config_k).alias("sketch"),
+            # The sketch skips empty texts, so every client gets a prefix.
+            F.hll_sketch_agg(F.concat(F.lit("="), F.col("ip")), lg_config_k).alias("sketch"),
         )
         .select(
             F.col("w.start").alias("start"),

@@ -81,7 +81,7 @@ def heavy_hitters(
     shared_root(requests.sparkSession)
     merged = merged.checkpoint()
     total = merged.where("is_total").agg(F.sum("cnt")).first()[0] or 0
-    floor = math.floor((support - 1.0 / counters) * total)
-    return merged.where(~F.col("is_total") & (F.col("cnt") >= max(floor, 1))).select(
+    least = (support - 1.0 / counters) * total
+    return merged.where(~F.col("is_total") & (F.col("cnt") >= max(least, 1))).select(
         F.col("ip").cast("string").alias("ip"), F.col("cnt").cast("double").alias("est_requests")
     )

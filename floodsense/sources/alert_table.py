@@ -3,10 +3,11 @@
 Two stores share one interface (``read``, ``append``, ``upsert``):
 
 * :class:`SnapshotAlertTable` keeps the table as Parquet in a shared folder.
-  Every write commits a new version; a version lists the Parquet segments that
-  make up the table.  ``append`` adds one segment, ``upsert`` writes a merged
-  segment that replaces the others.  A small commit log records each version
-  and the stream batch that made it, so a retried batch is applied once.
+  Every write commits the Parquet segment that it adds and those that it
+  replaces: ``append`` replaces none, ``upsert`` all that it read.  The table is
+  what all commits together have added and not replaced, so writers that commit
+  at the same time lose nothing.  A commit also records its stream batch, so a
+  retried batch is applied once.
 * :class:`JdbcAlertTable` writes through Spark's JDBC writer, which binds
   values as statement parameters (a quote in a client text is data, not SQL).
 
@@ -17,6 +18,7 @@ stages upstream.
 
 from __future__ import annotations
 
+import random
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -28,8 +30,8 @@ from floodsense.config import MAX_WRITERS
 ALERT_TABLE_SCHEMA = "attack_id BIGINT, start TIMESTAMP, `end` TIMESTAMP, ip STRING, count BIGINT"
 ALERT_KEY = ["start", "end", "ip"]
 _COMMIT_SCHEMA = (
-    "version BIGINT, batch_id BIGINT, batches MAP<STRING, BIGINT>, max_id BIGINT, "
-    "segments ARRAY<STRING>"
+    "version BIGINT, batch_id BIGINT, batches MAP<STRING, BIGINT>, first_id BIGINT, max_id BIGINT, "
+    "segments ARRAY<STRING>, replaced ARRAY<STRING>"
 )
 
 
@@ -75,15 +77,33 @@ class SnapshotAlertTable:
         self.writers = writers
 
     # -- commit log -------------------------------------------------------
-    # One row per version: the segments that make up the table, the largest
-    # attack_id in it and, per writing stream, the largest batch applied so
-    # far.  Every write reads the newest row once.
-    def _head(self):
+    # One row per write: the segments it added and replaced, the range of its
+    # new attack_ids and, for a stream, its batch.
+    def _log(self) -> list:
         try:
             log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.path}/_commits")
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return []
+        return log.orderBy("version").collect()
+
+    def _head(self) -> dict | None:
+        """The table as all commits make it, or None before the first one."""
+        log = self._log()
+        if not log:
             return None
-        return log.orderBy(F.col("version").desc()).first()
+        replaced = {s for row in log for s in row["replaced"] or []}
+        batches: dict = {}
+        for row in log:
+            for writer, batch in (row["batches"] or {}).items():
+                batches[writer] = max(batch, batches.get(writer, batch))
+        return {
+            "version": log[-1]["version"],
+            "batches": batches,
+            "max_id": max(row["max_id"] or 0 for row in log),
+            "segments": [s for row in log for s in row["segments"] or [] if s not in replaced],
+        }
 
     @staticmethod
     def _applied(head, batch_id: int | None, writer: str) -> bool:
@@ -94,15 +114,28 @@ class SnapshotAlertTable:
         return done is not None and batch_id <= done
 
     def _commit(self, head, segments: list[str], batch_id: int | None, max_id: int | None,
-                writer: str = "") -> None:
+                writer: str = "", first_id: int | None = None, replaced: list[str] | None = None) -> None:
         version = (head["version"] if head else 0) + 1
-        batches = dict(head["batches"] or {}) if head else {}
-        if batch_id is not None:
-            batches[writer] = max(batch_id, batches.get(writer, batch_id))
+        batches = {} if batch_id is None else {writer: batch_id}
         row = self.spark.createDataFrame(
-            [(version, batch_id, batches, max_id, segments)], _COMMIT_SCHEMA
+            [(version, batch_id, batches, first_id, max_id, segments, replaced or [])], _COMMIT_SCHEMA
         )
         row.coalesce(1).write.mode("append").parquet(f"{self.path}/_commits")
+        if first_id is not None and max_id >= first_id:
+            self._separate_ids(segments[0], first_id, max_id)
+
+    def _separate_ids(self, segment: str, first_id: int, max_id: int) -> None:
+        """Renumber the new rows of a segment if another writer took the same ids meanwhile."""
+        log = self._log()
+        others = [row for row in log if segment not in row["segments"] and row["first_id"] is not None
+                  and row["first_id"] <= max_id and row["max_id"] >= first_id]
+        if not others:
+            return
+        # Two writers may renumber at once; a random gap keeps them apart.
+        shift = max(row["max_id"] or 0 for row in log) + random.randrange(1, 10_000) - first_id + 1
+        new = F.col("attack_id") + F.when(F.col("attack_id") >= first_id, shift).otherwise(0)
+        moved = self._write_segment(self.spark.read.parquet(segment).withColumn("attack_id", new))
+        self._commit(self._head(), [moved], None, max_id + shift, "", first_id + shift, [segment])
 
     def _write_segment(self, rows: DataFrame) -> str:
         seg = f"{self.path}/seg-{uuid.uuid4().hex}"
@@ -168,8 +201,7 @@ class SnapshotAlertTable:
             seg = self._write_segment(numbered)
         finally:
             rows.unpersist()
-        segments = (list(head["segments"]) if head else []) + [seg]
-        self._commit(head, segments, batch_id, first_id + added - 1, writer)
+        self._commit(head, [seg], batch_id, first_id + added - 1, writer, first_id)
 
     def upsert(self, alerts: DataFrame, batch_id: int | None = None, writer: str = "") -> None:
         """Keyed merge on (start, end, ip) keeping the largest count.
@@ -181,8 +213,15 @@ class SnapshotAlertTable:
         head = self._head()
         if self._applied(head, batch_id, writer):
             return
+        incoming = alerts.groupBy(*ALERT_KEY).agg(F.max("count").alias("new_count")).persist()
+        try:
+            if not incoming.isEmpty():
+                self._merge(head, incoming, batch_id, writer)
+        finally:
+            incoming.unpersist()
+
+    def _merge(self, head, incoming: DataFrame, batch_id: int | None, writer: str) -> None:
         current = self.read(head)
-        incoming = alerts.groupBy(*ALERT_KEY).agg(F.max("count").alias("new_count"))
         updated = current.join(incoming, ALERT_KEY, "left").select(
             "attack_id",
             *ALERT_KEY,
@@ -205,7 +244,8 @@ class SnapshotAlertTable:
             seg = self._write_segment(merged)
         finally:
             fresh.unpersist()
-        self._commit(head, [seg], batch_id, first_id + added - 1, writer)
+        self._commit(head, [seg], batch_id, first_id + added - 1, writer, first_id,
+                     head["segments"] if head else [])
 
     def compact(self) -> None:
         """Rewrite the current version as one segment (rows and ids unchanged).
@@ -218,7 +258,7 @@ class SnapshotAlertTable:
         if head is None or len(head["segments"]) <= 1:
             return
         seg = self._write_segment(self.read(head))
-        self._commit(head, [seg], None, head["max_id"])
+        self._commit(head, [seg], None, head["max_id"], replaced=head["segments"])
 
     def write_batch(self, alerts: DataFrame, batch_id: int, mode: str = "append",
                     writer: str = "") -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     """Batch: one ``value`` row per line of every file under ``path``."""
-    return spark.read.option("recursiveFileLookup", "true").text(path)
+    return spark.read.option("recursiveFileLookup", "true").text(path, lineSep="\n")
 
 
 def stream_log_lines(
@@ -19,7 +19,7 @@ def stream_log_lines(
     read, so every file is read once, also across restarts.  Files must be
     complete when they appear (moved in, not written in place).
     """
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(path)

@@ -9,9 +9,10 @@ file stream over the folder whose checkpoint remembers the files read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from floodsense.config import TOPIC_NAME
 
@@ -63,19 +64,28 @@ def read_topic(spark: SparkSession, path: str, topic: str = TOPIC_NAME) -> DataF
 
 def _folder_batch_writer(path: str, topic: str, partitions: int):
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Key-hash partitioning as a producer does.  Offsets increase with the
-        # batch and are unique: batch id, then the writing task (up to 2^16
-        # tasks), then the row within the task (up to 2^24 rows per batch).
+        # Key-hash partitioning as a producer does.  Offsets go on after the
+        # largest stored one: the rows of all earlier tasks, then the row's
+        # number in its task.  The table of tasks has one small row for each.
+        spark = batch.sparkSession
+        try:
+            last = spark.read.schema(KAFKA_RECORD_SCHEMA).parquet(path).agg(F.max("offset")).first()[0]
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            last = None
+        stored = 0 if last is None else last + 1
         task_row = F.monotonically_increasing_id()
-        offset = (
-            F.lit(batch_id).cast("bigint") * F.lit(1 << 40)
-            + F.shiftright(task_row, 33) * F.lit(1 << 24)
-            + task_row.bitwiseAND(F.lit((1 << 33) - 1))
-        )
+        batch = batch.withColumn("_task", F.shiftright(task_row, 33)).withColumn(
+            "_row", task_row.bitwiseAND(F.lit((1 << 33) - 1))).persist()
+        earlier = F.sum("count").over(Window.orderBy("_task")) - F.col("count")
+        tasks = batch.groupBy("_task").count().select("_task", earlier.alias("_earlier"))
+        batch_rows = batch.join(F.broadcast(tasks), "_task")
+        offset = F.lit(stored) + F.col("_earlier") + F.col("_row")
         part = F.when(
             F.col("key").isNull(), F.pmod(F.spark_partition_id(), F.lit(partitions))
         ).otherwise(F.pmod(F.xxhash64("key"), F.lit(partitions)))
-        rows = batch.select(
+        rows = batch_rows.select(
             F.col("key").cast("binary").alias("key"),
             F.col("value").cast("binary").alias("value"),
             F.lit(topic).alias("topic"),
@@ -84,7 +94,10 @@ def _folder_batch_writer(path: str, topic: str, partitions: int):
             F.current_timestamp().alias("timestamp"),
             F.lit(0).alias("timestampType"),
         )
-        rows.write.mode("append").parquet(path)
+        try:
+            rows.write.mode("append").parquet(path)
+        finally:
+            batch.unpersist()
 
     return write
 
@@ -99,12 +112,14 @@ def publish(
     partitions: int = 1,
     trigger: dict | None = None,
     query_name: str | None = None,
+    options: dict | None = None,
 ) -> StreamingQuery:
     """Start a stream that publishes ``key, value`` rows to the topic.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: process
     what is available, then stop).  The checkpoint records which input was
-    published, so a restart publishes only new input.
+    published, so a restart publishes only new input.  ``options`` go to the
+    topic's writer, such as security settings of the Kafka connector.
     """
     writer = keyed.select(
         F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value")
@@ -117,6 +132,7 @@ def publish(
             writer.format("kafka")
             .option("kafka.bootstrap.servers", servers)
             .option("topic", topic)
+            .options(**(options or {}))
             .start()
         )
     if path is None:
@@ -124,14 +140,15 @@ def publish(
     return writer.foreachBatch(_folder_batch_writer(path, topic, partitions)).start()
 
 
-def distinct_records(records: DataFrame, within: str = "1 hour") -> DataFrame:
+def distinct_records(records: DataFrame, within: str | None = None) -> DataFrame:
     """One row per (topic, partition, offset) of a topic stream or table.
 
-    A record landed twice is kept once.  On a stream, copies are matched while
-    their broker timestamps are within ``within`` of the watermark, which
-    bounds the deduplication state; on a table every copy is removed.
+    A record landed twice is kept once.  A stream remembers the keys of all
+    records.  ``within`` bounds that state to a span of broker time, at the cost
+    of dropping every record that arrives later than this; give it only where
+    the topic is in time order.
     """
     keys = ["topic", "partition", "offset"]
-    if records.isStreaming:
+    if records.isStreaming and within is not None:
         return records.withWatermark("timestamp", within).dropDuplicatesWithinWatermark(keys)
     return records.dropDuplicates(keys)

@@ -150,12 +150,17 @@ def detect_floods(
     mode: str = "append",
     trigger: dict | None = None,
     starting_offsets: str = "earliest",
+    options: dict | None = None,
     **kwargs,
 ) -> StreamingQuery:
-    """The detector: subscribe to the topic from the earliest offset and store alerts."""
+    """The detector: subscribe to the topic from the earliest offset and store alerts.
+
+    ``options`` go to the topic's reader, such as security settings or
+    ``maxOffsetsPerTrigger`` of the Kafka connector.
+    """
     records = topic.subscribe(
         spark, path=topic_path, servers=servers, topic=topic_name,
-        starting_offsets=starting_offsets,
+        starting_offsets=starting_offsets, options=options,
     )
     return write_alerts(topic_alert_stream(records, **kwargs), table, checkpoint,
                         mode=mode, trigger=trigger)
@@ -248,7 +253,8 @@ def stop_when_caught_up(query: StreamingQuery, poll_seconds: float = 0.2,
     waited = 0.0
     while query.isActive and not _caught_up(query, after_data_batches):
         if timeout_seconds is not None and waited > timeout_seconds:
-            break
+            query.stop()
+            raise TimeoutError(f"stream {query.name or query.id} did not catch up in time")
         time.sleep(poll_seconds)
         waited += poll_seconds
     query.stop()

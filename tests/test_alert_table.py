@@ -92,3 +92,23 @@ def test_two_writers_keep_separate_batch_numbers(spark, table):
     table.append(alerts(spark, [(W2, "b", 102)]), batch_id=0, writer="stream-2")
     table.append(alerts(spark, [(W2, "b", 999)]), batch_id=0, writer="stream-2")
     assert rows_of(table) == [(W1, "a", 101), (W2, "b", 102)]
+
+
+def test_writers_that_commit_at_the_same_time_lose_nothing(spark, table):
+    table.append(alerts(spark, [(W1, "a", 101)]))
+    other = SnapshotAlertTable(spark, table.path)
+    before, now = other._head(), other._head
+    table.append(alerts(spark, [(W1, "b", 102)]))
+    views = iter([before])
+    other._head = lambda: next(views, None) or now()
+    other.append(alerts(spark, [(W2, "c", 103)]))
+    stored = table.read().collect()
+    assert sorted(r["ip"] for r in stored) == ["a", "b", "c"]
+    assert len({r["attack_id"] for r in stored}) == 3
+
+
+def test_empty_upsert_writes_nothing(spark, table):
+    table.append(alerts(spark, [(W1, "a", 101)]))
+    commits = len(table._log())
+    table.upsert(alerts(spark, [(W1, "a", 101)]).limit(0))
+    assert len(table._log()) == commits
