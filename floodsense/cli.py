@@ -7,6 +7,9 @@ Run with spark-submit (ship the package with ``--py-files``), for example::
     spark-submit floodsense/cli.py backfill --lines s3://logs/archive --table s3://tables/attacks
 
 Without ``--servers`` the topic is the Parquet folder given by ``--topic-path``.
+With ``--jdbc-url`` the alert table is the SQL table named by ``--table``.
+``--option name=value``, given any number of times, is passed to the topic's
+connector, for example ``--option kafka.security.protocol=SSL``.
 """
 
 from __future__ import annotations
@@ -24,17 +27,26 @@ from floodsense.config import ALERT_THRESHOLD, TOPIC_NAME, TRIGGER_INTERVAL, WAT
 from floodsense.operators import parse as P
 from floodsense.operators import windows as W
 from floodsense.sources import logdir
-from floodsense.sources.alert_table import SnapshotAlertTable
+from floodsense.sources.alert_table import JdbcAlertTable, SnapshotAlertTable
 from floodsense.streaming import jobs
 
 
-def _table(spark: SparkSession, path: str) -> SnapshotAlertTable:
-    table = SnapshotAlertTable(spark, path)
+def _table(spark: SparkSession, args: argparse.Namespace) -> SnapshotAlertTable | JdbcAlertTable:
+    if args.jdbc_url:
+        return JdbcAlertTable(spark, args.jdbc_url, args.table, dict(args.jdbc_property), merge_sql=args.merge_sql)
+    table = SnapshotAlertTable(spark, args.table)
     if not table.exists():
         table.create()
     return table
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not name or not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not name=value")
+    return name, value
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="floodsense")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -50,6 +62,8 @@ def main(argv: list[str] | None = None) -> int:
     detect.add_argument("--trigger", default=TRIGGER_INTERVAL)
     detect.add_argument("--threshold", type=int, default=ALERT_THRESHOLD)
     detect.add_argument("--watermark", default=WATERMARK_DELAY)
+    detect.add_argument("--clock-guard-seconds", type=int,
+                        help="ignore lines dated further than this after their arrival in the topic")
 
     backfill = sub.add_parser("backfill", help="batch alerts over a folder of log files")
     backfill.add_argument("--lines", required=True)
@@ -60,6 +74,11 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--servers")
         p.add_argument("--topic", default=TOPIC_NAME)
         p.add_argument("--topic-path")
+        p.add_argument("--option", type=_setting, action="append", default=[], metavar="NAME=VALUE")
+    for p in (detect, backfill):
+        p.add_argument("--jdbc-url")
+        p.add_argument("--jdbc-property", type=_setting, action="append", default=[], metavar="NAME=VALUE")
+        p.add_argument("--merge-sql", help="the database's keyed merge, for --mode upsert")
 
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"floodsense-{args.command}").getOrCreate()
@@ -68,17 +87,17 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "ingest":
         jobs.run_to_end(jobs.ingest_access_logs(
             spark, args.landing, args.checkpoint, topic_path=args.topic_path,
-            servers=args.servers, topic_name=args.topic))
+            servers=args.servers, topic_name=args.topic, options=dict(args.option)))
     elif args.command == "detect":
         query = jobs.detect_floods(
-            spark, _table(spark, args.table), args.checkpoint, topic_path=args.topic_path,
+            spark, _table(spark, args), args.checkpoint, topic_path=args.topic_path,
             servers=args.servers, topic_name=args.topic, mode=args.mode,
             trigger={"processingTime": args.trigger}, threshold=args.threshold,
-            delay=args.watermark)
+            delay=args.watermark, clock_guard_seconds=args.clock_guard_seconds, options=dict(args.option))
         query.awaitTermination()
     else:
         requests = P.parse_requests(logdir.read_log_lines(spark, args.lines))
-        _table(spark, args.table).append(W.flood_alerts(requests, args.threshold))
+        _table(spark, args).append(W.flood_alerts(requests, args.threshold))
     return 0
 
 

@@ -41,8 +41,13 @@ def ingest_access_logs(
     topic_name: str = TOPIC_NAME,
     partitions: int = 1,
     trigger: dict | None = None,
+    options: dict | None = None,
 ) -> StreamingQuery:
-    """Publish every line of new files in ``landing`` to the topic, keyed by client."""
+    """Publish every line of new files in ``landing`` to the topic, keyed by client.
+
+    ``options`` go to the topic's writer, such as security settings of the Kafka
+    connector.
+    """
     lines = logdir.stream_log_lines(spark, landing)
     return topic.publish(
         P.key_by_client(lines),
@@ -52,6 +57,7 @@ def ingest_access_logs(
         topic=topic_name,
         partitions=partitions,
         trigger=trigger or {"availableNow": True},
+        options=options,
     )
 
 

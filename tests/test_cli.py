@@ -2,9 +2,12 @@
 
 import os
 import tempfile
+from types import SimpleNamespace
 
 from floodsense import cli
-from floodsense.sources.alert_table import SnapshotAlertTable
+from floodsense.sources import topic
+from floodsense.sources.alert_table import JdbcAlertTable, SnapshotAlertTable
+from floodsense.streaming import jobs
 
 
 def test_backfill_command(spark):
@@ -18,3 +21,21 @@ def test_backfill_command(spark):
     assert cli.main(["backfill", "--lines", os.path.join(root, "in"), "--table", table_path]) == 0
     rows = SnapshotAlertTable(spark, table_path).read().collect()
     assert [(r["ip"], r["count"]) for r in rows] == [("192.0.2.1", 150)]
+
+
+def test_connector_options_reach_the_topics_writer_and_reader(spark, monkeypatch):
+    given = {}
+    done = SimpleNamespace(awaitTermination=lambda *_: True, isActive=False, exception=lambda: None)
+    monkeypatch.setattr(topic, "publish", lambda keyed, **kw: given.update(publish=kw) or done)
+    root = tempfile.mkdtemp(prefix="cli-", dir=os.environ.get("TMPDIR", "/tmp"))
+    arguments = ["--checkpoint", f"{root}/ck", "--servers", "broker.example:9092", "--option", "kafka.security.protocol=SSL"]
+    assert cli.main(["ingest", "--landing", root, *arguments]) == 0
+    assert given["publish"]["options"] == {"kafka.security.protocol": "SSL"}
+
+    records = spark.readStream.schema(topic.KAFKA_RECORD_SCHEMA).parquet(root)
+    monkeypatch.setattr(topic, "subscribe", lambda _, **kw: given.update(subscribe=kw) or records)
+    monkeypatch.setattr(jobs, "write_alerts", lambda alerts, table, *_, **kw: given.update(table=table) or done)
+    database = ["--jdbc-url", "jdbc:any://db.example/alerts", "--jdbc-property", "user=detector", "--table", "attacks"]
+    assert cli.main(["detect", *database, "--clock-guard-seconds", "60", *arguments]) == 0
+    assert given["subscribe"]["options"] == {"kafka.security.protocol": "SSL"}
+    assert isinstance(given["table"], JdbcAlertTable) and given["table"].properties == {"user": "detector"}
