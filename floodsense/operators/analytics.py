@@ -239,33 +239,24 @@ def alert_request_mix(requests: DataFrame, alerts: DataFrame,
 
     Only requests of alerted (window, ip) pairs are looked at: the alert list
     is small, so the join keeps the heavy per-request aggregation to flagged
-    traffic.  Output: start, end, ip, count, requests (distinct non-null request
+    traffic.  An alert without any request in ``requests`` is left out.  Output: start, end, ip, count, requests (distinct non-null request
     texts), top_request (most frequent, ties to the smaller text), top_share.
     """
-    flagged = (
-        _timed(requests)
-        .withColumn("start", F.window("event_datetime", duration).start)
-        .join(alerts.select("start", "ip"), ["start", "ip"], "left_semi")
-    )
-    per_request = flagged.groupBy("start", "ip", L.request_text("value").alias("request")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    mix = per_request.groupBy("start", "ip").agg(
+    flagged = _timed(requests).select(
+        F.window("event_datetime", duration).start.alias("start"), "ip",
+        L.request_text("value").alias("request"),
+    ).join(alerts.select("start", "end", "ip", "count"), ["start", "ip"])
+    alert = ["start", "end", "ip", "count"]
+    per_request = flagged.groupBy(*alert, "request").agg(F.count(F.lit(1)).alias("n"))
+    mix = per_request.groupBy(*alert).agg(
         F.count("request").alias("requests"),
         F.min_by("request", F.when(F.col("request").isNotNull(),
                                    F.struct((-F.col("n")).alias("neg_n"), F.col("request"))))
         .alias("top_request"),
         F.max(F.when(F.col("request").isNotNull(), F.col("n"))).alias("top_n"),
     )
-    return alerts.join(mix, ["start", "ip"], "left").select(
-        "start",
-        "end",
-        "ip",
-        "count",
-        F.coalesce(F.col("requests"), F.lit(0)).alias("requests"),
-        "top_request",
-        (F.col("top_n") / F.col("count")).alias("top_share"),
-    )
+    return mix.select(*alert, "requests", "top_request",
+                      (F.col("top_n") / F.col("count")).alias("top_share"))
 
 
 def repeat_offenders(topic_alerts: DataFrame, stored: DataFrame, min_days: int = 2) -> DataFrame:
