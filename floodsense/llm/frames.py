@@ -45,13 +45,20 @@ def held_out(key: Column) -> Column:
 def training_sample(rows: DataFrame, key: str, label: str, per_label: int) -> DataFrame:
     """At most per_label rows (key, label) of each label, chosen by a hash of the key.
 
-    Rows that are held out or lack a key or a label are left out.  Each task keeps
-    its own first per_label rows before the shuffle, so a frequent label is no burden.
+    Rows that are held out or lack a key or a label are left out.  Counting the
+    labels first tells below which hash the rows of a label must lie to be among its
+    first, so that few more than per_label are shuffled however frequent it is.
     """
-    first = Window.partitionBy("label").orderBy(F.xxhash64("key"), "key")
+    known = rows.select(F.col(key).alias("key"), F.col(label).alias("label")).where(
+        F.col("key").isNotNull() & F.col("label").isNotNull() & ~held_out(F.col("key"))
+    )
+    # Hashes are even, so this many rows hold the first per_label ones but for odds of one in a billion.
+    enough = per_label + 6 * per_label**0.5 + 20
+    limits = known.groupBy("label").agg((enough / F.count("*")).alias("limit"))
+    place = F.shiftrightunsigned(F.xxhash64("key"), 11) / float(1 << 53)
+    first = Window.partitionBy("label").orderBy("hash", "key")
     return (
-        rows.select(F.col(key).alias("key"), F.col(label).alias("label"))
-        .where(F.col("key").isNotNull() & F.col("label").isNotNull() & ~held_out(F.col("key")))
+        known.withColumn("hash", place).join(limits, "label").where("hash <= limit")
         .withColumn("place", F.row_number().over(first))
         .where(F.col("place") <= per_label)
         .select("key", "label")
