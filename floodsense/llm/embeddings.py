@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floodsense.llm.components import connected_components, tiles
+from floodsense.llm.frames import checkpointed
 
 GRID = 2
 #: Vectors of one grid cell that one task compares at most (twice as many where two parts meet).
@@ -113,7 +114,7 @@ def near_duplicates(
     dealt = tiles(blocks.withColumn("one", F.lit(1)), ["label", "cell"], "content", "one", MOST_VECTORS)
     close = dealt.groupBy("label", "cell", "tile").applyInArrow(_close_blocks, "a long, b long").distinct()
     one, other = (classes.select(F.col("content").alias(n), F.col("vector").alias(f"{n}_vector")) for n in "ab")
-    links = close.join(one, "a").join(other, "b").where(_cosine("a_vector", "b_vector") >= cosine).select("a", "b")
+    links = checkpointed(close.join(one, "a").join(other, "b").where(_cosine("a_vector", "b_vector") >= cosine).select("a", "b"))
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     linked = both.join(classes.select(F.col("content").alias("b"), "copies"), "b").groupBy(F.col("a").alias("content")).agg(F.sum("copies").alias("others"))
     grouped = connected_components(links).selectExpr("node AS content", "component")
