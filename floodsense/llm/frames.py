@@ -6,7 +6,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, _parse_datatype_string
 
@@ -43,26 +43,19 @@ def held_out(key: Column) -> Column:
 
 
 def training_sample(rows: DataFrame, key: str, label: str, per_label: int) -> DataFrame:
-    """At most per_label rows (key, label) of each label, chosen by a hash of the key.
+    """About per_label rows (key, label) of each label, chosen by a hash of the key; all rows of a rarer one.
 
-    Rows that are held out or lack a key or a label are left out.  Counting the
-    labels first tells below which hash the rows of a label must lie to be among its
-    first, so that few more than per_label are shuffled however frequent it is.
+    Rows that are held out or lack a key or a label are left out.  Hashes are even,
+    so the odds that a label gets over per_label + 6 * sqrt(per_label) rows are one in
+    a billion.  Rows are chosen where they are read: only one count for each label,
+    of which a model has few, goes to all tasks.
     """
     known = rows.select(F.col(key).alias("key"), F.col(label).alias("label")).where(
         F.col("key").isNotNull() & F.col("label").isNotNull() & ~held_out(F.col("key"))
     )
-    # Hashes are even, so this many rows hold the first per_label ones but for odds of one in a billion.
-    enough = per_label + 6 * per_label**0.5 + 20
-    limits = known.groupBy("label").agg((enough / F.count("*")).alias("limit"))
+    shares = known.groupBy("label").agg((per_label / F.count("*")).alias("share"))
     place = F.shiftrightunsigned(F.xxhash64("key"), 11) / float(1 << 53)
-    first = Window.partitionBy("label").orderBy("hash", "key")
-    return (
-        known.withColumn("hash", place).join(limits, "label").where("hash <= limit")
-        .withColumn("place", F.row_number().over(first))
-        .where(F.col("place") <= per_label)
-        .select("key", "label")
-    )
+    return known.join(F.broadcast(shares), "label").where(place < F.col("share")).select("key", "label")
 
 
 def sampled_texts(docs: DataFrame, key: str, text: str, sample: DataFrame) -> DataFrame:

@@ -52,7 +52,7 @@ def train(
     docs: DataFrame, key: str = "doc_id", text: str = "text", label: str = "lang",
     per_language: int = 2_000, smoothing: float = 0.1,
 ) -> LanguageModel:
-    """Learn from at most per_language documents of each language that are not held out.
+    """Learn from about per_language documents of each language that are not held out.
 
     Rows without a language, and empty tables, teach nothing; a model without
     languages calls every text unknown.

@@ -76,7 +76,7 @@ def fit_ordinal(x: np.ndarray, grade: np.ndarray, n_grades: int, decay: float =
 def train(
     docs: DataFrame, ratings: DataFrame, key: str = "doc_id", text: str = "text", grade: str = "grade", per_grade: int = 1_500
 ) -> GradeModel:
-    """Learn from at most per_grade rated documents of each grade (a number) that are not held out.
+    """Learn from about per_grade rated documents of each grade (a number) that are not held out.
 
     With fewer than two grades among them, every document gets the one grade, or 0.
     """

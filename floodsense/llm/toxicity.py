@@ -85,7 +85,7 @@ def train(
     per_label: int = 10_000, least_documents: int = 5, least_share: float = 0.002, least_ratio: float = 2.0,
     decay: float = 1e-5,
 ) -> ToxicityModel:
-    """Learn from at most per_label labelled documents of each label (0 or 1) that are not held out.
+    """Learn from about per_label labelled documents of each label (0 or 1) that are not held out.
 
     least_documents, least_share and least_ratio choose the buckets: seen in so many
     and in such a share of the sampled documents, with a log ratio of that size.  Without documents of
