@@ -93,13 +93,12 @@ def covered_sets(source: DataFrame, size: int, percent: int) -> DataFrame:
         rows = group.to_pylist()
         asked = [r for r in rows if r["sets"] is None]
         out = [(r["block"], r["sets"], r["owners"], r["prints"]) for r in rows if r["sets"] is not None]
-        planes = [np.frombuffer(r["prints"], np.uint8).reshape(-1, 3).astype(np.int64) for r in asked]
-        prints = [x[:, 0] | x[:, 1] << 8 | x[:, 2] << 16 for x in planes]
-        print_, times_seen = np.unique(np.concatenate([np.zeros(0, np.int64), *prints]), return_counts=True)
-        common = print_[times_seen > 1]
-        for r, own in zip(asked, prints, strict=True):
-            owner = np.frombuffer(r["owners"], "<u4")
-            found, times = np.unique(owner[np.isin(own, common)], return_counts=True)
+        planes = [np.frombuffer(r["prints"], np.uint8).reshape(-1, 3).astype(np.int32) for r in asked]
+        prints = np.concatenate([np.zeros(0, np.int32), *[x[:, 0] | x[:, 1] << 8 | x[:, 2] << 16 for x in planes]])
+        _, number, times_seen = np.unique(prints, return_inverse=True, return_counts=True)
+        common = np.split(times_seen[number] > 1, np.cumsum([len(x) for x in planes], dtype=np.int64))[:-1]
+        for r, own in zip(asked, common, strict=True):
+            found, times = np.unique(np.frombuffer(r["owners"], "<u4")[own], return_counts=True)
             out.append((r["block"], None, found.astype("<u4").tobytes(), times.astype("<u4").tobytes()))
         return pa.table([pa.array(column, kind) for column, kind in zip(zip(*out, strict=True), (pa.int64(), *[pa.binary()] * 3), strict=True)], ["block", "sets", "owners", "prints"])
 
