@@ -4,18 +4,16 @@ Each (ip, minute) with traffic gets features from one aggregation over the
 requests: volume, how many different requests and user agents it used, and
 its share of 4xx/5xx answers.  Floods hammer one path with one agent;
 crawlers walk many paths; retry storms fail with 5xx.  A prior score built
-from volume and request diversity is one of the features, and a logistic
-regression (Spark ML) learns the weights from the latest verdict of each
-labelled window.  Labelled windows are scored out of fold: the model that
-scores a window never saw its label.
+from volume and request diversity is corrected by a ridge regression on what it
+misses of the latest verdicts.  The penalty keeps the correction small while
+verdicts are few, so one formula holds for any number of them.  Each labelled
+window gets the score of a regression on all labels but its own.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from floodsense.config import WINDOW_DURATION, shared_root
@@ -39,8 +37,9 @@ def window_features(requests: DataFrame, duration: str = WINDOW_DURATION) -> Dat
         .groupBy(F.window("event_datetime", duration).start.alias("start"), "ip")
         .agg(
             F.count(F.lit(1)).alias("n"),
-            F.approx_count_distinct(L.request_text("value"), 0.02).alias("n_requests"),
-            F.approx_count_distinct(_agent(F.col("value")), 0.02).alias("n_agents"),
+            # These sketches stay as small as the few values that most client-minutes have.
+            F.hll_sketch_estimate(F.hll_sketch_agg(L.request_text("value"))).alias("n_requests"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(_agent(F.col("value")))).alias("n_agents"),
             F.avg(status.startswith("5").cast("double")).alias("share_5xx"),
             F.avg(status.startswith("4").cast("double")).alias("share_4xx"),
         )
@@ -70,51 +69,38 @@ def window_features(requests: DataFrame, duration: str = WINDOW_DURATION) -> Dat
     )
 
 
-def _fit(train: DataFrame, min_rows: int = 10):
-    stats = train.agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("pos")).first()
-    n, pos = stats["n"], stats["pos"] or 0
-    if n < min_rows or pos < 2 or n - pos < 2:
-        return None
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.05,
-                            elasticNetParam=0.0, maxIter=100)
-    return lr.fit(train)
+def _inputs() -> list[Column]:
+    return [F.lit(1.0), *[F.col(name) for name in FEATURES]]
 
 
-def _score(model, rows: DataFrame) -> DataFrame:
-    if model is None:
-        return rows.select("ip", "start", F.col("prior").alias("score"))
-    out = model.transform(rows)
-    return out.select("ip", "start", vector_to_array("probability").getItem(1).alias("score"))
+def _fit(labelled: DataFrame, penalty: float) -> tuple[list[float], list[list[float]]]:
+    """Ridge weights on what the prior misses, and the inverse of the penalised sums of products."""
+    x, missed = _inputs(), F.col("label") - F.col("prior")
+    products = [F.coalesce(F.sum(a * b), F.lit(0.0)) for a in x for b in [*x, missed]]
+    sums = np.array(labelled.agg(*products).first(), float).reshape(len(x), len(x) + 1)
+    inverse = np.linalg.inv(sums[:, :-1] + penalty * np.eye(len(x)))
+    return (inverse @ sums[:, -1]).tolist(), inverse.tolist()
 
 
-def score_windows(requests: DataFrame, labels: DataFrame, folds: int = 10) -> DataFrame:
+def _weighted(weights: list[float]) -> Column:
+    return sum((value * weight for value, weight in zip(_inputs(), weights)), F.lit(0.0))
+
+
+def score_windows(requests: DataFrame, labels: DataFrame, penalty: float = 1.0) -> DataFrame:
     """Score in [0, 1] for every (ip, window) with traffic: ip, start, score.
 
     ``labels`` holds ``ip, window_start, is_attack`` (one decided label per
-    window).  Without enough labels of both kinds, the prior score is used.
+    window).  Without labels the score ranks windows by the prior alone.
     """
-    feats = window_features(requests)
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    lab = labels.select("ip", F.col("window_start").alias("start"),
-                        F.col("is_attack").cast("double").alias("label"))
-    labelled = assembler.transform(feats.join(lab, ["ip", "start"]))
-    # Labelled windows are made by analysts, so there are few of them.  They
-    # are dealt round-robin into folds; with few labels every window gets its
-    # own fold (leave one out), so each model trains on all other labels.
+    decided = labels.select("ip", F.col("window_start").alias("start"),
+                            F.col("is_attack").cast("double").alias("label"))
     shared_root(requests.sparkSession)
-    labelled = labelled.checkpoint()
-    n_labelled = labelled.count()
-    folds = max(2, min(folds, n_labelled)) if n_labelled <= 2 * folds else folds
-    deal = Window.orderBy(F.xxhash64("ip", "start"), "ip", "start")
-    labelled = labelled.withColumn("fold", (F.row_number().over(deal) - 1) % folds).checkpoint()
-
-    scored = [
-        _score(_fit(labelled.where(F.col("fold") != k)), labelled.where(F.col("fold") == k))
-        for k in range(folds)
-    ]
-    unlabelled = assembler.transform(feats.join(lab.select("ip", "start"), ["ip", "start"],
-                                                 "left_anti"))
-    everything = _score(_fit(labelled), unlabelled)
-    for part in scored:
-        everything = everything.unionByName(part)
-    return everything
+    # The features are computed once, for the sums and for the scores.
+    windows = window_features(requests).join(decided, ["ip", "start"], "left").checkpoint()
+    weights, inverse = _fit(windows.where(F.col("label").isNotNull()), penalty)
+    correction, missed = _weighted(weights), F.col("label") - F.col("prior")
+    # A ridge regression tells what it would say without one of its rows from that row's leverage.
+    leverage = sum((value * _weighted(row) for value, row in zip(_inputs(), inverse)), F.lit(0.0))
+    without_own = missed - (missed - correction) / (1.0 - leverage)
+    attack = F.col("prior") + F.coalesce(without_own, correction)
+    return windows.select("ip", "start", (1.0 / (1.0 + F.exp(4.0 * (0.5 - attack)))).alias("score"))

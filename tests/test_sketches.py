@@ -65,6 +65,24 @@ def test_classifier_scores_every_window_and_ranks_floods_first(spark):
     assert req.select(F.window("event_datetime", "1 minute")).distinct().count() == 40
 
 
+@pytest.mark.parametrize("n_labels", [0, 1, 6])
+def test_classifier_never_uses_a_windows_own_label(spark, n_labels):
+    start = dt.datetime(2026, 3, 1)
+    rows = [(f'c{i} - - [x] "GET /{j % (i + 1)} HTTP/1.1" 200 10 "-" "a"', f"c{i}", start)
+            for i in range(8) for j in range(30 + 10 * i)]
+    req = spark.createDataFrame(rows, "value STRING, ip STRING, event_datetime TIMESTAMP")
+
+    def scores(first):
+        labels = [(f"c{i}", start, first if i == 0 else i % 2 == 0) for i in range(n_labels)]
+        lab = spark.createDataFrame(labels, "ip STRING, window_start TIMESTAMP, is_attack BOOLEAN")
+        return {r["ip"]: r["score"] for r in score_windows(req, lab).collect()}
+
+    one, other = scores(True), scores(False)
+    assert len(one) == 8
+    assert one["c0"] == pytest.approx(other["c0"], abs=1e-9)
+    assert (one["c7"] != other["c7"]) == (n_labels > 0)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_topic_heavy_hitters_against_exact_counts(spark, scale):
     from floodsense.plans import topic_reports as TR
