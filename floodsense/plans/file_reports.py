@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floodsense.config import new_workspace
+from floodsense.config import ALERT_THRESHOLD, WINDOW_DURATION, new_workspace
+from floodsense.functions import logline as L
 from floodsense.operators import analytics as A
 from floodsense.operators import audit as U
 from floodsense.operators import parse as P
@@ -65,8 +66,8 @@ def parse_file_requests(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def file_alerts(spark: SparkSession, folder: str, full_month_only: bool = False) -> DataFrame:
-    return W.flood_alerts(file_requests(spark, folder, full_month_only, columns=("value",)))
+def file_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    return W.flood_alerts(file_requests(spark, folder, columns=("value",)))
 
 
 def backfill_file_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,11 +93,19 @@ def reference_alert_diff(spark: SparkSession, folder: str) -> DataFrame:
     ``ours`` and ``reference`` are the alert counts under each rule (null when
     that rule raises no alert); only keys where they differ are kept.
     """
-    ours = file_alerts(spark, folder).withColumnRenamed("count", "ours")
-    ref = file_alerts(spark, folder, full_month_only=True).withColumnRenamed("count", "reference")
-    both = ours.join(ref, ["start", "end", "ip"], "full")
-    return both.where(~F.col("ours").eqNullSafe(F.col("reference"))).select(
-        "start", "end", "ip", "ours", "reference"
+    time = L.time_text("value")
+    requests = P.with_computed_once(T.log_lines(spark, folder).select("value"), {
+        "ip": L.client_of("value"),
+        "event_datetime": L.event_time(time),
+        "full_month": L.event_time_full_month(time).isNotNull(),
+    })
+    # A line that has a time under the strict rule has the same one under ours.
+    counts = requests.groupBy(F.window("event_datetime", WINDOW_DURATION).alias("window"), "ip").agg(
+        F.count("*").alias("all"), F.count_if("full_month").alias("strict")
+    )
+    ours, reference = (F.when(F.col(n) > ALERT_THRESHOLD, F.col(n)) for n in ("all", "strict"))
+    return counts.where(~ours.eqNullSafe(reference)).select(
+        "window.start", "window.end", "ip", ours.alias("ours"), reference.alias("reference")
     )
 
 
