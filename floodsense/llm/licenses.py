@@ -1,10 +1,10 @@
-"""License statements found by an exact set-similarity join of text blocks with templates.
+"""License statements found by an exact set-similarity join of runs of words with templates.
 
-A block (a line) matches a template when it has at least the threshold share of
-the template's distinct words.  Words are ordered by their frequency in the whole
-corpus, rarest first: a match must have one of the template's first words
-(prefix filter), enough template words at all (length filter), and enough of them
-from its first common word on (positional filter).  What passes is counted exactly.
+A run of words, twice as long as the template and across line breaks, matches when
+it has at least the threshold share of the template's distinct words.  Template
+words are ordered by their frequency in the whole corpus, rarest first: a match must
+have one of the template's first words (prefix filter), and enough template words
+must stand around that one (length filter).  What passes is counted exactly.
 """
 
 from __future__ import annotations
@@ -59,45 +59,46 @@ def phrase_places(docs_words: str, joined: str, phrase: str) -> Column:
     return F.when(F.contains(joined, F.lit(f" {phrase} ")), places).otherwise(F.array().cast("array<int>"))
 
 
-def matching_blocks(
+def matching_runs(
     docs: DataFrame, keys: list[str], text: str = "text", templates: tuple[tuple[str, str], ...] = TEMPLATES, threshold: float = 0.8
 ) -> DataFrame:
-    """(keys, line, label, containment) of each line that meets the threshold for a template.
+    """(keys, label, containment) of runs of words that meet the threshold for a template.
 
-    line is the line's number in its text, from 0.  The index of the templates is as
-    small as their text and is broadcast.
+    Each place of a template's rare word gives the best run around it.  The index of
+    the templates is as small as their text and is broadcast.
     """
     sets = [(label, _template_words(wording)) for label, wording in templates]
-    vocabulary = sorted(set().union(*(words_ for _, words_ in sets)))
+    vocabulary = sorted(set().union(*(own for _, own in sets)))
     known = docs.select(F.explode(F.filter(words(F.coalesce(F.col(text), F.lit(""))), lambda w: w.isin(vocabulary))).alias("word"))
     counts = {row.word: row["count"] for row in known.groupBy("word").count().collect()}
-    rank = {w: i for i, w in enumerate(sorted(vocabulary, key=lambda w: (counts.get(w, 0), w)))}
     index = []
-    for number, (label, own) in enumerate(sets):
-        ranks, need = sorted(rank[w] for w in own), math.ceil(threshold * len(own) - 1e-9)
-        index += [(ranks[at], at, number, label, need, ranks) for at in range(len(ranks) - need + 1)]
-    prefixes = docs.sparkSession.createDataFrame(index, "word int, at int, template int, label string, need int, ranks array<int>")
-    first = sorted({row[0] for row in index})
-    starters = [w for w in vocabulary if rank[w] in set(first)]
-    ranked = F.create_map(*[F.lit(x) for pair in rank.items() for x in pair])
-    blocks = (
-        docs.select(*keys, F.posexplode(F.split(F.coalesce(F.col(text), F.lit("")), "\n")).alias("line", "block"))
-        .select(*keys, "line", words(F.col("block")).alias("words"))
-        .where(F.exists("words", lambda w: w.isin(starters)))
-        .select(*keys, "line", F.array_distinct(F.filter("words", lambda w: w.isin(vocabulary))).alias("words"))
-        .select(*keys, "line", F.array_sort(F.transform("words", lambda w: F.element_at(ranked, w))).alias("block"))
+    for label, own in sets:
+        ranked, need = sorted(own, key=lambda w: (counts.get(w, 0), w)), math.ceil(threshold * len(own) - 1e-9)
+        index += [(word, label, need, 2 * len(own), ranked) for word in ranked[: len(own) - need + 1]]
+    templates_by_word = docs.sparkSession.createDataFrame(index, "word string, label string, need int, length int, own array<string>")
+    starters, reach = sorted({row[0] for row in index}), max(row[3] for row in index) - 1
+
+    def around(word: Column, i: Column) -> Column:
+        first = F.greatest(i - reach, F.lit(0))
+        near = F.slice("words", first + 1, i - first + reach + 1)
+        return F.when(word.isin(starters), F.struct(word.alias("word"), (i - first).alias("at"), near.alias("near")))
+
+    places = (
+        docs.select(*keys, words(F.coalesce(F.col(text), F.lit(""))).alias("words"))
+        .select(*keys, F.explode(F.array_compact(F.transform("words", around))).alias("place"))
+        .select(*keys, "place.*")
     )
-    pairs = blocks.select("*", F.explode(F.filter("block", lambda r: r.isin(first))).alias("word"))
-    candidates = pairs.join(F.broadcast(prefixes), "word").where(F.size("block") >= F.col("need"))
-    rest_of_block = F.size("block") - F.array_position("block", F.col("word")) + 1
-    possible = F.least(F.size("ranks") - F.col("at"), rest_of_block)
-    common = F.array_intersect("block", "ranks")
+    candidates = places.join(F.broadcast(templates_by_word), "word").where(F.size(F.array_intersect("near", "own")) >= F.col("need"))
+    # The best run can start at a template word.
+    starts = F.filter(
+        F.sequence(F.greatest(F.col("at") - F.col("length") + 1, F.lit(0)), F.col("at")),
+        lambda i: F.array_contains("own", F.get("near", i)),
+    )
+    common = F.transform(starts, lambda i: F.size(F.array_intersect(F.slice("near", i + 1, F.col("length")), "own")))
     return (
-        candidates.where(possible >= F.col("need"))
-        .select("*", common.alias("common"))
-        # Each pair is counted once, at its first common word.
-        .where((F.get("common", F.lit(0)) == F.col("word")) & (F.size("common") >= F.col("need")))
-        .select(*keys, "line", "label", (F.size("common") / F.size("ranks")).alias("containment"))
+        candidates.select(*keys, "label", "need", F.size("own").alias("size"), F.array_max(common).alias("common"))
+        .where(F.col("common") >= F.col("need"))
+        .select(*keys, "label", (F.col("common") / F.col("size")).alias("containment"))
     )
 
 
@@ -105,7 +106,7 @@ def scan(
     docs: DataFrame, key: str = "doc_id", text: str = "text", phrases: dict[str, str] = PHRASES,
     templates: tuple[tuple[str, str], ...] = TEMPLATES, threshold: float = 0.8,
 ) -> DataFrame:
-    """One row for each document: places of license phrases, and labels of phrases and matching lines.
+    """One row for each document: places of license phrases, and labels of phrases and matching runs.
 
     (key, n_words, n_phrases, first_word, last_word, phrase_labels, labels, score);
     labels are sorted arrays, score is the largest containment, or 1 with a phrase
@@ -115,7 +116,7 @@ def scan(
     addressed = docs.select(F.col(key).alias("__key"), F.coalesce(F.col(text), F.lit("")).alias("__text"))
     addressed = addressed.withColumn("__hash", F.xxhash64("__text"))
     matches = (
-        matching_blocks(addressed, ["__key", "__hash"], "__text", templates, threshold)
+        matching_runs(addressed, ["__key", "__hash"], "__text", templates, threshold)
         .groupBy(F.col("__key").alias("__of"), F.col("__hash").alias("__same"))
         .agg(F.collect_set("label").alias("__found"), F.max("containment").alias("__containment"))
     )

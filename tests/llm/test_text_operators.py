@@ -84,12 +84,26 @@ def test_license_lines_and_phrases(docs):
 def test_license_join_equals_brute_force(spark):
     draw, templates = random.Random(5), (("x", "a b c d e f"), ("y", "c d g"), ("z", "h"))
     texts = ["\n".join(" ".join(draw.choices("abcdefghijk", k=draw.randint(0, 12))) for _ in range(3)) for _ in range(150)]
-    got = {(r.doc_id, r.line, r.label) for r in licenses.matching_blocks(table(spark, texts), ["doc_id"], templates=templates, threshold=0.6).collect()}
-    expected = {
-        (i, n, label) for i, t in enumerate(texts) for n, line in enumerate(t.split("\n")) for label, own in templates
-        if len(set(line.split()) & set(own.split())) >= 0.6 * len(own.split()) - 1e-9
-    }
-    assert {g for g in got if g[0] is not None} == expected
+    found = licenses.matching_runs(table(spark, texts), ["doc_id"], templates=templates, threshold=0.6)
+    got = {(r.doc_id, r.label): r.c for r in found.groupBy("doc_id", "label").agg(licenses.F.max("containment").alias("c")).collect()}
+    expected = {}
+    for i, text in enumerate(texts):
+        words = text.split()
+        for label, own in ((label, own.split()) for label, own in templates):
+            best = max((len(set(words[k : k + 2 * len(own)]) & set(own)) for k in range(len(words))), default=0)
+            if best >= 0.6 * len(own) - 1e-9:
+                expected[i, label] = pytest.approx(best / len(own))
+    assert {k: v for k, v in got.items() if k[0] is not None} == expected
+
+
+def test_license_statements_wrapped_over_lines(spark):
+    texts = [
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files",
+        "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that the following conditions\n# are met:",
+        "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. */",
+    ]
+    got = {r.doc_id: r.labels for r in licenses.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert got == {0: ["mit"], 1: ["bsd"], 2: ["mpl-2.0"]}
 
 
 def test_quality_counts_equal_plain_python(docs):
