@@ -5,6 +5,9 @@ it has at least the threshold share of the template's distinct words.  Template
 words are ordered by their frequency in the whole corpus, rarest first: a match must
 have one of the template's first words (prefix filter), and enough template words
 must stand around that one (length filter).  What passes is counted exactly.
+
+Related licenses differ in a word or two, such as the version.  Their templates list
+the phrases that tell them apart, and a run must have one of these in full.
 """
 
 from __future__ import annotations
@@ -18,19 +21,33 @@ from pyspark.sql import functions as F
 #: Characters that separate words: ASCII other than digits and lower-case letters.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
-#: Wordings by which texts and files name their license; a label may have several.
+
+
+def _versions(number: str, *names: str) -> tuple[str, ...]:
+    """Phrases by which a license of one of the names and this version goes."""
+    return tuple(f"{name} {version}" for name in names for version in (number, f"v{number}", f"v {number}", f"version {number}"))
+
+
+_APACHE = ("apache", "apache license", "apache software license")
+_GPL = ("gpl", "gnu general public license", "the general public license")
+_GPL_NOTICE = "under the terms of the GNU General Public License as published by the Free Software Foundation; either version"
+_PUBLISHED = ("gnu general public license as published by the free software foundation", "gnu general public license as published by the free software foundation either")
+_CC = ("by", "by-sa", "by-nc", "by-nd", "by-nc-sa", "by-nc-nd")
+#: Wordings by which texts and files name their license: the label, which may have
+#: several, the wording, and phrases (lower-case words) of which a match must have one.
 TEMPLATES = (
-    ("mit", "Released under the MIT License"),
+    ("mit", "Released under the MIT License", "mit license", "under the mit"),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("gpl-2.0", "This work is licensed under the GNU General Public License, version 2"),
-    ("gpl-3.0", "This work is licensed under the GNU General Public License, version 3"),
+    ("apache-2.0", "Licensed under the Apache License, Version 2.0", *_versions("2", *_APACHE)),
+    ("gpl-2.0", "This work is licensed under the GNU General Public License, version 2", *_versions("2", *_GPL)),
+    ("gpl-3.0", "This work is licensed under the GNU General Public License, version 3", *_versions("3", *_GPL)),
+    ("gpl-2.0", f"{_GPL_NOTICE} 2 of the License", *_versions("2", *_PUBLISHED)),
+    ("gpl-3.0", f"{_GPL_NOTICE} 3 of the License", *_versions("3", *_PUBLISHED)),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
+    ("bsd", "Released under the BSD License", "bsd license", "under the bsd"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("cc-by-4.0", "Licensed under CC BY 4.0"),
-    ("cc-by-sa-4.0", "Licensed under CC BY-SA 4.0"),
-    ("cc-by-nc-4.0", "Licensed under CC BY-NC 4.0"),
+    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", *_versions("2", "mozilla public license")),
+    *((f"cc-{kind}-4.0", f"Licensed under CC {kind} 4.0", *_versions("4", f"cc {kind.replace('-', ' ')}")) for kind in _CC),
 )
 
 
@@ -60,22 +77,23 @@ def phrase_places(docs_words: str, joined: str, phrase: str) -> Column:
 
 
 def matching_runs(
-    docs: DataFrame, keys: list[str], text: str = "text", templates: tuple[tuple[str, str], ...] = TEMPLATES, threshold: float = 0.8
+    docs: DataFrame, keys: list[str], text: str = "text", templates: tuple[tuple[str, ...], ...] = TEMPLATES, threshold: float = 0.8
 ) -> DataFrame:
     """(keys, label, containment) of runs of words that meet the threshold for a template.
 
     Each place of a template's rare word gives the best run around it.  The index of
     the templates is as small as their text and is broadcast.
     """
-    sets = [(label, _template_words(wording)) for label, wording in templates]
-    vocabulary = sorted(set().union(*(own for _, own in sets)))
+    sets = [(label, _template_words(wording), phrases) for label, wording, *phrases in templates]
+    vocabulary = sorted(set().union(*(own for _, own, _ in sets)))
     known = docs.select(F.explode(F.filter(words(F.coalesce(F.col(text), F.lit(""))), lambda w: w.isin(vocabulary))).alias("word"))
     counts = {row.word: row["count"] for row in known.groupBy("word").count().collect()}
     index = []
-    for label, own in sets:
+    for label, own, phrases in sets:
         ranked, need = sorted(own, key=lambda w: (counts.get(w, 0), w)), math.ceil(threshold * len(own) - 1e-9)
-        index += [(word, label, need, 2 * len(own), ranked) for word in ranked[: len(own) - need + 1]]
-    templates_by_word = docs.sparkSession.createDataFrame(index, "word string, label string, need int, length int, own array<string>")
+        index += [(word, label, need, 2 * len(own), ranked, phrases) for word in ranked[: len(own) - need + 1]]
+    columns = "word string, label string, need int, length int, own array<string>, phrases array<string>"
+    templates_by_word = docs.sparkSession.createDataFrame(index, columns)
     starters, reach = sorted({row[0] for row in index}), max(row[3] for row in index) - 1
 
     def around(word: Column, i: Column) -> Column:
@@ -88,15 +106,18 @@ def matching_runs(
         .select(*keys, F.explode(F.array_compact(F.transform("words", around))).alias("place"))
         .select(*keys, "place.*")
     )
-    candidates = places.join(F.broadcast(templates_by_word), "word").where(F.size(F.array_intersect("near", "own")) >= F.col("need"))
-    # The best run can start at a template word.
-    starts = F.filter(
-        F.sequence(F.greatest(F.col("at") - F.col("length") + 1, F.lit(0)), F.col("at")),
-        lambda i: F.array_contains("own", F.get("near", i)),
-    )
-    common = F.transform(starts, lambda i: F.size(F.array_intersect(F.slice("near", i + 1, F.col("length")), "own")))
+
+    def common(run: Column) -> Column:
+        """Number of template words in a run; 0 if it has none of the phrases."""
+        joined = F.concat(F.lit(" "), F.array_join(run, " "), F.lit(" "))
+        named = F.exists("phrases", lambda phrase: F.contains(joined, F.concat(F.lit(" "), phrase, F.lit(" "))))
+        return F.when((F.size("phrases") == 0) | named, F.size(F.array_intersect(run, F.col("own")))).otherwise(0)
+
+    candidates = places.join(F.broadcast(templates_by_word), "word").where(common(F.col("near")) >= F.col("need"))
+    starts = F.sequence(F.greatest(F.col("at") - F.col("length") + 1, F.lit(0)), F.col("at"))
+    best = F.array_max(F.transform(starts, lambda i: common(F.slice("near", i + 1, F.col("length")))))
     return (
-        candidates.select(*keys, "label", "need", F.size("own").alias("size"), F.array_max(common).alias("common"))
+        candidates.select(*keys, "label", "need", F.size("own").alias("size"), best.alias("common"))
         .where(F.col("common") >= F.col("need"))
         .select(*keys, "label", (F.col("common") / F.col("size")).alias("containment"))
     )
@@ -104,7 +125,7 @@ def matching_runs(
 
 def scan(
     docs: DataFrame, key: str = "doc_id", text: str = "text", phrases: dict[str, str] = PHRASES,
-    templates: tuple[tuple[str, str], ...] = TEMPLATES, threshold: float = 0.8,
+    templates: tuple[tuple[str, ...], ...] = TEMPLATES, threshold: float = 0.8,
 ) -> DataFrame:
     """One row for each document: places of license phrases, and labels of phrases and matching runs.
 

@@ -106,6 +106,23 @@ def test_license_statements_wrapped_over_lines(spark):
     assert got == {0: ["mit"], 1: ["bsd"], 2: ["mpl-2.0"]}
 
 
+def test_related_licenses_are_told_apart(spark):
+    cases = {
+        "This work is licensed under the GNU General Public License, version 3.": ["gpl", "gpl-3.0"],
+        "This work is licensed under the GNU General Public License, version 2.": ["gpl", "gpl-2.0"],
+        "This work is licensed under the GNU General Public License, version 3.\nLicensed under the Apache License, Version 2.0": ["apache", "apache-2.0", "gpl", "gpl-3.0"],
+        "under the terms of the GNU General Public License as published by\nthe Free Software Foundation, either version 3 of the License": ["gpl", "gpl-3.0"],
+        "Licensed under CC BY 4.0": ["cc-by-4.0"],
+        "Licensed under CC BY-NC 4.0": ["cc-by-nc-4.0"],
+        "Licensed under CC BY-NC-SA 4.0": ["cc-by-nc-sa-4.0"],
+        "Licensed under CC BY 4.0 or CC BY-SA 4.0": ["cc-by-4.0", "cc-by-sa-4.0"],
+        "Released under the BSD License": ["bsd"],
+        "Released under the MIT License": ["mit"],
+    }
+    docs = spark.createDataFrame([(text,) for text in cases], "text string").withColumn("doc_id", licenses.F.col("text"))
+    assert {r.doc_id: r.labels for r in licenses.scan(docs).collect()} == cases
+
+
 def test_quality_counts_equal_plain_python(docs):
     for r in quality_rules.signals(docs, keep=("doc_id", "text")).collect():
         text = r.text or ""
