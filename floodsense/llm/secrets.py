@@ -40,11 +40,17 @@ class Rule:
 
 
 ASSIGNED = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+#: To the END line, whatever stands between; without one before the next key, as far as header lines and Base64 go.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:(?:(?!-----BEGIN )[\s\S])*?-----END [A-Z ]*PRIVATE KEY-----"
+    r"|(?:(?:Proc-Type|DEK-Info):[^\n\\]*|\\[nr]|[A-Za-z0-9+/=\s])*)"
+)
 RULES = (
     Rule("assign", ASSIGNED, ("password", "passwd", "secret", "token", "apikey", "api_key"), 6),
     Rule("access", r"AKIA[A-Z0-9]+", ("akia",), 20),
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]*PRIVATE KEY-----)?", ("private key",)),
+    Rule("private_key", PRIVATE_KEY, ("private key",), revision=2),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", ("eyj",)),
     Rule("host_token", r"\b(?:gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,})", ("ghp_", "gho_", "ghu_", "ghs_", "ghr_", "xox")),
 )

@@ -68,6 +68,20 @@ def test_secrets_are_found_once_and_joined_to_every_version(spark, docs):
     assert {r.doc_id: r.t for r in clean.collect()}[11] == '[secret]" and token: abc'
 
 
+def test_private_keys_are_found_whole():
+    # These keys are made up for the test.
+    begin, end, body = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----", "MIIEow+/Zz09" * 5
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B2C\n\n"
+    rule = tuple(r for r in secrets.RULES if r.name == "private_key")
+    whole = [f"{begin}\n{body}\n{end}", f"{begin}\\n{body}\\n{body}\\n{end}", f"{begin}\n{headers}{body}\n{end}", f'{begin}\\n" +\n  "{body}\\n" +\n "{end}']
+    cut_off = [f"{begin}\n{body}", f"{begin}\\n{body}", f"{begin}\n{headers}{body}"]
+    for key in whole + cut_off:
+        assert secrets.find(f'"key": "{key}", more', rule) == [("private_key", 8, 8 + len(key))]
+    # A key without an end does not reach into the text before the next one.
+    text = f"{cut_off[0]}. Plain words. {whole[0]}"
+    assert secrets.find(text, rule) == [("private_key", 0, len(cut_off[0])), ("private_key", len(text) - len(whole[0]), len(text))]
+
+
 def test_secrets_of_an_empty_table(docs):
     none = docs.limit(0)
     assert secrets.join_findings(none, secrets.scan_unseen(none)).count() == 0
