@@ -3,11 +3,11 @@
 Two stores share one interface (``read``, ``append``, ``upsert``):
 
 * :class:`SnapshotAlertTable` keeps the table as Parquet in a shared folder.
-  Every write commits the Parquet segment that it adds and those that it
-  replaces: ``append`` replaces none, ``upsert`` all that it read.  The table is
-  what all commits together have added and not replaced, so writers that commit
-  at the same time lose nothing.  A commit also records its stream batch, so a
-  retried batch is applied once.
+  Every write adds a segment and never changes another: ``append`` adds new
+  alerts, ``upsert`` also raised counts under the ids of stored ones.  Reading
+  merges the segments by alert, so writers at the same time, and rows that two
+  segments both hold, neither lose nor double an alert.  A commit also records
+  its stream batch, so a retried batch is applied once.
 * :class:`JdbcAlertTable` writes through Spark's JDBC writer, which binds
   values as statement parameters (a quote in a client text is data, not SQL).
 
@@ -18,10 +18,9 @@ stages upstream.
 
 from __future__ import annotations
 
-import random
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -29,10 +28,7 @@ from floodsense.config import MAX_WRITERS
 
 ALERT_TABLE_SCHEMA = "attack_id BIGINT, start TIMESTAMP, `end` TIMESTAMP, ip STRING, count BIGINT"
 ALERT_KEY = ["start", "end", "ip"]
-_COMMIT_SCHEMA = (
-    "version BIGINT, batch_id BIGINT, batches MAP<STRING, BIGINT>, first_id BIGINT, max_id BIGINT, "
-    "segments ARRAY<STRING>, replaced ARRAY<STRING>"
-)
+_COMMIT_SCHEMA = "version BIGINT, batches MAP<STRING, BIGINT>, segments ARRAY<STRING>, replaced ARRAY<STRING>"
 
 
 def bounded_writers(df: DataFrame, writers: int = MAX_WRITERS) -> DataFrame:
@@ -44,32 +40,13 @@ def bounded_writers(df: DataFrame, writers: int = MAX_WRITERS) -> DataFrame:
     return df.repartition(writers)
 
 
-def _with_new_ids(rows: DataFrame, first_id: int) -> tuple[DataFrame, int]:
-    """Number rows ``first_id, first_id + 1, ...`` without moving them to one task.
-
-    Rows are ordered by (start, ip) inside each partition; partition offsets
-    come from per-partition counts (one small row per partition).  ``rows``
-    should be persisted so both passes see the same partitions.  Returns the
-    numbered rows and how many there are.
-    """
-    rows = rows.withColumn("_pid", F.spark_partition_id())
-    sizes = rows.groupBy("_pid").count().collect()
-    offsets, running = {}, first_id
-    for r in sorted(sizes, key=lambda r: r["_pid"]):
-        offsets[r["_pid"]] = running
-        running += r["count"]
-    if not offsets:
-        return rows.drop("_pid").withColumn("attack_id", F.lit(None).cast("bigint")), 0
-    base = F.element_at(
-        F.create_map(*[x for k, v in offsets.items() for x in (F.lit(k), F.lit(v))]), F.col("_pid")
-    )
-    w = Window.partitionBy("_pid").orderBy("start", "ip", "count")
-    numbered = rows.withColumn("attack_id", base + F.row_number().over(w) - 1).drop("_pid")
-    return numbered, running - first_id
+def _new_id(*parts: str | Column) -> Column:
+    """An id that follows from the parts alone, so that no writer has to know the others' ids."""
+    return F.shiftrightunsigned(F.xxhash64(*parts), 1)
 
 
 class SnapshotAlertTable:
-    """Alert table kept as versioned Parquet snapshots under ``path``."""
+    """Alert table kept as Parquet segments under ``path``."""
 
     def __init__(self, spark: SparkSession, path: str, writers: int = MAX_WRITERS):
         self.spark = spark
@@ -77,8 +54,8 @@ class SnapshotAlertTable:
         self.writers = writers
 
     # -- commit log -------------------------------------------------------
-    # One row per write: the segments it added and replaced, the range of its
-    # new attack_ids and, for a stream, its batch.
+    # One row per write: the segments it added and replaced and, for a stream,
+    # its batch.
     def _log(self) -> list:
         try:
             log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.path}/_commits")
@@ -101,7 +78,6 @@ class SnapshotAlertTable:
         return {
             "version": log[-1]["version"],
             "batches": batches,
-            "max_id": max(row["max_id"] or 0 for row in log),
             "segments": [s for row in log for s in row["segments"] or [] if s not in replaced],
         }
 
@@ -113,29 +89,12 @@ class SnapshotAlertTable:
         done = head["batches"].get(writer)
         return done is not None and batch_id <= done
 
-    def _commit(self, head, segments: list[str], batch_id: int | None, max_id: int | None,
-                writer: str = "", first_id: int | None = None, replaced: list[str] | None = None) -> None:
+    def _commit(self, head, segments: list[str], batch_id: int | None = None, writer: str = "",
+                replaced: list[str] | None = None) -> None:
         version = (head["version"] if head else 0) + 1
         batches = {} if batch_id is None else {writer: batch_id}
-        row = self.spark.createDataFrame(
-            [(version, batch_id, batches, first_id, max_id, segments, replaced or [])], _COMMIT_SCHEMA
-        )
+        row = self.spark.createDataFrame([(version, batches, segments, replaced or [])], _COMMIT_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(f"{self.path}/_commits")
-        if first_id is not None and max_id >= first_id:
-            self._separate_ids(segments[0], first_id, max_id)
-
-    def _separate_ids(self, segment: str, first_id: int, max_id: int) -> None:
-        """Renumber the new rows of a segment if another writer took the same ids meanwhile."""
-        log = self._log()
-        others = [row for row in log if segment not in row["segments"] and row["first_id"] is not None
-                  and row["first_id"] <= max_id and row["max_id"] >= first_id]
-        if not others:
-            return
-        # Two writers may renumber at once; a random gap keeps them apart.
-        shift = max(row["max_id"] or 0 for row in log) + random.randrange(1, 10_000) - first_id + 1
-        new = F.col("attack_id") + F.when(F.col("attack_id") >= first_id, shift).otherwise(0)
-        moved = self._write_segment(self.spark.read.parquet(segment).withColumn("attack_id", new))
-        self._commit(self._head(), [moved], None, max_id + shift, "", first_id + shift, [segment])
 
     def _write_segment(self, rows: DataFrame) -> str:
         seg = f"{self.path}/seg-{uuid.uuid4().hex}"
@@ -155,19 +114,19 @@ class SnapshotAlertTable:
         return self._head() is not None
 
     def read(self, head=None) -> DataFrame:
+        """Every alert once, with the largest count that any segment has for it."""
         head = head if head is not None else self._head()
         if head is None or not head["segments"]:
             return self.spark.createDataFrame([], ALERT_TABLE_SCHEMA)
-        return self.spark.read.schema(ALERT_TABLE_SCHEMA).parquet(*head["segments"])
+        rows = self.spark.read.schema(ALERT_TABLE_SCHEMA).parquet(*head["segments"])
+        return rows.groupBy("attack_id", *ALERT_KEY).agg(F.max("count").alias("count"))
 
     def create(self, rows: DataFrame | None = None) -> "SnapshotAlertTable":
         """Start the table, optionally with existing rows (ids kept as given)."""
         if rows is None:
-            self._commit(None, [], None, 0)
+            self._commit(None, [])
             return self
-        seg = self._write_segment(rows)
-        top = self.spark.read.parquet(seg).agg(F.max("attack_id")).first()[0]
-        self._commit(None, [seg], None, top or 0)
+        self._commit(None, [self._write_segment(rows)])
         return self
 
     def adopt(self, existing_path: str) -> "SnapshotAlertTable":
@@ -176,8 +135,7 @@ class SnapshotAlertTable:
         The existing files become the first segment; later writes add new
         segments under this table's folder and never modify them.
         """
-        top = self.spark.read.parquet(existing_path).agg(F.max("attack_id")).first()[0]
-        self._commit(None, [existing_path], None, top or 0)
+        self._commit(None, [existing_path])
         return self
 
     def append(self, alerts: DataFrame, batch_id: int | None = None, writer: str = "") -> None:
@@ -189,19 +147,20 @@ class SnapshotAlertTable:
         head = self._head()
         if self._applied(head, batch_id, writer):
             return
-        rows = bounded_writers(alerts.select("start", "end", "ip", "count"), self.writers)
+        # Equal alerts of one write are told apart by their number.
+        equal = Window.partitionBy(*ALERT_KEY, "count").orderBy("count")
+        write = F.lit(uuid.uuid4().hex if batch_id is None else f"{writer}:{batch_id}")
+        numbered = alerts.select(*ALERT_KEY, "count").withColumn("copy", F.row_number().over(equal))
+        self._add(head, numbered.withColumn("attack_id", _new_id(write, *ALERT_KEY, "count", "copy")), batch_id, writer)
+
+    def _add(self, head, rows: DataFrame, batch_id: int | None, writer: str) -> None:
         rows = rows.persist()
         try:
-            first_id = (head["max_id"] or 0) + 1 if head else 1
-            numbered, added = _with_new_ids(rows, first_id)
-            if added == 0:
-                # Nothing to store; replaying an empty batch is harmless, so
-                # it needs no commit either.
-                return
-            seg = self._write_segment(numbered)
+            # Replaying an empty batch is harmless, so it needs no commit.
+            if not rows.isEmpty():
+                self._commit(head, [self._write_segment(rows)], batch_id, writer)
         finally:
             rows.unpersist()
-        self._commit(head, [seg], batch_id, first_id + added - 1, writer, first_id)
 
     def upsert(self, alerts: DataFrame, batch_id: int | None = None, writer: str = "") -> None:
         """Keyed merge on (start, end, ip) keeping the largest count.
@@ -213,44 +172,18 @@ class SnapshotAlertTable:
         head = self._head()
         if self._applied(head, batch_id, writer):
             return
-        incoming = alerts.groupBy(*ALERT_KEY).agg(F.max("count").alias("new_count")).persist()
-        try:
-            if not incoming.isEmpty():
-                self._merge(head, incoming, batch_id, writer)
-        finally:
-            incoming.unpersist()
-
-    def _merge(self, head, incoming: DataFrame, batch_id: int | None, writer: str) -> None:
-        current = self.read(head)
-        updated = current.join(incoming, ALERT_KEY, "left").select(
-            "attack_id",
-            *ALERT_KEY,
-            F.when(
-                F.col("new_count").isNotNull()
-                & (F.col("count").isNull() | (F.col("new_count") > F.col("count"))),
-                F.col("new_count"),
-            )
-            .otherwise(F.col("count"))
-            .alias("count"),
-        )
-        fresh = incoming.join(current.select(*ALERT_KEY), ALERT_KEY, "left_anti").select(
-            *ALERT_KEY, F.col("new_count").alias("count")
-        )
-        fresh = bounded_writers(fresh, self.writers).persist()
-        try:
-            first_id = (head["max_id"] or 0) + 1 if head else 1
-            numbered, added = _with_new_ids(fresh, first_id)
-            merged = updated.unionByName(numbered)
-            seg = self._write_segment(merged)
-        finally:
-            fresh.unpersist()
-        self._commit(head, [seg], batch_id, first_id + added - 1, writer, first_id,
-                     head["segments"] if head else [])
+        incoming = alerts.groupBy(*ALERT_KEY).agg(F.max("count").alias("new_count"))
+        stored = self.read(head).withColumn("stored", F.lit(True))
+        larger = F.col("stored").isNull() | F.col("count").isNull() | (F.col("new_count") > F.col("count"))
+        # A new alert's id follows from its key, so that writers that insert it at the same time agree.
+        attack_id = F.when(F.col("stored"), F.col("attack_id")).otherwise(_new_id(F.lit("upsert"), *ALERT_KEY))
+        changed = incoming.join(stored, ALERT_KEY, "left").where(larger)
+        self._add(head, changed.select(attack_id.alias("attack_id"), *ALERT_KEY, F.col("new_count").alias("count")), batch_id, writer)
 
     def compact(self) -> None:
         """Rewrite the current version as one segment (rows and ids unchanged).
 
-        A streaming append adds one small segment per micro-batch with alerts;
+        A stream adds one small segment per micro-batch with alerts;
         compacting now and then keeps reads to a few files.  Earlier versions
         keep their files, so readers of an older version are not disturbed.
         """
@@ -258,7 +191,7 @@ class SnapshotAlertTable:
         if head is None or len(head["segments"]) <= 1:
             return
         seg = self._write_segment(self.read(head))
-        self._commit(head, [seg], None, head["max_id"], replaced=head["segments"])
+        self._commit(head, [seg], replaced=head["segments"])
 
     def write_batch(self, alerts: DataFrame, batch_id: int, mode: str = "append",
                     writer: str = "") -> None:

@@ -107,6 +107,24 @@ def test_writers_that_commit_at_the_same_time_lose_nothing(spark, table):
     assert len({r["attack_id"] for r in stored}) == 3
 
 
+@pytest.mark.parametrize("meanwhile", ["upsert", "compact"])
+def test_upsert_beside_another_write_doubles_nothing(spark, table, meanwhile):
+    table.append(alerts(spark, [(W1, "a", 101), (W1, "b", 102)]))
+    table.append(alerts(spark, [(W2, "a", 103)]))
+    other = SnapshotAlertTable(spark, table.path)
+    before = other._head()
+    other._head = lambda: before
+    table.upsert(alerts(spark, [(W1, "a", 110), (W2, "c", 120)]))
+    if meanwhile == "upsert":
+        other.upsert(alerts(spark, [(W1, "a", 105), (W1, "b", 130), (W2, "c", 125)]))
+        expected = [(W1, "a", 110), (W1, "b", 130), (W2, "a", 103), (W2, "c", 125)]
+    else:
+        other.compact()
+        expected = [(W1, "a", 110), (W1, "b", 102), (W2, "a", 103), (W2, "c", 120)]
+    assert rows_of(table) == expected
+    assert len({r["attack_id"] for r in table.read().collect()}) == 4
+
+
 def test_empty_upsert_writes_nothing(spark, table):
     table.append(alerts(spark, [(W1, "a", 101)]))
     commits = len(table._log())
