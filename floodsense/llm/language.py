@@ -164,7 +164,12 @@ def predict(
 
 
 def keep_clear(docs: DataFrame, model: LanguageModel, text: str = "text", least_share: float = 0.4) -> DataFrame:
-    """The documents whose main language has at least least_share of the text, with the columns of docs."""
+    """The documents whose main language has at least least_share of the text, with the columns of docs.
+
+    A model that has learned no language cannot tell: then all texts with a letter stay.
+    """
+    if not model.names:
+        return docs.where(F.regexp_like(F.col(f"`{text}`"), F.lit(r"\p{L}")))
     names = [f"c{i}" for i in range(len(docs.columns))]  # no column of docs meets those of the prediction
     found = predict(docs.toDF(*names), model, names[docs.columns.index(text)])
     clear = (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_share)

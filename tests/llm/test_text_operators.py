@@ -189,6 +189,12 @@ def test_language_mixture(spark):
     assert language.keep_clear(rows, language.train(rows)).columns == rows.columns
 
 
+def test_without_known_languages_texts_with_letters_stay(spark):
+    rows = language_rows(spark).withColumn("lang", language.F.lit(None).cast("string"))
+    kept = {r.doc_id for r in language.keep_clear(rows, language.train(rows)).collect()}
+    assert kept == {*range(180), 903, None}
+
+
 def test_trained_scores_separate_held_out_documents(spark):
     draw = random.Random(4)
     plain = ["".join(draw.choices("abcdefgh", k=5)) for _ in range(300)]
