@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floodsense.llm import bpe, embeddings, language, licenses, mixing, near_duplicates, quality_model, quality_rules, secrets, toxicity
+from floodsense.llm import (
+    bpe, embeddings, language, licenses, mixing, near_duplicates, periodic, quality_model, quality_rules, secrets, toxicity,
+)
 from floodsense.llm.frames import held_out
 
 
@@ -97,3 +99,15 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of the embeddings with a cosine of 0.93 or more within a label."""
     return embeddings.near_duplicates(_table(spark, folder, "embeddings"))
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document: their number, the one with most periods, and digests of all and of the collapsed text."""
+    found = periodic.collapse(docs)
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    best = F.col("strongest")
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), best["start"].alias("start"), best["length"].alias("length"),
+        best["period"].alias("period"), F.expr("1000 * strongest.length div strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
