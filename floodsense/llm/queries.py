@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodsense.llm import (
-    bpe, embeddings, language, licenses, mixing, near_duplicates, periodic, quality_model, quality_rules, secrets, toxicity,
+    bpe, collocations, embeddings, language, licenses, mixing, near_duplicates, periodic, quality_model, quality_rules, secrets, toxicity,
 )
 from floodsense.llm.frames import held_out
 
@@ -111,3 +111,8 @@ def periodic_runs(docs: DataFrame) -> DataFrame:
         best["period"].alias("period"), F.expr("1000 * strongest.length div strongest.period").alias("exponent_milli"),
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def collocated_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 best collocations of each language."""
+    return collocations.mine(_table(spark, folder, "documents"))

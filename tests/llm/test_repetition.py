@@ -1,12 +1,14 @@
 """Periodic runs, repeated passages and collocations against plain Python on small tables."""
 
 import random
+import re
+from collections import Counter, defaultdict
 from fractions import Fraction
 
 import pyarrow as pa
 import pytest
 
-from floodsense.llm import periodic
+from floodsense.llm import collocations, periodic
 
 
 def brute_runs(words, shortest, copies):
@@ -66,3 +68,47 @@ def test_collapsed_texts_equal_brute_force(spark):
         expected.append((r.doc_id if r.doc_id is not None else -1, b" ".join(w for i, w in enumerate(words) if i not in gone).decode(), runs, best))
     assert got == sorted(expected, key=lambda x: x[:2]) and sum(len(x[2]) for x in got) > 40
     assert periodic.collapse(docs.limit(0)).count() == 0
+
+
+def brute_collocations(rows, least, most):
+    f, n = defaultdict(Counter), Counter()
+    for text, lang in rows:
+        lower = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
+        for piece in re.split("[.,;:!?\n-\r]", lower):
+            words = [w for w in re.split("[ \t]+", piece) if w]
+            n[lang or "und"] += len(words)
+            for k in range(1, 5):
+                f[lang or "und"].update(tuple(words[i : i + k]) for i in range(len(words) - k + 1))
+    out = []
+    for lang, count in f.items():
+        frequent = {p: a for p, a in count.items() if len(p) > 1 and a >= least}
+        covered = {
+            p[i : i + k] for p, a in frequent.items() for k in range(2, len(p)) for i in range(len(p) - k + 1)
+            if 100 * a >= 80 * count[p[i : i + k]]
+        }
+        scored = []
+        for p, a in frequent.items():
+            if p not in covered:
+                score, cut = min((2000000 * a // (count[p[:k]] + count[p[k:]]), k) for k in range(1, len(p)))
+                scored.append((-score, -a, " ".join(p).encode(), count[p[:cut]], count[p[cut:]]))
+        for rank, (score, a, phrase, left, rest) in enumerate(sorted(scored)[:most], 1):
+            out.append((lang, rank, phrase.decode(), -a, left, rest, n[lang], -score))
+    return sorted(out)
+
+
+@pytest.mark.parametrize("share", [0.5, 0.02])
+def test_collocations_equal_brute_force(spark, monkeypatch, share):
+    draw, rows = random.Random(11), [(None, "en"), ("", None), (" ,. ", "en")]
+    vocabulary = [*"abcdefgh", "Neue", "neue", "é", "北京"]
+    for _ in range(500):
+        words = []
+        for _ in range(draw.randint(1, 12)):
+            words += draw.choice([["New", "York", "City"], ["in", "spite", "of", "it"], ["of", "it"], draw.choices(vocabulary, k=3)])
+            words[-1] += draw.choice(["", "", "", ".", ",x", "\n", " \t"])
+        rows.append((" ".join(words), draw.choice(["en", "en", "de", None])))
+    docs = spark.createDataFrame([(t, lang, "other") for t, lang in rows], "text string, lang string, hash string").repartition(7)
+    whole = collocations.frequent_phrases
+    monkeypatch.setattr(collocations, "frequent_phrases", lambda source, least: whole(source, least, share))
+    got = sorted(map(tuple, collocations.mine(docs, least=6, most=40).collect()))
+    assert got == brute_collocations(rows, 6, 40) and len(got) > 100
+    assert collocations.mine(docs.limit(0)).count() == 0
