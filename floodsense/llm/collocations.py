@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from floodsense.llm.buffers import ascii_lower, mix, slices, span_hashes, spans, text_bytes
 from floodsense.llm.frames import checkpointed
+from floodsense.llm.tallies import BitTable, tally
 
 MOST_WORDS = 4
 SLICE_BYTES = 8 << 20
@@ -30,40 +31,10 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BREAKS = np.isin(np.arange(256), np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8))
 
 
-class Proposals:
-    """A set of phrase hashes as a table of 2**26 bits (8 MB), whatever their number."""
-
-    BITS, PART = 26, 19
-
-    def __init__(self, table: np.ndarray):
-        self.table = table
-
-    @classmethod
-    def of(cls, phrases: DataFrame) -> Proposals:
-        """phrases has a column hash.  Each part of the table is made by one task."""
-        def fill(part: pa.Table) -> pa.Table:
-            bits = np.zeros(1 << cls.PART, bool)
-            bits[part["hash"].to_numpy() & ((1 << cls.PART) - 1)] = True
-            return pa.table({"part": part["part"][:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()])})
-
-        place = F.shiftright("hash", cls.PART).bitwiseAND(F.lit((1 << cls.BITS - cls.PART) - 1))
-        parts = phrases.select("hash", place.alias("part")).groupBy("part").applyInArrow(fill, "part long, bits binary")
-        table = np.zeros((1 << cls.BITS - cls.PART, 1 << cls.PART - 3), np.uint8)
-        for row in parts.collect():
-            table[row["part"]] = np.frombuffer(row["bits"], np.uint8)
-        return cls(table.reshape(-1))
-
-    def __or__(self, other: Proposals) -> Proposals:
-        return Proposals(self.table | other.table)
-
-    def has(self, value: np.ndarray) -> np.ndarray:
-        at = value & np.uint64((1 << self.BITS) - 1)
-        return (self.table[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
-
-    def admit(self, shorter: np.ndarray) -> np.ndarray:
-        """Which phrases have both parts that are one word shorter in the set."""
-        inside = self.has(shorter)
-        return inside[:-1] & inside[1:]
+def admitted(proposals: BitTable, shorter: np.ndarray) -> np.ndarray:
+    """Which phrases have both parts that are one word shorter among the proposals; shorter has the parts from each word on."""
+    inside = proposals.has(shorter)
+    return inside[:-1] & inside[1:]
 
 
 class Phrases:
@@ -92,70 +63,44 @@ class Phrases:
         return b" ".join(self.data[self.start[i] : self.end[i]].tobytes() for i in range(first, first + words))
 
 
-def counts(source: DataFrame, least: int, now: Proposals | None = None, before: Proposals | None = None) -> DataFrame:
-    """(size, hash, f, proposed) of the phrases with f >= least in source (lang, text).
+def counts(source: DataFrame, least: int, now: BitTable | None = None, before: BitTable | None = None) -> DataFrame:
+    """(kind, hash, f, known) of the phrases with f >= least in source (lang, text); kind is the number of words.
 
     Counted are single words and the phrases whose parts are among the proposals now
     (without them all phrases), but not what the earlier proposals before had counted.
-    Size 0 stands for a language and all its words.
+    known tells which were proposed themselves.  Kind 0 stands for a language and all its words.
     """
-    buckets = 4 * int(source.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cuts = np.array([(i << 64) // buckets for i in range(1, buckets)], np.uint64)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start, end in slices(batch.column(1), SLICE_BYTES):
-                found = Phrases(batch.column(1).slice(start, end - start), batch.column(0).slice(start, end - start))
-                for size in range(2 if before else 0, MOST_WORDS + 1):
-                    counted = found.whole[size]
-                    if size > 1 and now:
-                        counted = counted & now.admit(found.hashes[size - 1])
-                    if size > 1 and before:
-                        counted = counted & ~before.admit(found.hashes[size - 1])
-                    value, times = np.unique(found.hashes[size][counted], return_counts=True)
-                    at = [0, *np.searchsorted(value, cuts), len(value)]
-                    used = [b for b in range(buckets) if at[b] < at[b + 1]]
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array([size] * len(used), pa.int32()), pa.array(used, pa.int32()),
-                            pa.array([value[at[b] : at[b + 1]].tobytes() for b in used], pa.binary()),
-                            pa.array([times[at[b] : at[b + 1]].astype("<u4").tobytes() for b in used], pa.binary()),
-                        ],
-                        ["size", "bucket", "hashes", "times"],
-                    )
-
-    def total(group: pa.Table) -> pa.Table:
-        value = np.frombuffer(b"".join(group["hashes"].to_pylist()), np.uint64)
-        times = np.frombuffer(b"".join(group["times"].to_pylist()), "<u4")
-        order = np.argsort(value)
-        value, times = value[order], times[order].astype(np.int64)
-        first = np.flatnonzero(np.append(True, value[1:] != value[:-1]))
-        f = np.add.reduceat(times, first)
-        value, f = value[first][f >= least], f[f >= least]
-        known = now.has(value) if now else np.ones(len(value), bool)
-        return pa.table({"size": pa.array([group["size"][0].as_py()] * len(f), pa.int32()), "hash": value.view(np.int64), "f": f, "proposed": known})
+    def values(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+        for start, end in slices(batch.column(1), SLICE_BYTES):
+            found = Phrases(batch.column(1).slice(start, end - start), batch.column(0).slice(start, end - start))
+            for size in range(2 if before else 0, MOST_WORDS + 1):
+                counted = found.whole[size]
+                if size > 1 and now:
+                    counted = counted & admitted(now, found.hashes[size - 1])
+                if size > 1 and before:
+                    counted = counted & ~admitted(before, found.hashes[size - 1])
+                yield size, found.hashes[size][counted]
 
-    sent = source.select("lang", "text").mapInArrow(count, "size int, bucket int, hashes binary, times binary")
-    return sent.groupBy("size", "bucket").applyInArrow(total, "size int, hash long, f long, proposed boolean")
+    return tally(source.select("lang", "text"), values, least, now)
 
 
 def frequent_phrases(source: DataFrame, least: int, share: float = 0.125) -> DataFrame:
-    """(size, hash, f) of every phrase of up to four words with f >= least; share of the documents is the sample."""
+    """(kind, hash, f) of every phrase of up to four words with f >= least; share of the documents is the sample."""
     expected = least * share
-    now, before = Proposals.of(counts(source.sample(share, seed=1), max(1, ceil(expected - sqrt(expected))))), None
+    now, before = BitTable.of(counts(source.sample(share, seed=1), max(1, ceil(expected - sqrt(expected))))), None
     found = None
     while True:
         new = checkpointed(counts(source, least, now, before))
         found = new if found is None else found.unionByName(new)
-        missed = new.where(~F.col("proposed") & F.col("size").between(1, MOST_WORDS - 1))
+        missed = new.where(~F.col("known") & F.col("kind").between(1, MOST_WORDS - 1))
         if missed.isEmpty():
-            return found.select("size", "hash", "f")
-        now, before = now | Proposals.of(missed), now
+            return found.select("kind", "hash", "f")
+        now, before = now | BitTable.of(missed), now
 
 
 def spelled(source: DataFrame, frequent: DataFrame) -> DataFrame:
     """(hash, lang, phrase) of the frequent phrases of two words or more; each task names a phrase once."""
-    wanted = Proposals.of(frequent.where("size > 1"))
+    wanted = BitTable.of(frequent.where("kind > 1"))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         named = np.zeros(0, np.uint64)
@@ -243,5 +188,5 @@ def _with_totals(phrases: DataFrame, found: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(value.view(np.int64))], ["lang", "hash"])
 
     langs = phrases.select("lang").distinct().mapInArrow(seed, "lang string, hash long")
-    totals = langs.join(found.where("size = 0").select("hash", F.col("f").alias("n")), "hash").select("lang", "n")
+    totals = langs.join(found.where("kind = 0").select("hash", F.col("f").alias("n")), "hash").select("lang", "n")
     return phrases.join(totals, "lang")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodsense.llm import (
-    bpe, collocations, embeddings, language, licenses, mixing, near_duplicates, periodic, quality_model, quality_rules, secrets, toxicity,
+    bpe, collocations, embeddings, language, licenses, mixing, near_duplicates, periodic, quality_model, quality_rules, repeats, secrets, toxicity,
 )
 from floodsense.llm.frames import held_out
 
@@ -116,3 +116,9 @@ def periodic_runs(docs: DataFrame) -> DataFrame:
 def collocated_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The 2000 best collocations of each language."""
     return collocations.mine(_table(spark, folder, "documents"))
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 20 words or more that occur earlier, as a digest."""
+    kept = repeats.remove(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

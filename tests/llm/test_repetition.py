@@ -8,7 +8,7 @@ from fractions import Fraction
 import pyarrow as pa
 import pytest
 
-from floodsense.llm import collocations, periodic
+from floodsense.llm import collocations, periodic, repeats
 
 
 def brute_runs(words, shortest, copies):
@@ -112,3 +112,34 @@ def test_collocations_equal_brute_force(spark, monkeypatch, share):
     got = sorted(map(tuple, collocations.mine(docs, least=6, most=40).collect()))
     assert got == brute_collocations(rows, 6, 40) and len(got) > 100
     assert collocations.mine(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("size", [20, 5])
+def test_texts_without_repeats_equal_brute_force(spark, size):
+    draw = random.Random(size)
+
+    def fresh(n):
+        return [f"w{draw.randint(0, 10**9)}" for _ in range(n)]
+
+    passages, texts = [fresh(draw.randint(15, 60)) for _ in range(6)], [None, "", " ", "a " * 90, "b a " * 40, " ".join(fresh(size))]
+    for _ in range(120):
+        words = fresh(draw.randint(0, 30))
+        for _ in range(draw.randint(0, 4)):
+            passage = draw.choice(passages)
+            words += passage[draw.choice([0, 0, 5]) : draw.choice([None, None, -7])] + fresh(draw.choice([0, 0, 1, 25]))
+        texts.append(draw.choice([" ", "\t", " \n"]).join(words))
+    texts += texts[3:40]
+    rows = [(7 * i % 1009, t, "other") for i, t in enumerate(texts)]
+    docs = spark.createDataFrame([*rows, rows[-1], (None, texts[-1], None)], "doc_id long, text string, start string").repartition(5)
+    seen, expected = set(), [(-1, len(texts[-1].split()), 0, " ".join(texts[-1].split()))]
+    for key, text, _ in sorted(rows, key=lambda r: r[0]):
+        words, gone = (text or "").split(), set()
+        for i in range(len(words) - size + 1):
+            window = tuple(words[i : i + size])
+            if window in seen:
+                gone.update(range(i, i + size))
+            seen.add(window)
+        expected += [(key, len(words), len(gone), " ".join(w for i, w in enumerate(words) if i not in gone))] * (2 if key == rows[-1][0] else 1)
+    got = sorted((-1 if r.doc_id is None else r.doc_id, r.n_words, r.n_removed, r.kept) for r in repeats.remove(docs, size=size).collect())
+    assert got == sorted(expected) and sum(r[2] > 0 for r in got) > 60
+    assert repeats.remove(docs.limit(0)).count() == 0
