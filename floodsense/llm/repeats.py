@@ -98,8 +98,11 @@ def stretches(source: DataFrame, size: int) -> DataFrame:
     return found.withColumn("content", F.xxhash64("edges", "n"))
 
 
-def edges(distinct: DataFrame) -> DataFrame:
-    """(edge, around, key, start) of each window of the stretches; around is a print of the windows before and after it."""
+def edges(distinct: DataFrame, only: BitTable | None = None) -> DataFrame:
+    """(edge, around, key, start) of each window of the stretches, or of those in only.
+
+    around has 16 bits each of the hashes of the windows before and after it, 0 for none.
+    """
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, end in slices(batch.column(3), SLICE_BYTES):
@@ -108,16 +111,18 @@ def edges(distinct: DataFrame) -> DataFrame:
                 edge = np.frombuffer(b"".join(part.column(3).to_pylist()), np.uint64)
                 first = np.repeat(np.cumsum(n) - n, n)
                 place = np.arange(len(edge)) - first
-                print_ = edge >> np.uint64(32) | np.uint64(1)
+                print_ = np.maximum(edge >> np.uint64(48), np.uint64(1))
                 before = np.where(place > 0, np.roll(print_, 1), 0)
                 after = np.where(place < np.repeat(n, n) - 1, np.roll(print_, -1), 0)
-                row = pa.array(np.repeat(np.arange(len(n)), n))
+                around = (before << np.uint64(16) | after).astype(np.uint32).view(np.int32)
+                row, start = np.repeat(np.arange(len(n)), n), place + np.repeat(part.column(1).to_numpy(), n)
+                taken = np.flatnonzero(only.has(edge)) if only else np.arange(len(edge))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(edge.view(np.int64)), pa.array((before << np.uint64(32) | after).view(np.int64)), part.column(0).take(row), pa.array(place + np.repeat(part.column(1).to_numpy(), n))],
+                    [pa.array(edge.view(np.int64)[taken]), pa.array(around[taken]), part.column(0).take(pa.array(row[taken])), pa.array(start[taken])],
                     ["edge", "around", "key", "start"],
                 )
 
-    return distinct.select("key", "start", "n", "edges").mapInArrow(unpack, "edge long, around long, key long, start long")
+    return distinct.select("key", "start", "n", "edges").mapInArrow(unpack, "edge long, around int, key long, start long")
 
 
 def compacted(occurring: DataFrame) -> DataFrame:
@@ -129,11 +134,13 @@ def compacted(occurring: DataFrame) -> DataFrame:
     repeated = occurring.groupBy("edge").agg(
         F.min(F.struct("key", "start")).alias("source"), F.count("*").alias("times"), F.bit_and("around").alias("all"), F.bit_or("around").alias("any")
     ).where("times > 1")
-    # Equal prints around all occurrences leave no bit that only some of them have.
-    mixed = F.col("all").bitwiseXOR(F.col("any"))
+    # Bits that only some occurrences have around them show different neighbours.  Two edges
+    # are tied only if both see the other alone, and as often as themselves.
+    mixed, low = F.col("all").bitwiseXOR(F.col("any")), F.lit(0xFFFF)
+    before, after = F.shiftrightunsigned("all", 16), F.col("all").bitwiseAND(low)
     placed = repeated.select(
-        "edge", "source.key", "source.start", "times", ((F.shiftright(mixed, 32) == 0) & (F.shiftright("all", 32) != 0)).alias("one_before"),
-        ((mixed.bitwiseAND(F.lit(0xFFFFFFFF)) == 0) & (F.col("all").bitwiseAND(F.lit(0xFFFFFFFF)) != 0)).alias("one_after"),
+        "edge", "source.key", "source.start", "times", ((F.shiftrightunsigned(mixed, 16) == 0) & (before != 0)).alias("one_before"),
+        ((mixed.bitwiseAND(low) == 0) & (after != 0)).alias("one_after"),
     )
     along = Window.partitionBy("key").orderBy("start")
     goes_on = F.col("one_before") & F.lag("one_after").over(along) & (F.lag("times").over(along) == F.col("times")) & (F.lag("start").over(along) + 1 == F.col("start"))
@@ -150,14 +157,15 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     them is given.  Spans can overlap.
     """
     source = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text"))
-    found = checkpointed(stretches(source, size))
-    firsts = found.groupBy("content").agg(F.min(F.struct("key", "start")).alias("source"))
-    placed = found.drop("edges").join(firsts, "content")
+    found = stretches(source, size)
+    first = F.min(F.struct("key", "start")).alias("source")
+    distinct = checkpointed(found.groupBy("content").agg(first, F.first("n").alias("n"), F.first("edges").alias("edges")))
+    placed = found.select("key", "start", "n", "content").join(distinct.select("content", "source"), "content")
     copies = placed.where(F.struct("key", "start") != F.col("source")).select("key", "start", "n", "source")
-    distinct = found.join(firsts.select("content", "source.*"), ["content", "key", "start"]).dropDuplicates(["content"])
-    occurring = edges(distinct)
-    paths = compacted(occurring).select("edge", "n", F.struct("key", "start").alias("source"))
-    later = occurring.select("edge", "key", "start").join(paths, "edge").where(F.struct("key", "start") != F.col("source"))
+    sources = distinct.select("source.key", "source.start", "n", "edges")
+    paths = checkpointed(compacted(edges(sources)).select("edge", "n", F.struct("key", "start").alias("source")))
+    starts = edges(sources, BitTable.of(paths.select(F.col("edge").alias("hash"))))
+    later = starts.drop("around").join(paths, "edge").where(F.struct("key", "start") != F.col("source"))
     return copies.unionByName(later.drop("edge")).select(
         F.col("key").alias(key), "start", (F.col("start") + F.col("n") + size - 1).alias("end"),
         F.col("source.key").alias("source_key"), F.col("source.start").alias("source_start"),
