@@ -180,9 +180,22 @@ def remove(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int =
     same places.  Rows without a key are neither cut nor a source for others.
     """
     cut = F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans")
-    spans_ = repeated_spans(docs, key, text, size).groupBy(F.col(key).alias("__key")).agg(cut)
-    source = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
-    joined = source.join(spans_, F.col("key") == F.col("__key"), "left").select("key", "text", "spans")
+    cuts = checkpointed(repeated_spans(docs, key, text, size).groupBy(F.col(key).alias("__key")).agg(cut))
+    touched = BitTable.of(cuts.select(F.col("__key").alias("hash")))
+    source = docs.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text"))
+
+    def texts(of_touched: bool) -> DataFrame:
+        def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                keys = batch.column(0)
+                inside = touched.has(keys.fill_null(0).to_numpy().view(np.uint64)) & keys.is_valid().to_numpy(zero_copy_only=False)
+                yield batch.filter(pa.array(inside == of_touched))
+
+        return source.mapInArrow(choose, "key long, text string")
+
+    # Only texts that may be cut move to their cuts; the others are done where they are read.
+    moved = texts(True).join(cuts, F.col("key") == F.col("__key"), "left").select("key", "text", "spans")
+    joined = moved.unionByName(texts(False), allowMissingColumns=True)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -202,5 +215,4 @@ def remove(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int =
                 ["key", "n_words", "n_removed", "kept"],
             )
 
-    kind = joined.schema["key"].dataType.simpleString()
-    return joined.mapInArrow(keep, f"key {kind}, n_words long, n_removed long, kept string").withColumnRenamed("key", key)
+    return joined.mapInArrow(keep, "key long, n_words long, n_removed long, kept string").withColumnRenamed("key", key)
