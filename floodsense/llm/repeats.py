@@ -163,7 +163,14 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     placed = found.select("key", "start", "n", "content").join(distinct.select("content", "source"), "content")
     copies = placed.where(F.struct("key", "start") != F.col("source")).select("key", "start", "n", "source")
     sources = distinct.select("source.key", "source.start", "n", "edges")
-    paths = checkpointed(compacted(edges(sources)).select("edge", "n", F.struct("key", "start").alias("source")))
+
+    def held(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+        for at, end in slices(batch.column(0), SLICE_BYTES):
+            yield 0, np.frombuffer(b"".join(batch.column(0).slice(at, end - at).to_pylist()), np.uint64)
+
+    # Many windows of the stretches repeat only in equal stretches; they are not needed as edges.
+    repeated = BitTable.of(tally(sources.select("edges"), held, 2))
+    paths = checkpointed(compacted(edges(sources, repeated)).select("edge", "n", F.struct("key", "start").alias("source")))
     starts = edges(sources, BitTable.of(paths.select(F.col("edge").alias("hash"))))
     later = starts.drop("around").join(paths, "edge").where(F.struct("key", "start") != F.col("source"))
     return copies.unionByName(later.drop("edge")).select(

@@ -10,6 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def packed(values: np.ndarray) -> bytes:
+    """Ascending numbers as the bytes of their steps, the highest first, which are mostly zero and compress well."""
+    return np.diff(values, prepend=np.uint64(0)).astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    steps = np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(">u8").reshape(-1)
+    return np.cumsum(steps.astype(np.uint64))
+
+
 class BitTable:
     """A set of hashes as a table of 2**26 bits (8 MB), whatever their number.
 
@@ -56,25 +66,25 @@ def tally(
     hash is in that table.
     """
     buckets = 4 * int(source.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cuts = np.array([(i << 64) // buckets for i in range(1, buckets)], np.uint64)
+    low = np.array([(i << 64) // buckets for i in range(buckets)], np.uint64)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for kind, found in values(batch):
                 value, times = np.unique(found, return_counts=True)
-                at = [0, *np.searchsorted(value, cuts), len(value)]
+                at = [0, *np.searchsorted(value, low[1:]), len(value)]
                 used = [b for b in range(buckets) if at[b] < at[b + 1]]
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array([kind] * len(used), pa.int32()), pa.array(used, pa.int32()),
-                        pa.array([value[at[b] : at[b + 1]].tobytes() for b in used], pa.binary()),
+                        pa.array([packed(value[at[b] : at[b + 1]] - low[b]) for b in used], pa.binary()),
                         pa.array([times[at[b] : at[b + 1]].astype("<u4").tobytes() for b in used], pa.binary()),
                     ],
                     ["kind", "bucket", "hashes", "times"],
                 )
 
     def add(group: pa.Table) -> pa.Table:
-        value = np.frombuffer(b"".join(group["hashes"].to_pylist()), np.uint64)
+        value = np.concatenate([unpacked(part) for part in group["hashes"].to_pylist()]) + low[group["bucket"][0].as_py()]
         times = np.frombuffer(b"".join(group["times"].to_pylist()), "<u4")
         order = np.argsort(value)
         value, times = value[order], times[order].astype(np.int64)
