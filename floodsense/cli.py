@@ -27,17 +27,14 @@ from floodsense.config import ALERT_THRESHOLD, TOPIC_NAME, TRIGGER_INTERVAL, WAT
 from floodsense.operators import parse as P
 from floodsense.operators import windows as W
 from floodsense.sources import logdir
-from floodsense.sources.alert_table import JdbcAlertTable, SnapshotAlertTable
+from floodsense.sources.alert_table import JdbcAlertTable, ParquetAlertTable
 from floodsense.streaming import jobs
 
 
-def _table(spark: SparkSession, args: argparse.Namespace) -> SnapshotAlertTable | JdbcAlertTable:
+def _table(spark: SparkSession, args: argparse.Namespace) -> ParquetAlertTable | JdbcAlertTable:
     if args.jdbc_url:
         return JdbcAlertTable(spark, args.jdbc_url, args.table, dict(args.jdbc_property), merge_sql=args.merge_sql)
-    table = SnapshotAlertTable(spark, args.table)
-    if not table.exists():
-        table.create()
-    return table
+    return ParquetAlertTable(spark, args.table)
 
 
 def _setting(text: str) -> tuple[str, str]:

@@ -45,7 +45,7 @@ SHORT_MONTH_NAMES = (
 SHORT_MONTH_FORMAT = "d/MMM/yyyy:HH:mm:ss"
 FULL_MONTH_FORMAT = "d/MMMM/yyyy:HH:mm:ss"
 
-_DOTTED_QUAD = r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}$"
+_DOTTED_QUAD = r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -85,7 +85,9 @@ def time_text(value: Column | str) -> Column:
 def _parse_utc(text: Column, fmt: str) -> Column:
     # Appending an explicit +0000 offset makes the result independent of the
     # session time zone: the wall-clock text is read as UTC.
-    return F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(fmt + " Z"))
+    # The pattern would also take a signed year of more digits.
+    year = F.substring_index(F.split_part(text, F.lit("/"), F.lit(3)), ":", 1)
+    return F.when(F.length(year) == 4, F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(fmt + " Z")))
 
 
 def event_time(tt: Column | str) -> Column:
@@ -110,7 +112,7 @@ def event_time_full_month(tt: Column | str) -> Column:
 
 def zone_offset(value: Column | str) -> Column:
     """Token 4 without a trailing ``]`` when it is a sign and four digits, else null."""
-    raw = F.regexp_extract(_token(_col(value), 4), r"^([+-][0-9]{4})\]?$", 1)
+    raw = F.regexp_extract(_token(_col(value), 4), r"^([+-][0-9]{4})\]?\z", 1)
     return F.when(raw != "", raw)
 
 
@@ -177,7 +179,7 @@ def client_kind(ip: Column | str) -> Column:
     return (
         F.when(ip == "", F.lit("empty"))
         .when(is_dotted_quad(ip), F.lit("ipv4"))
-        .when((colons >= 2) & ip.rlike(r"^[0-9A-Fa-f:]+$"), F.lit("ipv6"))
-        .when(ip.rlike(r"^[A-Za-z0-9.\-]+$") & ip.rlike(r"[A-Za-z]"), F.lit("hostname"))
+        .when((colons >= 2) & ip.rlike(r"^[0-9A-Fa-f:]+\z"), F.lit("ipv6"))
+        .when(ip.rlike(r"^[A-Za-z0-9.\-]+\z") & ip.rlike(r"[A-Za-z]"), F.lit("hostname"))
         .otherwise(F.lit("other"))
     )

@@ -12,14 +12,12 @@ from floodsense.plans.sql_parts import TOPIC_REQUESTS
 from floodsense.plans import topic_reports
 from floodsense.plans.topic_reports import topic_alerts
 from floodsense.sources import tables as T
-from floodsense.sources.alert_table import ALERT_TABLE_COLUMNS, SnapshotAlertTable
+from floodsense.sources.alert_table import ALERT_TABLE_COLUMNS, ParquetAlertTable, utc_day
 
 
-def _existing_table(spark: SparkSession, folder: str) -> SnapshotAlertTable:
-    """An alert table whose first version is the folder's ``attacks`` table (not copied)."""
-    table = SnapshotAlertTable(spark, new_workspace(spark, "alerts"))
-    T.attacks(spark, folder)  # fail early if the table is missing
-    return table.adopt(f"{folder.rstrip('/')}/attacks.parquet")
+def existing_table(spark: SparkSession, folder: str) -> ParquetAlertTable:
+    """An alert table that starts with the rows of the folder's ``attacks`` table."""
+    return ParquetAlertTable(spark, new_workspace(spark, "alerts")).insert(T.attacks(spark, folder))
 
 
 def read_stored_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,25 +26,37 @@ def read_stored_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def alert_sink_append(spark: SparkSession, folder: str) -> DataFrame:
     """Append the topic's alerts to the existing alert table; return the table."""
-    table = _existing_table(spark, folder)
+    table = existing_table(spark, folder)
     table.append(topic_alerts(spark, folder))
     return table.read()
 
 
 def alert_sink_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the topic's alerts into the existing table on (start, end, ip)."""
-    table = _existing_table(spark, folder)
+    table = existing_table(spark, folder)
     table.upsert(topic_alerts(spark, folder))
     return table.read()
 
 
 def bounded_write_fanout(spark: SparkSession, folder: str) -> DataFrame:
     """Store the topic's alerts in a new table through at most five writers."""
-    table = SnapshotAlertTable(spark, new_workspace(spark, "alerts"), writers=5).create()
+    table = ParquetAlertTable(spark, new_workspace(spark, "alerts"), writers=5)
     table.append(topic_alerts(spark, folder))
     return table.read().select(*W.ALERT_COLUMNS)
 
 
+def rebuild_alert_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Recovery after a detector fault: the stored alerts of every day the topic still holds are made anew.
+
+    A day is rebuilt if some topic record arrived on it.  Older days, and rows
+    without a start, stay as they were.
+    """
+    table = existing_table(spark, folder)
+    days = T.topic_records(spark, folder).select(utc_day("timestamp").alias("day"))
+    table.replace_days(days, topic_alerts(spark, folder))
+    return table.read()
+
+
 def compact_stored_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Write the alert changelog folded to one row per window and client."""
     out = new_workspace(spark, "compacted-alerts")

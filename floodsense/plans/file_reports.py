@@ -14,7 +14,7 @@ from floodsense.functions.logline import FULL_MONTH_NAMES, STRICT_IPV4_PREFIX_PA
 from floodsense.operators import windows as W
 from floodsense.plans.sql_parts import FILE_REQUESTS
 from floodsense.sources import tables as T
-from floodsense.sources.alert_table import SnapshotAlertTable
+from floodsense.sources.alert_table import ParquetAlertTable, read_partitions
 
 
 def file_requests(
@@ -72,7 +72,7 @@ def file_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def backfill_file_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill: store every client-minute above 100 requests of the log files."""
-    table = SnapshotAlertTable(spark, new_workspace(spark, "backfill-alerts")).create()
+    table = ParquetAlertTable(spark, new_workspace(spark, "backfill-alerts"))
     table.append(file_alerts(spark, folder))
     return table.read().select(*W.ALERT_COLUMNS)
 
@@ -138,9 +138,8 @@ def quarantine_unparsable_lines(spark: SparkSession, folder: str) -> DataFrame:
     tagged.withColumn("quarantined", F.col("reason") != "ok").write.partitionBy(
         "quarantined"
     ).parquet(out)
-    table = spark.read.parquet(out)
-    is_bad = F.col("quarantined").cast("string") == "true"
-    return table.where(is_bad).select("file_name", "line_no", "value", "reason")
+    table = read_partitions(spark, out, "file_name STRING, line_no BIGINT, value STRING, reason STRING, quarantined BOOLEAN")
+    return table.where("quarantined").select("file_name", "line_no", "value", "reason")
 
 
 def parse_quality_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,12 +2,10 @@
 
 Two stores share one interface (``read``, ``append``, ``upsert``):
 
-* :class:`SnapshotAlertTable` keeps the table as Parquet in a shared folder.
-  Every write adds a segment and never changes another: ``append`` adds new
-  alerts, ``upsert`` also raised counts under the ids of stored ones.  Reading
-  merges the segments by alert, so writers at the same time, and rows that two
-  segments both hold, neither lose nor double an alert.  A commit also records
-  its stream batch, so a retried batch is applied once.
+* :class:`ParquetAlertTable` keeps the table as Parquet, partitioned by the day of the
+  alert and by the write that stored it.  A write overwrites only its own partitions,
+  so a stream batch that is retried changes nothing, and writers never wait for each
+  other.  Ids follow from the alert and its write, so nobody hands them out.
 * :class:`JdbcAlertTable` writes through Spark's JDBC writer, which binds
   values as statement parameters (a quote in a client text is data, not SQL).
 
@@ -18,6 +16,7 @@ stages upstream.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -26,9 +25,10 @@ from pyspark.sql.utils import AnalysisException
 
 from floodsense.config import MAX_WRITERS
 
+ALERT_TABLE_COLUMNS = ["attack_id", "start", "end", "ip", "count"]
 ALERT_TABLE_SCHEMA = "attack_id BIGINT, start TIMESTAMP, `end` TIMESTAMP, ip STRING, count BIGINT"
 ALERT_KEY = ["start", "end", "ip"]
-_COMMIT_SCHEMA = "version BIGINT, batches MAP<STRING, BIGINT>, segments ARRAY<STRING>, replaced ARRAY<STRING>"
+WRITE_KEY = ["day", "writer", "batch"]
 
 
 def bounded_writers(df: DataFrame, writers: int = MAX_WRITERS) -> DataFrame:
@@ -40,158 +40,115 @@ def bounded_writers(df: DataFrame, writers: int = MAX_WRITERS) -> DataFrame:
     return df.repartition(writers)
 
 
+def utc_day(ts: str) -> Column:
+    """The UTC date of a timestamp column as text, ``none`` for a null."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts)) / 86400).cast("int"))
+    return F.coalesce(day.cast("string"), F.lit("none"))
+
+
 def _new_id(*parts: str | Column) -> Column:
     """An id that follows from the parts alone, so that no writer has to know the others' ids."""
     return F.shiftrightunsigned(F.xxhash64(*parts), 1)
 
 
-class SnapshotAlertTable:
-    """Alert table kept as Parquet segments under ``path``."""
+def overwrite_partitions(rows: DataFrame, path: str, keys: list[str]) -> None:
+    """Write rows to a Parquet table in place of the partitions that they belong to; others stay."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
+
+
+def read_partitions(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet table with a known schema; one that was never written to is empty."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+class ParquetAlertTable:
+    """Alert table kept as partitioned Parquet under ``path``; it needs no creation."""
 
     def __init__(self, spark: SparkSession, path: str, writers: int = MAX_WRITERS):
         self.spark = spark
         self.path = path.rstrip("/")
         self.writers = writers
 
-    # -- commit log -------------------------------------------------------
-    # One row per write: the segments it added and replaced and, for a stream,
-    # its batch.
-    def _log(self) -> list:
-        try:
-            log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.path}/_commits")
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return []
-        return log.orderBy("version").collect()
-
-    def _head(self) -> dict | None:
-        """The table as all commits make it, or None before the first one."""
-        log = self._log()
-        if not log:
-            return None
-        replaced = {s for row in log for s in row["replaced"] or []}
-        batches: dict = {}
-        for row in log:
-            for writer, batch in (row["batches"] or {}).items():
-                batches[writer] = max(batch, batches.get(writer, batch))
-        return {
-            "version": log[-1]["version"],
-            "batches": batches,
-            "segments": [s for row in log for s in row["segments"] or [] if s not in replaced],
-        }
+    def _stored(self) -> DataFrame:
+        return read_partitions(self.spark, self.path, f"{ALERT_TABLE_SCHEMA}, day STRING, writer STRING, batch BIGINT")
 
-    @staticmethod
-    def _applied(head, batch_id: int | None, writer: str) -> bool:
-        """True when this writer's stream batch was already written (a retry)."""
-        if batch_id is None or head is None or not head["batches"]:
-            return False
-        done = head["batches"].get(writer)
-        return done is not None and batch_id <= done
-
-    def _commit(self, head, segments: list[str], batch_id: int | None = None, writer: str = "",
-                replaced: list[str] | None = None) -> None:
-        version = (head["version"] if head else 0) + 1
-        batches = {} if batch_id is None else {writer: batch_id}
-        row = self.spark.createDataFrame([(version, batches, segments, replaced or [])], _COMMIT_SCHEMA)
-        row.coalesce(1).write.mode("append").parquet(f"{self.path}/_commits")
-
-    def _write_segment(self, rows: DataFrame) -> str:
-        seg = f"{self.path}/seg-{uuid.uuid4().hex}"
-        typed = rows.select(
-            F.col("attack_id").cast("bigint"),
-            F.col("start").cast("timestamp"),
-            F.col("end").cast("timestamp"),
-            F.col("ip").cast("string"),
-            F.col("count").cast("bigint"),
-        )
-        bounded_writers(typed, self.writers).write.mode("overwrite").parquet(seg)
-        return seg
-
-    # -- public interface ---------------------------------------------------
-    def exists(self) -> bool:
-        """True once the table has a committed version."""
-        return self._head() is not None
-
-    def read(self, head=None) -> DataFrame:
-        """Every alert once, with the largest count that any segment has for it."""
-        head = head if head is not None else self._head()
-        if head is None or not head["segments"]:
-            return self.spark.createDataFrame([], ALERT_TABLE_SCHEMA)
-        rows = self.spark.read.schema(ALERT_TABLE_SCHEMA).parquet(*head["segments"])
-        return rows.groupBy("attack_id", *ALERT_KEY).agg(F.max("count").alias("count"))
-
-    def create(self, rows: DataFrame | None = None) -> "SnapshotAlertTable":
-        """Start the table, optionally with existing rows (ids kept as given)."""
-        if rows is None:
-            self._commit(None, [])
-            return self
-        self._commit(None, [self._write_segment(rows)])
-        return self
+    def _write(self, rows: DataFrame, writer: str, batch_id: int | None) -> None:
+        """Store rows (attack_id, start, end, ip, count) as one write; a stream batch is named by its stream and number."""
+        name = uuid.uuid4().hex if batch_id is None else hashlib.sha256(writer.encode()).hexdigest()
+        named = rows.select(*ALERT_TABLE_COLUMNS, utc_day("start").alias("day"), F.lit(name[:16]).alias("writer"), F.lit(batch_id or 0).alias("batch"))
+        overwrite_partitions(bounded_writers(named, self.writers), self.path, WRITE_KEY)
 
-    def adopt(self, existing_path: str) -> "SnapshotAlertTable":
-        """Start the table from an existing Parquet alert table, read in place.
+    def read(self) -> DataFrame:
+        """Every alert once, with the largest count that any write has for it."""
+        return self._merged(self._stored()).select(*ALERT_TABLE_COLUMNS)
 
-        The existing files become the first segment; later writes add new
-        segments under this table's folder and never modify them.
-        """
-        self._commit(None, [existing_path])
+    def _merged(self, stored: DataFrame) -> DataFrame:
+        rows = stored.where(F.col("attack_id").isNotNull())
+        return rows.groupBy("attack_id", "day", *ALERT_KEY).agg(F.max("count").alias("count"))
+
+    def insert(self, rows: DataFrame) -> ParquetAlertTable:
+        """Take over rows of another alert table with the ids they have."""
+        self._write(rows, "", None)
         return self
 
     def append(self, alerts: DataFrame, batch_id: int | None = None, writer: str = "") -> None:
         """Insert every alert as a new row with a new id, even if its window is stored.
 
         ``batch_id`` and ``writer`` (e.g. the stream's checkpoint) identify a
-        stream batch, so a batch retried after a failure is applied once.
+        stream batch, so a batch retried after a failure is stored once.
         """
-        head = self._head()
-        if self._applied(head, batch_id, writer):
-            return
         # Equal alerts of one write are told apart by their number.
         equal = Window.partitionBy(*ALERT_KEY, "count").orderBy("count")
         write = F.lit(uuid.uuid4().hex if batch_id is None else f"{writer}:{batch_id}")
         numbered = alerts.select(*ALERT_KEY, "count").withColumn("copy", F.row_number().over(equal))
-        self._add(head, numbered.withColumn("attack_id", _new_id(write, *ALERT_KEY, "count", "copy")), batch_id, writer)
-
-    def _add(self, head, rows: DataFrame, batch_id: int | None, writer: str) -> None:
-        rows = rows.persist()
-        try:
-            # Replaying an empty batch is harmless, so it needs no commit.
-            if not rows.isEmpty():
-                self._commit(head, [self._write_segment(rows)], batch_id, writer)
-        finally:
-            rows.unpersist()
+        self._write(numbered.withColumn("attack_id", _new_id(write, *ALERT_KEY, "count", "copy")), writer, batch_id)
 
     def upsert(self, alerts: DataFrame, batch_id: int | None = None, writer: str = "") -> None:
         """Keyed merge on (start, end, ip) keeping the largest count.
 
         Stored rows keep their ids; a matching new alert raises their count
         (or fills a null one).  New keys are inserted once.  Applying the same
-        alerts again leaves the table unchanged.
+        alerts again leaves the table unchanged.  Only the days of the alerts are read.
         """
-        head = self._head()
-        if self._applied(head, batch_id, writer):
-            return
-        incoming = alerts.groupBy(*ALERT_KEY).agg(F.max("count").alias("new_count"))
-        stored = self.read(head).withColumn("stored", F.lit(True))
+        incoming = alerts.groupBy(utc_day("start").alias("day"), *ALERT_KEY).agg(F.max("count").alias("new_count"))
+        # What this very batch stored before a retry must not count as known, or the retry would drop it.
+        name = None if batch_id is None else hashlib.sha256(writer.encode()).hexdigest()[:16]
+        others = self._stored().where(F.lit(name is None) | (F.col("writer") != name) | (F.col("batch") != (batch_id or 0)))
+        stored = self._merged(others).withColumn("stored", F.lit(True))
         larger = F.col("stored").isNull() | F.col("count").isNull() | (F.col("new_count") > F.col("count"))
         # A new alert's id follows from its key, so that writers that insert it at the same time agree.
         attack_id = F.when(F.col("stored"), F.col("attack_id")).otherwise(_new_id(F.lit("upsert"), *ALERT_KEY))
-        changed = incoming.join(stored, ALERT_KEY, "left").where(larger)
-        self._add(head, changed.select(attack_id.alias("attack_id"), *ALERT_KEY, F.col("new_count").alias("count")), batch_id, writer)
+        changed = incoming.join(stored, ["day", *ALERT_KEY], "left").where(larger)
+        self._write(changed.select(attack_id.alias("attack_id"), *ALERT_KEY, F.col("new_count").alias("count")), writer, batch_id)
 
-    def compact(self) -> None:
-        """Rewrite the current version as one segment (rows and ids unchanged).
+    def replace_days(self, days: DataFrame, alerts: DataFrame) -> None:
+        """Put alerts in place of everything stored for the given days; other days stay as they are.
 
-        A stream adds one small segment per micro-batch with alerts;
-        compacting now and then keeps reads to a few files.  Earlier versions
-        keep their files, so readers of an older version are not disturbed.
+        ``days`` has a column ``day`` with dates, of which few exist.  Alerts that start on
+        another day are left out.  Doing it again gives the same table.
         """
-        head = self._head()
-        if head is None or len(head["segments"]) <= 1:
-            return
-        seg = self._write_segment(self.read(head))
-        self._commit(head, [seg], replaced=head["segments"])
+        wanted = F.broadcast(days.select(F.col("day").cast("string").alias("day")).distinct())
+        # A row without an id takes the place of all that a partition held.
+        emptied = self._stored().join(wanted, "day").select(*WRITE_KEY).distinct()
+        columns = [F.lit(None).cast(kind).alias(name) for name, kind in zip(ALERT_TABLE_COLUMNS, ("bigint", "timestamp", "timestamp", "string", "bigint"), strict=True)]
+        new = alerts.select(
+            _new_id(F.lit("rebuilt"), *ALERT_KEY).alias("attack_id"), *ALERT_KEY, "count",
+            utc_day("start").alias("day"), F.lit("rebuilt").alias("writer"), F.lit(0).cast("bigint").alias("batch"),
+        ).join(wanted, "day").select(*ALERT_TABLE_COLUMNS, *WRITE_KEY)
+        overwrite_partitions(bounded_writers(emptied.select(*columns, *WRITE_KEY).unionByName(new), self.writers), self.path, WRITE_KEY)
+
+    def versions(self) -> DataFrame:
+        """Every stream batch that stored rows: writer, version (from 1), batch, added and stored (rows so far)."""
+        added = self._stored().where(F.col("attack_id").isNotNull()).groupBy("writer", "batch").agg(F.count("*").alias("added"))
+        so_far = Window.partitionBy("writer").orderBy("batch")
+        return added.select(
+            "writer", F.row_number().over(so_far).cast("bigint").alias("version"), "batch", "added", F.sum("added").over(so_far).alias("stored")
+        )
 
     def write_batch(self, alerts: DataFrame, batch_id: int, mode: str = "append",
                     writer: str = "") -> None:
@@ -204,9 +161,6 @@ class SnapshotAlertTable:
             raise ValueError(f"unknown mode {mode!r}")
 
 
-ALERT_TABLE_COLUMNS = ["attack_id", "start", "end", "ip", "count"]
-
-
 class JdbcAlertTable:
     """Alert table in a SQL database reached over JDBC.
 
@@ -247,12 +201,13 @@ class JdbcAlertTable:
     def upsert(self, alerts: DataFrame, batch_id: int | None = None, writer: str = "") -> None:
         if not self.merge_sql:
             raise ValueError("upsert over JDBC needs merge_sql for the target database")
-        staging = f"{self.table}_staging"
+        # Every write has a staging table of its own, so that no other writer replaces it before the merge.
+        staging = f"{self.table}_staging_{uuid.uuid4().hex[:12]}"
         rows = bounded_writers(alerts.select("start", "end", "ip", "count"), self.writers)
         rows.write.jdbc(self.url, staging, mode="overwrite", properties=self._write_props())
-        stmt = self.merge_sql.format(table=self.table, staging=staging)
-        probe = {**self.properties, "sessionInitStatement": stmt}
-        self.spark.read.jdbc(self.url, "(SELECT 1 AS done) merged", properties=probe).count()
+        for statement in (self.merge_sql.format(table=self.table, staging=staging), f"DROP TABLE {staging}"):
+            probe = {**self.properties, "sessionInitStatement": statement}
+            self.spark.read.jdbc(self.url, "(SELECT 1 AS done) merged", properties=probe).count()
 
     def write_batch(self, alerts: DataFrame, batch_id: int, mode: str = "append",
                     writer: str = "") -> None:

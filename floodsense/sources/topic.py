@@ -2,19 +2,20 @@
 
 With ``servers`` set, both directions use Spark's Kafka connector.  Without,
 the topic is a folder of Parquet files in the Kafka record schema, which
-stands in for a broker where none is reachable: the publisher appends each
-micro-batch as files (at least once, like a producer), the subscriber is a
-file stream over the folder whose checkpoint remembers the files read.
+stands in for a broker where none is reachable.  Spark's file sink appends
+what is published, without the partitions and offsets that only a broker
+assigns; the subscriber is a file stream over the folder, whose checkpoint
+remembers the files read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from floodsense.config import TOPIC_NAME
+from floodsense.sources.alert_table import read_partitions
 
 KAFKA_RECORD_SCHEMA = (
     "key BINARY, value BINARY, topic STRING, `partition` INT, `offset` BIGINT, "
@@ -58,48 +59,8 @@ def subscribe(
 
 
 def read_topic(spark: SparkSession, path: str, topic: str = TOPIC_NAME) -> DataFrame:
-    """Batch read of a topic folder (every record stored so far)."""
-    return spark.read.schema(KAFKA_RECORD_SCHEMA).parquet(path).where(F.col("topic") == topic)
-
-
-def _folder_batch_writer(path: str, topic: str, partitions: int):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # Key-hash partitioning as a producer does.  Offsets go on after the
-        # largest stored one: the rows of all earlier tasks, then the row's
-        # number in its task.  The table of tasks has one small row for each.
-        spark = batch.sparkSession
-        try:
-            last = spark.read.schema(KAFKA_RECORD_SCHEMA).parquet(path).agg(F.max("offset")).first()[0]
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            last = None
-        stored = 0 if last is None else last + 1
-        task_row = F.monotonically_increasing_id()
-        batch = batch.withColumn("_task", F.shiftright(task_row, 33)).withColumn(
-            "_row", task_row.bitwiseAND(F.lit((1 << 33) - 1))).persist()
-        earlier = F.sum("count").over(Window.orderBy("_task")) - F.col("count")
-        tasks = batch.groupBy("_task").count().select("_task", earlier.alias("_earlier"))
-        batch_rows = batch.join(F.broadcast(tasks), "_task")
-        offset = F.lit(stored) + F.col("_earlier") + F.col("_row")
-        part = F.when(
-            F.col("key").isNull(), F.pmod(F.spark_partition_id(), F.lit(partitions))
-        ).otherwise(F.pmod(F.xxhash64("key"), F.lit(partitions)))
-        rows = batch_rows.select(
-            F.col("key").cast("binary").alias("key"),
-            F.col("value").cast("binary").alias("value"),
-            F.lit(topic).alias("topic"),
-            part.cast("int").alias("partition"),
-            offset.alias("offset"),
-            F.current_timestamp().alias("timestamp"),
-            F.lit(0).alias("timestampType"),
-        )
-        try:
-            rows.write.mode("append").parquet(path)
-        finally:
-            batch.unpersist()
-
-    return write
+    """Batch read of a topic folder (every record stored so far; none if nothing was published)."""
+    return read_partitions(spark, path, KAFKA_RECORD_SCHEMA).where(F.col("topic") == topic)
 
 
 def publish(
@@ -109,7 +70,6 @@ def publish(
     path: str | None = None,
     servers: str | None = None,
     topic: str = TOPIC_NAME,
-    partitions: int = 1,
     trigger: dict | None = None,
     query_name: str | None = None,
     options: dict | None = None,
@@ -121,9 +81,10 @@ def publish(
     published, so a restart publishes only new input.  ``options`` go to the
     topic's writer, such as security settings of the Kafka connector.
     """
-    writer = keyed.select(
-        F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value")
-    ).writeStream.option("checkpointLocation", checkpoint)
+    messages = keyed.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
+    if not servers:
+        messages = messages.select("*", F.lit(topic).alias("topic"), F.current_timestamp().alias("timestamp"))
+    writer = messages.writeStream.option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     if query_name:
         writer = writer.queryName(query_name)
@@ -137,7 +98,7 @@ def publish(
         )
     if path is None:
         raise ValueError("give the topic folder (path) or the Kafka servers")
-    return writer.foreachBatch(_folder_batch_writer(path, topic, partitions)).start()
+    return writer.format("parquet").option("path", path).start()
 
 
 def distinct_records(records: DataFrame, within: str | None = None) -> DataFrame:

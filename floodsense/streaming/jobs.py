@@ -39,7 +39,6 @@ def ingest_access_logs(
     topic_path: str | None = None,
     servers: str | None = None,
     topic_name: str = TOPIC_NAME,
-    partitions: int = 1,
     trigger: dict | None = None,
     options: dict | None = None,
 ) -> StreamingQuery:
@@ -55,7 +54,6 @@ def ingest_access_logs(
         path=topic_path,
         servers=servers,
         topic=topic_name,
-        partitions=partitions,
         trigger=trigger or {"availableNow": True},
         options=options,
     )

@@ -5,8 +5,9 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
-from floodsense.sources.alert_table import SnapshotAlertTable
+from floodsense.sources.alert_table import JdbcAlertTable, ParquetAlertTable
 
 W1 = dt.datetime(2015, 5, 25, 23, 11)
 W2 = dt.datetime(2015, 5, 25, 23, 12)
@@ -17,7 +18,7 @@ SCHEMA = "start TIMESTAMP, `end` TIMESTAMP, ip STRING, count BIGINT"
 @pytest.fixture
 def table(spark):
     path = tempfile.mkdtemp(prefix="alerts-", dir=os.environ.get("TMPDIR", "/tmp"))
-    return SnapshotAlertTable(spark, path).create()
+    return ParquetAlertTable(spark, path)
 
 
 def alerts(spark, rows):
@@ -60,7 +61,7 @@ def test_upsert_fills_null_count(spark, table):
     existing = spark.createDataFrame([(1, W1, W1 + M, "a", None)],
                                      "attack_id BIGINT, start TIMESTAMP, `end` TIMESTAMP, ip STRING, count BIGINT")
     path = tempfile.mkdtemp(prefix="alerts-", dir=os.environ.get("TMPDIR", "/tmp"))
-    t = SnapshotAlertTable(spark, path).create(existing)
+    t = ParquetAlertTable(spark, path).insert(existing)
     t.upsert(alerts(spark, [(W1, "a", 105)]))
     assert [(r["attack_id"], r["count"]) for r in t.read().collect()] == [(1, 105)]
 
@@ -68,65 +69,58 @@ def test_upsert_fills_null_count(spark, table):
 def test_writes_use_at_most_five_tasks(spark, table):
     big = alerts(spark, [(W1 + i * M, f"10.0.0.{i % 250}", 101 + i) for i in range(300)])
     table.append(big.repartition(40))
-    head = table._head()
-    files = [f for seg in head["segments"] for f in os.listdir(seg) if f.endswith(".parquet")]
-    assert 1 <= len(files) <= 5
+    files = {}
+    for folder, _, names in os.walk(table.path):
+        files[folder] = sum(name.endswith(".parquet") for name in names)
+    assert 1 <= max(files.values()) <= 5
     assert len(rows_of(table)) == 300
 
 
-def test_compact_keeps_rows_and_ids(spark, table):
-    for i in range(3):
-        table.append(alerts(spark, [(W1 + i * M, "192.0.2.1", 101 + i)]), batch_id=i)
-    before = sorted(tuple(r) for r in table.read().collect())
-    assert len(table._head()["segments"]) == 3
-    table.compact()
-    assert len(table._head()["segments"]) == 1
-    assert sorted(tuple(r) for r in table.read().collect()) == before
-    # Retried batches are still recognised after compaction.
-    table.append(alerts(spark, [(W1, "192.0.2.1", 500)]), batch_id=2)
-    assert sorted(tuple(r) for r in table.read().collect()) == before
+@pytest.mark.parametrize("mode", ["append", "upsert"])
+def test_batches_run_again_change_nothing_and_make_no_version(spark, table, mode):
+    batches = [[(W1, "a", 101)], [], [(W1, "a", 120), (W2, "b", 130)]]
+    for number in (0, 1, 2, 2, 0, 1):
+        table.write_batch(alerts(spark, batches[number]), number, mode, writer="stream")
+    assert sorted(r["count"] for r in table.read().collect()) == ([101, 120, 130] if mode == "append" else [120, 130])
+    assert sorted(tuple(r)[1:] for r in table.versions().collect()) == [(1, 0, 1, 1), (2, 2, 2, 3)]
+
+
+def test_replaced_days_leave_others_alone(spark, table):
+    day = dt.timedelta(days=1)
+    table.append(alerts(spark, [(W1, "a", 101), (W1 + day, "b", 102), (W1 + 2 * day, "c", 103)]))
+    table.upsert(alerts(spark, [(W1, "a", 111)]))
+    days = spark.createDataFrame([("2015-05-25",), ("2015-05-26",), ("2015-06-01",)], "day string")
+    for _ in range(2):
+        table.replace_days(days, alerts(spark, [(W1, "new", 200), (W1 + 2 * day, "other day", 300)]))
+        assert rows_of(table) == [(W1, "new", 200), (W1 + 2 * day, "c", 103)]
 
 
 def test_two_writers_keep_separate_batch_numbers(spark, table):
     table.append(alerts(spark, [(W1, "a", 101)]), batch_id=0, writer="stream-1")
     table.append(alerts(spark, [(W2, "b", 102)]), batch_id=0, writer="stream-2")
+    # A batch that is run again takes the place of what it stored before, and of nothing else.
     table.append(alerts(spark, [(W2, "b", 999)]), batch_id=0, writer="stream-2")
-    assert rows_of(table) == [(W1, "a", 101), (W2, "b", 102)]
-
-
-def test_writers_that_commit_at_the_same_time_lose_nothing(spark, table):
-    table.append(alerts(spark, [(W1, "a", 101)]))
-    other = SnapshotAlertTable(spark, table.path)
-    before, now = other._head(), other._head
-    table.append(alerts(spark, [(W1, "b", 102)]))
-    views = iter([before])
-    other._head = lambda: next(views, None) or now()
-    other.append(alerts(spark, [(W2, "c", 103)]))
-    stored = table.read().collect()
-    assert sorted(r["ip"] for r in stored) == ["a", "b", "c"]
-    assert len({r["attack_id"] for r in stored}) == 3
+    assert rows_of(table) == [(W1, "a", 101), (W2, "b", 999)]
 
 
-@pytest.mark.parametrize("meanwhile", ["upsert", "compact"])
-def test_upsert_beside_another_write_doubles_nothing(spark, table, meanwhile):
+def test_upserts_from_the_same_view_double_nothing(spark, table):
     table.append(alerts(spark, [(W1, "a", 101), (W1, "b", 102)]))
     table.append(alerts(spark, [(W2, "a", 103)]))
-    other = SnapshotAlertTable(spark, table.path)
-    before = other._head()
-    other._head = lambda: before
+    other = ParquetAlertTable(spark, table.path)
+    before = spark.createDataFrame(table._stored().collect(), table._stored().schema)
+    other._stored = lambda: before
     table.upsert(alerts(spark, [(W1, "a", 110), (W2, "c", 120)]))
-    if meanwhile == "upsert":
-        other.upsert(alerts(spark, [(W1, "a", 105), (W1, "b", 130), (W2, "c", 125)]))
-        expected = [(W1, "a", 110), (W1, "b", 130), (W2, "a", 103), (W2, "c", 125)]
-    else:
-        other.compact()
-        expected = [(W1, "a", 110), (W1, "b", 102), (W2, "a", 103), (W2, "c", 120)]
-    assert rows_of(table) == expected
+    other.upsert(alerts(spark, [(W1, "a", 105), (W1, "b", 130), (W2, "c", 125)]))
+    assert rows_of(table) == [(W1, "a", 110), (W1, "b", 130), (W2, "a", 103), (W2, "c", 125)]
     assert len({r["attack_id"] for r in table.read().collect()}) == 4
 
 
-def test_empty_upsert_writes_nothing(spark, table):
-    table.append(alerts(spark, [(W1, "a", 101)]))
-    commits = len(table._log())
-    table.upsert(alerts(spark, [(W1, "a", 101)]).limit(0))
-    assert len(table._log()) == commits
+def test_every_merge_into_a_database_has_its_own_staging_table(spark, monkeypatch):
+    written, run = [], []
+    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda self, url, table, **_: written.append(table))
+    monkeypatch.setattr(DataFrameReader, "jdbc", lambda self, url, table, properties: run.append(properties["sessionInitStatement"]) or spark.range(1))
+    table = JdbcAlertTable(spark, "jdbc:any://db.example/alerts", "attacks", merge_sql="MERGE {staging} INTO {table}")
+    for _ in range(2):
+        table.upsert(alerts(spark, [(W1, "a", 101)]))
+    assert len(set(written)) == 2
+    assert run == [s for name in written for s in (f"MERGE {name} INTO attacks", f"DROP TABLE {name}")]

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 
 from floodsense import cli
 from floodsense.sources import topic
-from floodsense.sources.alert_table import JdbcAlertTable, SnapshotAlertTable
+from floodsense.sources.alert_table import JdbcAlertTable, ParquetAlertTable
 from floodsense.streaming import jobs
 
 
@@ -19,7 +19,7 @@ def test_backfill_command(spark):
         fh.write("\n".join([line] * 150 + ["garbage"]) + "\n")
     table_path = os.path.join(root, "table")
     assert cli.main(["backfill", "--lines", os.path.join(root, "in"), "--table", table_path]) == 0
-    rows = SnapshotAlertTable(spark, table_path).read().collect()
+    rows = ParquetAlertTable(spark, table_path).read().collect()
     assert [(r["ip"], r["count"]) for r in rows] == [("192.0.2.1", 150)]
 
 

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from floodsense.operators import parse as P
-from floodsense.sources.alert_table import SnapshotAlertTable
+from floodsense.sources.alert_table import ParquetAlertTable
 from floodsense.streaming import jobs as J
 from floodsense.streaming import replay as R
 
@@ -37,7 +37,7 @@ def _run_steps(spark, mode):
     ws = tempfile.mkdtemp(prefix="stream-", dir=os.environ.get("TMPDIR", "/tmp"))
     landing, ck = os.path.join(ws, "landing"), os.path.join(ws, "ck")
     os.makedirs(landing)
-    table = SnapshotAlertTable(spark, os.path.join(ws, "alerts")).create()
+    table = ParquetAlertTable(spark, os.path.join(ws, "alerts"))
     for i, (n, t) in enumerate(STEPS):
         with open(os.path.join(landing, f"access.log.{i}"), "w", encoding="utf-8") as fh:
             fh.write("\n".join(_line(t) for _ in range(n)) + "\n")
@@ -98,7 +98,7 @@ def test_topic_stream_with_and_without_clock_guard_equals_replay(spark, guard):
     ]
     ws = tempfile.mkdtemp(prefix="topic-stream-", dir=os.environ.get("TMPDIR", "/tmp"))
     topic_dir, ck = os.path.join(ws, "topic"), os.path.join(ws, "ck")
-    table = SnapshotAlertTable(spark, os.path.join(ws, "alerts")).create()
+    table = ParquetAlertTable(spark, os.path.join(ws, "alerts"))
     offset = 0
     for rows in batches:
         records = []
