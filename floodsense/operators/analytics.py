@@ -316,3 +316,30 @@ def site_traffic(requests: DataFrame, duration: str = WINDOW_DURATION) -> DataFr
         .select(F.col("w.start").alias("start"), "requests", "errors_4xx", "errors_5xx",
                 "no_status")
     )
+
+
+def flood_impact(requests: DataFrame, files: DataFrame, threshold: int = ALERT_THRESHOLD,
+                 duration: str = WINDOW_DURATION) -> DataFrame:
+    """Per host, how often other visitors met a server error in flooded and in quiet minutes.
+
+    A client with more than ``threshold`` requests to a host in a minute floods it then;
+    visitors are all others.  ``requests`` needs ``file_name``, which names the host in
+    ``files``.  Output: host, flooded_minutes, flooded_requests, quiet_requests (of visitors),
+    flooded_error_rate, quiet_error_rate (null without requests).  Lines are counted per
+    file, minute and client before anything is joined.
+    """
+    failed = F.count_if(L.status_code("value").startswith("5")).alias("failed")
+    per_file = _timed(requests).groupBy("file_name", F.window("event_datetime", duration).alias("w"), "ip").agg(F.count("*").alias("n"), failed)
+    per_client = per_file.join(files.select("file_name", "host"), "file_name").groupBy("host", "w", "ip").agg(F.sum("n").alias("n"), F.sum("failed").alias("failed"))
+    visitor = F.col("n") <= threshold
+    minutes = per_client.groupBy("host", "w").agg(
+        (F.max("n") > threshold).alias("flooded"), F.sum(F.when(visitor, F.col("n")).otherwise(0)).alias("n"),
+        F.sum(F.when(visitor, F.col("failed")).otherwise(0)).alias("failed"))
+
+    def of(flooded: bool, column: str) -> F.Column:
+        return F.sum(F.when(F.col("flooded") == flooded, F.col(column)).otherwise(0))
+
+    return minutes.groupBy("host").agg(
+        F.count_if("flooded").alias("flooded_minutes"), of(True, "n").alias("flooded_requests"), of(False, "n").alias("quiet_requests"),
+        F.try_divide(of(True, "failed"), of(True, "n")).alias("flooded_error_rate"),
+        F.try_divide(of(False, "failed"), of(False, "n")).alias("quiet_error_rate"))

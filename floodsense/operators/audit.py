@@ -94,6 +94,16 @@ def compact_alerts(stored: DataFrame) -> DataFrame:
     )
 
 
+def file_prints(lines: DataFrame) -> DataFrame:
+    """(file_name, print) for every file with lines: a 192-bit print of its lines in order.
+
+    Positions and lines are hashed together and the hashes added up, so no file is ever
+    gathered in one place.
+    """
+    sums = [F.sum(F.xxhash64(F.lit(salt), "line_no", "value").cast("decimal(38,0)")) for salt in (1, 2)]
+    return lines.groupBy("file_name").agg(F.concat_ws(":", F.count("*"), *sums).alias("print"))
+
+
 def reshipped_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Files whose line sequence equals that of a file that arrived earlier.
 

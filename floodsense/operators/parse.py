@@ -94,3 +94,44 @@ def quarantine(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     good = tagged.where(F.col("reason") == "ok").drop("reason")
     bad = tagged.where(F.col("reason") != "ok")
     return good, bad
+
+
+def access_log_fields(lines: DataFrame) -> DataFrame:
+    """Add the typed parts of common and combined log lines, and ``fits``: whether the whole line has that form.
+
+    The form is ``ip identity user [time zone] "method path protocol" status bytes``, where
+    ``"referer" "agent"`` may follow, with one space between parts.  As no part holds a
+    double quote, a line is cut at the quotes first and then at spaces.  Only path, referer
+    and agent may hold spaces, and only the last two may be empty.  A ``-`` as user, bytes,
+    referer or agent is null.  All parts of a line that does not fit are null.
+    """
+    value = F.col("value")
+    cut = with_computed_once(lines, {"quoted": F.split(value, '"', -1), "zoned": F.split(F.substring_index(value, '"', 1), " ", -1)})
+    request = F.get("quoted", F.lit(1))
+    method, protocol = F.substring_index(request, " ", 1), F.substring_index(request, " ", -1)
+    tail = F.split(F.get("quoted", F.lit(2)), " ", -1)
+    time = F.substring(F.get("zoned", F.lit(3)), 2, 1 << 30)
+    parts = with_computed_once(cut, {
+        "method": method, "protocol": protocol, "tail": tail, "event_datetime": L.event_time(time),
+        # What lies between the first and the last space; null where these are one.
+        "path": F.when(F.char_length(request) > F.char_length(method) + F.char_length(protocol) + 2, F.substring(
+            request, F.char_length(method) + 2, F.char_length(request) - F.char_length(method) - F.char_length(protocol) - 2)),
+    })
+    head = [F.get("zoned", F.lit(i)) for i in range(6)]
+    combined = F.size("quoted") == 7
+    zone = F.regexp_extract(head[4], r"^([+-][0-9]{4})\]\z", 1)
+    status, sent = F.get("tail", F.lit(1)), F.get("tail", F.lit(2))
+    fits = (
+        (F.size("zoned") == 6) & (head[0] != "") & (head[1] != "") & (head[2] != "") & head[3].startswith("[") & (zone != "") & (head[5] == "")
+        & F.col("event_datetime").isNotNull() & (F.col("method") != "") & (F.col("protocol") != "") & F.col("path").isNotNull()
+        & (F.get("tail", F.lit(0)) == "") & status.rlike(r"^[0-9]{3}\z") & sent.rlike(r"^(-|[0-9]{1,18})\z")
+        & F.when(combined, (F.size("tail") == 4) & (F.get("tail", F.lit(3)) == "") & (F.get("quoted", F.lit(4)) == " ") & (F.get("quoted", F.lit(6)) == ""))
+        .otherwise((F.size("quoted") == 3) & (F.size("tail") == 3))
+    )
+    checked = parts.withColumn("fits", F.coalesce(fits, F.lit(False)))
+    typed = {
+        "ip": head[0], "user": F.nullif(head[2], F.lit("-")), "event_datetime": F.col("event_datetime"), "zone": zone, "method": F.col("method"),
+        "path": F.col("path"), "protocol": F.col("protocol"), "status": status.try_cast("int"), "bytes": sent.try_cast("bigint"),
+        "referer": F.nullif(F.get("quoted", F.lit(3)), F.lit("-")), "agent": F.nullif(F.get("quoted", F.lit(5)), F.lit("-")),
+    }
+    return checked.select(*lines.columns, "fits", *[F.when(F.col("fits"), part).alias(name) for name, part in typed.items()])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -91,3 +91,23 @@ def threshold_scores(minute_counts: DataFrame, labels: DataFrame, thresholds) ->
         F.when(tp + fp > 0, tp / (tp + fp)).alias("precision"),
         F.when(tp + fn > 0, tp / (tp + fn)).alias("recall"),
     )
+
+
+def review_queue(alerts: DataFrame, verdicts: DataFrame, stored: DataFrame) -> DataFrame:
+    """Alerts whose latest verdict does not decide them, with what is known about each client.
+
+    Adds ``attack_verdicts`` and ``benign_verdicts`` of the client for any window, and
+    ``stored_windows``: how many distinct windows of the client in the alert table ``stored``
+    start before the alert.  For these, stored windows and alerts are put in one order
+    per client and counted along it, so no alert meets every stored window.
+    """
+    decided = latest_labels(verdicts).select("ip", F.col("window_start").alias("start"))
+    votes = verdicts.groupBy("ip").agg(
+        F.count_if("is_attack").alias("attack_verdicts"), F.count_if(~F.col("is_attack")).alias("benign_verdicts"))
+    known = stored.where(F.col("start").isNotNull()).select("ip", "start").distinct()
+    open_alerts = alerts.join(decided, ["ip", "start"], "left_anti")
+    both = open_alerts.withColumn("known", F.lit(0)).unionByName(known.withColumn("known", F.lit(1)), allowMissingColumns=True)
+    earlier = Window.partitionBy("ip").orderBy(F.unix_micros("start")).rangeBetween(Window.unboundedPreceding, -1)
+    counted = both.withColumn("stored_windows", F.coalesce(F.sum("known").over(earlier), F.lit(0))).where(F.col("known") == 0)
+    filled = [F.coalesce(F.col(name), F.lit(0)).alias(name) for name in ("attack_verdicts", "benign_verdicts")]
+    return counted.join(votes, "ip", "left").select("start", "end", "ip", "count", *filled, "stored_windows")

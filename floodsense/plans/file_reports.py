@@ -16,6 +16,11 @@ from floodsense.plans.sql_parts import FILE_REQUESTS
 from floodsense.sources import tables as T
 from floodsense.sources.alert_table import ParquetAlertTable, read_partitions
 
+ACCESS_LOG_SCHEMA = (
+    "file_name STRING, line_no BIGINT, ip STRING, user STRING, event_datetime TIMESTAMP, zone STRING, method STRING, "
+    "path STRING, protocol STRING, status INT, bytes BIGINT, referer STRING, agent STRING"
+)
+
 
 def file_requests(
     spark: SparkSession,
@@ -156,6 +161,24 @@ def reshipped_files(spark: SparkSession, folder: str) -> DataFrame:
     return U.reshipped_files(T.log_files(spark, folder), T.log_lines(spark, folder))
 
 
+def access_log_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the shipped lines as a typed access-log table and, beside it, the lines that don't follow the format.
+
+    One pass over the lines writes both: ``fits=true`` holds the typed table and
+    ``fits=false`` the other lines unchanged (file_name, line_no, value).
+    """
+    out = new_workspace(spark, "access-log")
+    fields = P.access_log_fields(T.log_lines(spark, folder).select("file_name", "line_no", "value"))
+    other_lines = F.when(~F.col("fits"), F.col("value"))
+    fields.withColumn("value", other_lines).write.partitionBy("fits").parquet(out)
+    return read_partitions(spark, out, f"{ACCESS_LOG_SCHEMA}, fits BOOLEAN").where("fits").drop("fits")
+
+
+def flood_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether floods hurt other visitors: their server-error rate in flooded and in quiet minutes, by host."""
+    return A.flood_impact(file_requests(spark, folder, columns=("file_name", "value")), T.log_files(spark, folder))
+
+
 # ---------------------------------------------------------------------------
 # The same results stated in DuckDB SQL over the tables as views.
 
@@ -247,3 +270,28 @@ ranked AS (
   SELECT *, first_value(file_name) OVER (PARTITION BY body ORDER BY arrived_at, file_name) AS same_as
   FROM content)
 SELECT file_name, same_as, lines FROM ranked WHERE file_name <> same_as"""
+
+
+ACCESS_LOG_TABLE_SQL = f"""WITH {FILE_REQUESTS}, matched AS (
+  SELECT file_name, line_no, t, regexp_extract(value,
+    '^([^ "]+) [^ "]+ ([^ "]+) \\[[^ "]+ ([+-][0-9]{{4}})\\] "([^ "]+) ([^"]+) ([^ "]+)" ([0-9]{{3}}) (-|[0-9]{{1,18}})( "([^"]*)" "([^"]*)")?$',
+    ['ip', 'user', 'zone', 'method', 'path', 'protocol', 'status', 'bytes', 'more', 'referer', 'agent'], 's') AS m
+  FROM file_requests WHERE value NOT LIKE '%' || chr(10))
+SELECT file_name, line_no, m.ip AS ip, nullif(m."user", '-') AS "user", t AS event_datetime, m.zone AS zone, m.method AS method,
+       m.path AS path, m.protocol AS protocol, m.status::INTEGER AS status, nullif(m.bytes, '-')::BIGINT AS bytes,
+       CASE WHEN m.more <> '' THEN nullif(m.referer, '-') END AS referer, CASE WHEN m.more <> '' THEN nullif(m.agent, '-') END AS agent
+FROM matched WHERE m.ip <> '' AND t IS NOT NULL"""
+
+FLOOD_IMPACT_SQL = f"""WITH {FILE_REQUESTS}, hits AS (
+  SELECT f.host, l."start", l.ip, count(*) AS n,
+         count(*) FILTER (WHERE regexp_extract(l.value, '" ([0-9]{{3}}) ', 1) LIKE '5%') AS failed
+  FROM file_timed l JOIN log_files f ON l.file_name = f.file_name GROUP BY ALL),
+minutes AS (
+  SELECT host, "start", max(n) > 100 AS flooded, coalesce(sum(n) FILTER (WHERE n <= 100), 0) AS n,
+         coalesce(sum(failed) FILTER (WHERE n <= 100), 0) AS failed
+  FROM hits GROUP BY ALL)
+SELECT host, count(*) FILTER (WHERE flooded) AS flooded_minutes, coalesce(sum(n) FILTER (WHERE flooded), 0)::BIGINT AS flooded_requests,
+       coalesce(sum(n) FILTER (WHERE NOT flooded), 0)::BIGINT AS quiet_requests,
+       sum(failed) FILTER (WHERE flooded) / nullif(sum(n) FILTER (WHERE flooded), 0) AS flooded_error_rate,
+       sum(failed) FILTER (WHERE NOT flooded) / nullif(sum(n) FILTER (WHERE NOT flooded), 0) AS quiet_error_rate
+FROM minutes GROUP BY host"""

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from floodsense.config import new_workspace
 from floodsense.operators import analytics as A
+from floodsense.operators import botnets
 from floodsense.operators import parse as P
 from floodsense.operators import windows as W
 from floodsense.operators.classifier import score_windows
 from floodsense.operators.sketches import heavy_hitters
-from floodsense.operators.verdicts import latest_labels
+from floodsense.operators.verdicts import latest_labels, review_queue
+from floodsense.operators.visits import client_sessions as client_visits
 from floodsense.plans.sql_parts import TOPIC_REQUESTS, is_dotted_quad
 from floodsense.sources import tables as T
 
@@ -170,6 +172,21 @@ def dedup_flood_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return W.flood_alerts(unique)
 
 
+def client_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each client's visits, which end after 30 idle minutes."""
+    return client_visits(topic_requests(spark, folder))
+
+
+def attacker_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Flooding clients that hammer the same requests, in groups: the botnets behind single alerts."""
+    return botnets.attacker_groups(topic_requests(spark, folder))
+
+
+def alert_review_queue(spark: SparkSession, folder: str) -> DataFrame:
+    """The topic's alerts that analysts still have to decide, with the record of each client."""
+    return review_queue(topic_alerts(spark, folder), T.verdicts(spark, folder), T.attacks(spark, folder))
+
+
 # ---------------------------------------------------------------------------
 # The same results stated in DuckDB SQL over the tables as views (used to
 # check the jobs above).
@@ -305,3 +322,26 @@ def learned_flood_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Attack score for every client-minute of the topic, learned from verdicts."""
     labels = latest_labels(T.verdicts(spark, folder))
     return score_windows(topic_requests(spark, folder), labels)
+
+
+CLIENT_SESSIONS_SQL = f"""WITH {TOPIC_REQUESTS}, gaps AS (
+  -- in bytes that are not UTF-8, quotes are escapes as well
+  SELECT ip, t, CASE WHEN value LIKE '%"%"%' THEN split_part(value, '"', 2)
+                     WHEN value LIKE '%\\x22%\\x22%' THEN split_part(value, '\\x22', 2) END AS request,
+         coalesce(t - lag(t) OVER (PARTITION BY ip ORDER BY t) > INTERVAL 30 MINUTE, true) AS opens
+  FROM timed),
+visits AS (
+  SELECT *, sum(opens::INTEGER) OVER (PARTITION BY ip ORDER BY t ROWS UNBOUNDED PRECEDING) AS visit FROM gaps)
+SELECT ip, min(t) AS first_request, max(t) AS last_request, count(*) AS requests, count(DISTINCT request) AS distinct_requests
+FROM visits GROUP BY ip, visit"""
+
+ALERT_REVIEW_QUEUE_SQL = f"""WITH {TOPIC_REQUESTS}, latest AS (
+  SELECT ip, timezone('UTC', window_start) AS "start", is_attack,
+         row_number() OVER (PARTITION BY ip, window_start ORDER BY decided_at DESC, verdict_id DESC) AS rk
+  FROM verdicts)
+SELECT a."start", a."end", a.ip, a."count",
+       (SELECT count(*) FILTER (WHERE is_attack) FROM verdicts v WHERE v.ip = a.ip) AS attack_verdicts,
+       (SELECT count(*) FILTER (WHERE NOT is_attack) FROM verdicts v WHERE v.ip = a.ip) AS benign_verdicts,
+       (SELECT count(DISTINCT s."start") FROM attacks s WHERE s.ip = a.ip AND timezone('UTC', s."start") < a."start") AS stored_windows
+FROM alerts a
+WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.rk = 1 AND l.is_attack IS NOT NULL AND l.ip = a.ip AND l."start" = a."start")"""

@@ -29,6 +29,7 @@ from floodsense.functions.logline import OPTIONAL_IPV4_PATTERN
 from floodsense.operators import parse as P
 from floodsense.operators import windows as W
 from floodsense.sources import logdir, topic
+from floodsense.sources.minute_counts import MinuteCounts
 
 
 def ingest_access_logs(
@@ -170,6 +171,37 @@ def detect_floods(
                         mode=mode, trigger=trigger)
 
 
+def catch_up(
+    spark: SparkSession,
+    table,
+    counts: MinuteCounts,
+    checkpoint: str,
+    *,
+    max_records: int,
+    topic_path: str | None = None,
+    servers: str | None = None,
+    topic_name: str = TOPIC_NAME,
+    options: dict | None = None,
+    threshold: int = ALERT_THRESHOLD,
+) -> StreamingQuery:
+    """Work off a topic's backlog in triggers of at most ``max_records`` records, then stop.
+
+    No row is late: each trigger adds its requests to ``counts`` and raises the alerts of
+    the minutes that it touched, so the table does not depend on the size of the steps.
+    A trigger that is run again after a failure overwrites what it had added.  A topic
+    folder is read file by file; its publisher bounds the files (``maxRecordsPerFile``).
+    """
+    limit = {"maxOffsetsPerTrigger": str(max_records)} if servers else {"maxFilesPerTrigger": "1"}
+    records = topic.subscribe(spark, path=topic_path, servers=servers, topic=topic_name, options={**(options or {}), **limit})
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        run = f"{batch_id:012}"
+        counts.put(run, W.requests_per_window(P.parse_requests(P.topic_lines(batch))))
+        table.upsert(counts.alerts_after(run, threshold))
+
+    return records.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
 def detect_file_floods(
     spark: SparkSession,
     landing: str,

@@ -33,6 +33,10 @@ CHECKED = {
                               topic_reports.SLIDING_WINDOW_ALERTS_SQL),
     "clock_skew_report": (topic_reports.clock_skew_report, topic_reports.CLOCK_SKEW_REPORT_SQL),
     "dedup_flood_alerts": (topic_reports.dedup_flood_alerts, topic_reports.DEDUP_FLOOD_ALERTS_SQL),
+    "client_sessions": (topic_reports.client_sessions, topic_reports.CLIENT_SESSIONS_SQL),
+    "alert_review_queue": (topic_reports.alert_review_queue, topic_reports.ALERT_REVIEW_QUEUE_SQL),
+    "access_log_table": (file_reports.access_log_table, file_reports.ACCESS_LOG_TABLE_SQL),
+    "flood_impact": (file_reports.flood_impact, file_reports.FLOOD_IMPACT_SQL),
     "event_time": (file_reports.event_time, file_reports.EVENT_TIME_SQL),
     "event_time_full_month_only": (file_reports.event_time_full_month_only,
                                    file_reports.EVENT_TIME_FULL_MONTH_ONLY_SQL),
