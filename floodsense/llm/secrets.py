@@ -40,18 +40,24 @@ class Rule:
 
 
 ASSIGNED = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-#: To the END line, whatever stands between; without one before the next key, as far as header lines and Base64 go.
+#: What stands between the lines of a key: white space, quotes and commas, also as written in code or JSON.
+_BETWEEN = r"""(?:[\s"'`,>]|\\[nrt\\]|\+(?=\s))*+"""
+#: A BEGIN line, header lines, long runs of Base64, a last short one before the padding or the END line, and that line.
+#: Without a long run it is a mention, no key.
 PRIVATE_KEY = (
-    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
-    r"(?:(?:(?!-----BEGIN )[\s\S])*?-----END [A-Z ]*PRIVATE KEY-----"
-    r"|(?:(?:Proc-Type|DEK-Info):[^\n\\]*|\\[nr]|[A-Za-z0-9+/=\s])*)"
+    rf"-----BEGIN [A-Z ]{{0,40}}PRIVATE KEY-----{_BETWEEN}"
+    rf"(?:(?:Proc-Type|DEK-Info|Version|Comment):[^\n\\]*+{_BETWEEN})*+[A-Za-z0-9+/=]{{16,}}+(?:{_BETWEEN}[A-Za-z0-9+/=]{{16,}}+)*+"
+    rf"(?:{_BETWEEN}[A-Za-z0-9+/]{{1,15}}+(?:==?|(?={_BETWEEN}-----END )))?+"
+    rf"(?:{_BETWEEN}-----END [A-Z ]{{0,40}}PRIVATE KEY-----)?+"
 )
+#: From the start of a run of token characters only, so that no run is read again from each place in it.
+WEB_TOKEN = r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}+"
 RULES = (
     Rule("assign", ASSIGNED, ("password", "passwd", "secret", "token", "apikey", "api_key"), 6),
     Rule("access", r"AKIA[A-Z0-9]+", ("akia",), 20),
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("private_key", PRIVATE_KEY, ("private key",), revision=2),
-    Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", ("eyj",)),
+    Rule("private_key", PRIVATE_KEY, ("private key",), revision=3),
+    Rule("web_token", WEB_TOKEN, ("eyj",), revision=2),
     Rule("host_token", r"\b(?:gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,})", ("ghp_", "gho_", "ghu_", "ghs_", "ghr_", "xox")),
 )
 

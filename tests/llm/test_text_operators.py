@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -68,6 +69,18 @@ def test_secrets_are_found_once_and_joined_to_every_version(spark, docs):
     assert {r.doc_id: r.t for r in clean.collect()}[11] == '[secret]" and token: abc'
 
 
+def test_long_texts_and_mentions_of_keys_are_left_alone():
+    # Made-up texts that look like credentials.
+    for text in ("eyJ" * 350_000, "-----BEGIN PRIVATE KEY-----" * 40_000, "-----BEGIN PRIVATE KEY----- " + "abc " * 250_000):
+        began = time.perf_counter()
+        assert secrets.find(text) == [] and time.perf_counter() - began < 1
+    key = "-----BEGIN PRIVATE KEY-----\n" + ("Qm9i" * 16 + "\n") * 3 + "Zz09\n-----END PRIVATE KEY-----"
+    prose = "A file starts with -----BEGIN PRIVATE KEY----- and then has Base64. After it comes -----END PRIVATE KEY-----, " * 3
+    assert secrets.find(prose + key + prose) == [("private_key", len(prose), len(prose) + len(key))]
+    token = "eyJ" + "hbGci" * 3 + ".eyJ" + "zdWIi" * 3 + "." + "c2ln" * 5
+    assert secrets.find(f"Bearer {token}.") == [("web_token", 7, 7 + len(token))]
+
+
 def test_private_keys_are_found_whole():
     # These keys are made up for the test.
     begin, end, body = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----", "MIIEow+/Zz09" * 5
