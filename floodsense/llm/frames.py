@@ -71,10 +71,12 @@ def sampled_texts(docs: DataFrame, key: str, text: str, sample: DataFrame) -> Da
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, which all executors share.
 
-    Only a session without such a folder, as in tests on one machine, gets a temporary one.
+    Only a session on one machine gets a temporary one if it has none, as in tests.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
+        if not context.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="floodsense-checkpoints-"))
     return context.getCheckpointDir()
 

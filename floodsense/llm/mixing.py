@@ -72,7 +72,8 @@ def mix(
     """docs repeated to the target weights and shuffled as a whole, with the columns of docs.
 
     Every copy goes to a partition and a place in it that are hashed from the key and
-    the copy's number.  Rows with the same key draw the same number.  The table of
+    the copy's number.  Rows with the same key draw the same number; a row without a key
+    draws by its texts.  The table of
     rates is broadcast while it has at most most_broadcast sources; beyond that it is
     joined by key, where Spark splits a hot source.
     """
@@ -85,14 +86,16 @@ def mix(
     if rates.limit(most_broadcast + 1).count() <= most_broadcast:
         rates = F.broadcast(rates)
     joined = docs.join(rates, F.col(source).eqNullSafe(F.col(names["source"])))
+    # A null leaves a hash as it was, so this only tells rows without a key apart.
+    unkeyed = F.when(F.col(key).isNull(), F.xxhash64(*[F.col(f"`{c}`") for c, kind in docs.dtypes if kind == "string"]))
     draws = F.transform(
         F.sequence(F.lit(1), F.col(names["parts"])),
         lambda part: F.size(
-            F.filter(F.col(names["thresholds"]), lambda t: t < unit_hash(seed, F.col(key), part))
+            F.filter(F.col(names["thresholds"]), lambda t: t < unit_hash(seed, F.col(key), unkeyed, part))
         ),
     )
     copies = F.aggregate(draws, F.lit(0), lambda total, n: total + n)
-    order = F.xxhash64(F.lit(seed), F.col(key), F.col(names["copy"])).alias(names["order"])
+    order = F.xxhash64(F.lit(seed), F.col(key), unkeyed, F.col(names["copy"])).alias(names["order"])
     columns = [F.col(f"`{c}`") for c in docs.columns]
     repeated = joined.withColumn(names["copies"], copies).where(F.col(names["copies"]) > 0)
     repeated = repeated.withColumn(names["copy"], F.explode(F.sequence(F.lit(1), F.col(names["copies"]))))

@@ -1,4 +1,4 @@
-"""Similarity joins against brute force, source mixing against its targets, and the whole pipeline."""
+"""Similarity joins against brute force, and source mixing against its targets."""
 
 import random
 
@@ -101,6 +101,12 @@ def test_mixing_meets_its_targets(spark):
     assert mixing.mix(docs.limit(0)).count() == 0 and mixing.mix(docs, {"absent": 1}).count() == 0
 
 
+def test_rows_without_a_key_draw_for_themselves(spark):
+    docs = spark.range(2000).select(F.lit(None).cast("long").alias("doc_id"), F.lit("web").alias("source"), F.col("id").cast("string").alias("text"))
+    mixed = mixing.mix(docs)
+    assert mixed.count() == pytest.approx(2000, rel=0.1) and 1000 < mixed.distinct().count() < 1500
+
+
 def test_poisson_thresholds_follow_the_distribution(spark):
     row = spark.range(1).select(mixing.poisson_thresholds(F.lit(2.5)).alias("t")).first().t
     assert row[:3] == pytest.approx([np.exp(-2.5), np.exp(-2.5) * 3.5, np.exp(-2.5) * 6.625]) and row[-1] == pytest.approx(1)
