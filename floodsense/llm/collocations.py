@@ -26,7 +26,7 @@ from floodsense.llm.frames import checkpointed
 from floodsense.llm.tallies import BitTable, tally
 
 MOST_WORDS = 4
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BREAKS = np.isin(np.arange(256), np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8))
 
@@ -98,10 +98,8 @@ def frequent_phrases(source: DataFrame, least: int, share: float = 0.125) -> Dat
         now, before = now | BitTable.of(missed), now
 
 
-def spelled(source: DataFrame, frequent: DataFrame) -> DataFrame:
-    """(hash, lang, phrase) of the frequent phrases of two words or more; each task names a phrase once."""
-    wanted = BitTable.of(frequent.where("kind > 1"))
-
+def _spelled_by_tasks(source: DataFrame, wanted: BitTable) -> DataFrame:
+    """(hash, lang, phrase) of the wanted phrases in source; each task names a phrase once."""
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         named = np.zeros(0, np.uint64)
         for batch in batches:
@@ -117,8 +115,23 @@ def spelled(source: DataFrame, frequent: DataFrame) -> DataFrame:
                     text = pa.array([found.text(i, size) for i in at], pa.binary()).cast(pa.string())
                     yield pa.RecordBatch.from_arrays([pa.array(value.view(np.int64)), langs.take(pa.array(found.row[at])), text], ["hash", "lang", "phrase"])
 
-    names = source.select("lang", "text").mapInArrow(spell, "hash long, lang string, phrase string")
-    return names.groupBy("hash").agg(F.min("lang").alias("lang"), F.min("phrase").alias("phrase"))
+    return source.select("lang", "text").mapInArrow(spell, "hash long, lang string, phrase string")
+
+
+def spelled(source: DataFrame, frequent: DataFrame, shares: tuple[float, ...] = (1 / 64, 1 / 8)) -> DataFrame:
+    """(hash, lang, phrase) of every frequent phrase of two words or more.
+
+    Small samples of the documents name most phrases, so that not every task names every
+    phrase.  All documents are then read for those that no sample holds.
+    """
+    left, names = frequent.where("kind > 1").select("hash"), None
+    for share in (*shares, None):
+        part = source if share is None else source.sample(share, seed=2)
+        found = _spelled_by_tasks(part, BitTable.of(left)).join(left, "hash", "left_semi")
+        found = checkpointed(found.groupBy("hash").agg(F.min("lang").alias("lang"), F.min("phrase").alias("phrase")))
+        names = found if names is None else names.unionByName(found)
+        left = left.join(found, "hash", "left_anti")
+    return names
 
 
 def cuts(names: DataFrame) -> DataFrame:

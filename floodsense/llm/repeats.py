@@ -24,7 +24,7 @@ from floodsense.llm.buffers import counts_per_row, mix, slices, span_hashes, spa
 from floodsense.llm.frames import checkpointed
 from floodsense.llm.tallies import BitTable, tally
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 _BASE = 0x9E3779B97F4A7C15
 
 
