@@ -1,22 +1,30 @@
 """Quality rules whose cutoffs are proven to spare good documents.
 
-Every rule rejects a document when one of its signals exceeds a cutoff.  For each
-stratum (a language, say) the labelled good documents test every candidate
-cutoff: it qualifies if the exact binomial probability of seeing so few of them
-rejected, were the true rate as high as allowed, is below the error level.  The
-level is divided by the number of tests, and the allowed rate by the number of
-signals, so all chosen cutoffs together keep their promise.
+One rule rejects a document when any of its signals exceeds its cutoff.  The cutoffs
+tighten together in fixed steps.  In each stratum (a language, say) the labelled good
+documents test the steps in this order, from the loosest on, and the first step that
+fails ends the search.  A step passes if the exact binomial probability of seeing so
+few good documents rejected, were the true rate as high as allowed, is below the
+error level.  Because the order is fixed beforehand, the number of steps costs
+nothing; the level is divided by the number of strata alone.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floodsense.llm.frames import checkpointed
 
 _SPACE = " \t\n\x0b\x0c\r"
-CUTOFFS = (0.005, 0.01, 0.02, 0.03, 0.05, 0.08, 0.12, 0.2, 0.3, 0.4, 0.5, 0.7)
+
+# Customary limits of the signals in filters for web text, and the steps in which all of them tighten.
+LIMITS = {"symbols": 0.1, "capitals": 0.3, "duplicate_lines": 0.3, "repeated_words": 0.3}
+STEPS = (2.0, 1.5, 1.2, 1.0, 0.8, 0.65, 0.5, 0.4, 0.3, 0.2, 0.1)
+MOST_BROADCAST = 10_000
 
 
 def _removed(text: Column, pattern: str) -> Column:
@@ -104,25 +112,25 @@ def log_binomial_tail(n: Column, k: Column, rate: float) -> Column:
 
 
 def certified_cutoffs(
-    good: DataFrame, stratum: str, risk: float = 0.01, error: float = 0.05, cutoffs: tuple[float, ...] = CUTOFFS
+    good: DataFrame, stratum: str, risk: float = 0.01, error: float = 0.05, steps: tuple[float, ...] = STEPS
 ) -> DataFrame:
-    """For each stratum, the lowest cutoff of each signal that good documents certify; null where none does.
+    """(stratum, max_<signal> for each signal): the tightest cutoffs that good documents certify.
 
     good has the counts of labelled good documents.  With probability 1 - error, at
-    most a share risk of all good documents of every stratum exceeds any cutoff.
+    most a share risk of all good documents of any stratum exceeds a cutoff.  The
+    cutoffs are null in a stratum with too few good documents, or with too many over
+    the loosest cutoffs: without any rejected, 100 strata need about 760 documents
+    each for a risk of 1 %, and four need 437.
     """
     rules = shares()
-    over = [F.count_if(share > c).alias(f"{name}:{i}") for name, share in rules.items() for i, c in enumerate(cutoffs)]
-    counts = good.groupBy(stratum).agg(F.count("*").alias("n"), *over)
-    strata = counts.count()
-    level = error / max(1, strata * len(over))
-    rate = risk / len(rules)
-
-    def lowest(name: str) -> Column:
-        passed = [F.when(log_binomial_tail(F.col("n"), F.col(f"`{name}:{i}`"), rate) <= F.log(F.lit(level)), c) for i, c in enumerate(cutoffs)]
-        return F.array_min(F.array(*passed)).alias(f"max_{name}")
-
-    return counts.select(stratum, *[lowest(name) for name in rules])
+    over = [F.count_if(reduce(or_, [rules[name] > step * limit for name, limit in LIMITS.items()])) for step in steps]
+    counts = checkpointed(good.groupBy(stratum).agg(F.count("*").alias("n"), F.array(*over).alias("rejected")))
+    level = error / max(1, counts.count())
+    passed = F.transform("rejected", lambda k: log_binomial_tail(F.col("n"), k, risk) <= F.log(F.lit(level)))
+    failed_at = F.array_position(passed, F.lit(False))
+    last = F.when(failed_at == 0, len(steps)).otherwise(failed_at).cast("int") - F.when(failed_at == 0, 1).otherwise(2)
+    step = F.get(F.array(*map(F.lit, steps)), last)
+    return counts.select(stratum, *[(step * limit).alias(f"max_{name}") for name, limit in LIMITS.items()])
 
 
 def judge(
@@ -145,6 +153,7 @@ def judge(
     over = F.lit(False)
     for name, share in shares().items():
         over = over | F.coalesce(share > F.col(f"max_{name}"), F.lit(False))
-    return counted.join(cutoffs, "__stratum", "left").select(
+    few = cutoffs.count() <= MOST_BROADCAST
+    return counted.join(F.broadcast(cutoffs) if few else cutoffs, "__stratum", "left").select(
         *[c for c in counted.columns if c != "__stratum"], (~F.col("base_failed") & ~over).alias("kept")
     )

@@ -183,6 +183,18 @@ def test_cutoffs_need_enough_good_documents(spark):
     assert few.where("kept").count() == 3000  # 20 documents prove nothing
 
 
+def test_cutoffs_keep_the_promised_risk(spark):
+    """400 trials with 1000 good documents each, of which slightly more than the allowed 1 % exceed the second step."""
+    trials, size = 400, 1000
+    share = quality_rules.F.when(quality_rules.F.rand(5) < 0.0101, 160).otherwise(0)
+    good = spark.range(trials * size).selectExpr(
+        f"id div {size} AS trial", "1000L AS word_chars", "0L AS n_capitals", "9L AS n_lines", "0L AS n_dup_lines", "99L AS n_words", "0L AS n_repeat_words",
+    ).withColumn("n_symbols", share)
+    found = [r.max_symbols for r in quality_rules.certified_cutoffs(good, "trial", error=0.05 * trials).collect()]
+    wrong = sum(cutoff < 0.16 for cutoff in found)  # the first step, 0.2, rejects none of them
+    assert len(found) == trials and None not in found and 0 < wrong <= 0.05 * trials
+
+
 def language_rows(spark):
     draw = random.Random(2)
     words = {"en": "the and of to house river with under", "de": "der und ein haus fluss mit über nicht", "fr": "le et une maison rivière avec sous pas"}
