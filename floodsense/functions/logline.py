@@ -157,6 +157,17 @@ def request_text(value: Column | str) -> Column:
     return F.when(quotes >= 2, inner)
 
 
+def page(value: Column | str) -> Column:
+    """The requested path without its query: token 1 of the request text, up to any ``?``; null if missing."""
+    return F.substring_index(_token(request_text(value), 1), "?", 1)
+
+
+def response_size(value: Column | str) -> Column:
+    """Bytes sent: the text after the first ``" ddd `` where it is 1 to 12 digits, else 0."""
+    digits = F.regexp_extract(_col(value), r'" [0-9]{3} ([^ ]*)', 1)
+    return F.when(digits.rlike(r"^[0-9]{1,12}\z"), digits.try_cast("long")).otherwise(F.lit(0))
+
+
 def is_dotted_quad(ip: Column | str) -> Column:
     """Four dot-separated decimal parts of one to three digits, each 0 to 255."""
     ip = _col(ip)
@@ -172,6 +183,13 @@ def ipv4_subnet24(ip: Column | str) -> Column:
     return F.when(is_dotted_quad(ip), F.concat(net, F.lit(".0/24")))
 
 
+def ipv4_number(ip: Column | str) -> Column:
+    """The address of a dotted quad as a number, else null; leading zeros don't matter."""
+    ip = _col(ip)
+    number = F.aggregate(F.split(ip, r"\."), F.lit(0).cast("long"), lambda n, part: n * 256 + part.try_cast("long"))
+    return F.when(is_dotted_quad(ip), number)
+
+
 def client_kind(ip: Column | str) -> Column:
     """Kind of client text: 'empty', 'ipv4', 'ipv6', 'hostname' or 'other'."""
     ip = _col(ip)

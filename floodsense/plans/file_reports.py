@@ -9,6 +9,7 @@ from floodsense.config import ALERT_THRESHOLD, WINDOW_DURATION, new_workspace
 from floodsense.functions import logline as L
 from floodsense.operators import analytics as A
 from floodsense.operators import audit as U
+from floodsense.operators import pages
 from floodsense.operators import parse as P
 from floodsense.functions.logline import FULL_MONTH_NAMES, STRICT_IPV4_PREFIX_PATTERN
 from floodsense.operators import windows as W
@@ -179,6 +180,13 @@ def flood_impact(spark: SparkSession, folder: str) -> DataFrame:
     return A.flood_impact(file_requests(spark, folder, columns=("file_name", "value")), T.log_files(spark, folder))
 
 
+def page_traffic_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily requests, visitors and bytes of every page and of all, without floods and files shipped again."""
+    again = reshipped_files(spark, folder).select("file_name")
+    requests = file_requests(spark, folder, columns=("file_name", "value"))
+    return pages.page_traffic(requests.join(again, "file_name", "left_anti"))
+
+
 # ---------------------------------------------------------------------------
 # The same results stated in DuckDB SQL over the tables as views.
 
@@ -295,3 +303,14 @@ SELECT host, count(*) FILTER (WHERE flooded) AS flooded_minutes, coalesce(sum(n)
        sum(failed) FILTER (WHERE flooded) / nullif(sum(n) FILTER (WHERE flooded), 0) AS flooded_error_rate,
        sum(failed) FILTER (WHERE NOT flooded) / nullif(sum(n) FILTER (WHERE NOT flooded), 0) AS quiet_error_rate
 FROM minutes GROUP BY host"""
+
+PAGE_TRAFFIC_REPORT_SQL = f"""WITH {FILE_REQUESTS}, again AS ({RESHIPPED_FILES_SQL}),
+once AS (
+  SELECT *, count(*) OVER (PARTITION BY "start", ip) AS n, split_part(split_part(split_part(value, '"', 2), ' ', 2), '?', 1) AS page,
+         regexp_extract(value, '" [0-9]{{3}} ([^ ]*)', 1) AS size
+  FROM file_timed WHERE file_name NOT IN (SELECT file_name FROM again)),
+calm AS (
+  SELECT "start"::DATE AS day, page, ip, CASE WHEN regexp_full_match(size, '[0-9]{{1,12}}') THEN size::BIGINT ELSE 0 END AS size
+  FROM once WHERE n <= 100 AND page <> '' AND length(value) - length(replace(value, '"', '')) >= 2)
+SELECT day, page, count(*) AS requests, count(DISTINCT ip) AS visitors, sum(size)::BIGINT AS bytes
+FROM calm GROUP BY GROUPING SETS ((day, page), (day))"""

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from floodsense.config import new_workspace
 from floodsense.operators import analytics as A
-from floodsense.operators import botnets
+from floodsense.operators import block_list as networks
+from floodsense.operators import botnets, pages
 from floodsense.operators import parse as P
 from floodsense.operators import windows as W
 from floodsense.operators.classifier import score_windows
+from floodsense.operators.rate_limit import refused_requests
 from floodsense.operators.sketches import heavy_hitters
 from floodsense.operators.verdicts import latest_labels, review_queue
 from floodsense.operators.visits import client_sessions as client_visits
@@ -187,6 +189,21 @@ def alert_review_queue(spark: SparkSession, folder: str) -> DataFrame:
     return review_queue(topic_alerts(spark, folder), T.verdicts(spark, folder), T.attacks(spark, folder))
 
 
+def page_surges(spark: SparkSession, folder: str) -> DataFrame:
+    """Floods seen from their target: minutes in which a page gets far more requests than usual."""
+    return pages.page_surges(topic_requests(spark, folder))
+
+
+def rate_limit_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """What a limit of 100 requests a minute for each client would have refused."""
+    return refused_requests(topic_requests(spark, folder))
+
+
+def block_list(spark: SparkSession, folder: str) -> DataFrame:
+    """The fewest IPv4 networks to block that hold every hostile client and no other one."""
+    return networks.block_list(networks.judged_clients(topic_requests(spark, folder), T.verdicts(spark, folder)))
+
+
 # ---------------------------------------------------------------------------
 # The same results stated in DuckDB SQL over the tables as views (used to
 # check the jobs above).
@@ -345,3 +362,16 @@ SELECT a."start", a."end", a.ip, a."count",
        (SELECT count(DISTINCT s."start") FROM attacks s WHERE s.ip = a.ip AND timezone('UTC', s."start") < a."start") AS stored_windows
 FROM alerts a
 WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.rk = 1 AND l.is_attack IS NOT NULL AND l.ip = a.ip AND l."start" = a."start")"""
+
+PAGE_SURGES_SQL = f"""WITH {TOPIC_REQUESTS}, asked AS (
+  SELECT "start", ip, split_part(split_part(split_part(value, '"', 2), ' ', 2), '?', 1) AS page
+  FROM timed WHERE length(value) - length(replace(value, '"', '')) >= 2),
+hits AS (SELECT "start", page, ip, count(*) AS n FROM asked WHERE page <> '' GROUP BY ALL),
+minutes AS (SELECT "start", page, sum(n)::BIGINT AS "count", count(*) AS clients, max(n) AS top_client_count FROM hits GROUP BY ALL),
+big AS (SELECT * FROM minutes WHERE "count" > 100),
+-- the sixty minutes before each big one, also those without a request
+earlier AS (SELECT *, "start" - INTERVAL 1 MINUTE * unnest(range(1, 61)) AS minute FROM big),
+usual AS (
+  SELECT e."start", e.page, median(coalesce(m."count", 0)) AS usual
+  FROM earlier e LEFT JOIN minutes m ON m.page = e.page AND m."start" = e.minute GROUP BY ALL)
+SELECT "start", page, "count", usual, clients, top_client_count FROM big JOIN usual USING ("start", page) WHERE "count" > 10 * usual"""

@@ -36,6 +36,8 @@ CHECKED = {
     "client_sessions": (topic_reports.client_sessions, topic_reports.CLIENT_SESSIONS_SQL),
     "alert_review_queue": (topic_reports.alert_review_queue, topic_reports.ALERT_REVIEW_QUEUE_SQL),
     "access_log_table": (file_reports.access_log_table, file_reports.ACCESS_LOG_TABLE_SQL),
+    "page_surges": (topic_reports.page_surges, topic_reports.PAGE_SURGES_SQL),
+    "page_traffic_report": (file_reports.page_traffic_report, file_reports.PAGE_TRAFFIC_REPORT_SQL),
     "flood_impact": (file_reports.flood_impact, file_reports.FLOOD_IMPACT_SQL),
     "event_time": (file_reports.event_time, file_reports.EVENT_TIME_SQL),
     "event_time_full_month_only": (file_reports.event_time_full_month_only,
