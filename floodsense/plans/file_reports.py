@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from floodsense.operators import pages
 from floodsense.operators import parse as P
 from floodsense.functions.logline import FULL_MONTH_NAMES, STRICT_IPV4_PREFIX_PATTERN
 from floodsense.operators import windows as W
+from floodsense.operators.stand_ins import with_stand_ins
 from floodsense.plans.sql_parts import FILE_REQUESTS
 from floodsense.sources import tables as T
 from floodsense.sources.alert_table import ParquetAlertTable, read_partitions
@@ -187,6 +190,19 @@ def page_traffic_report(spark: SparkSession, folder: str) -> DataFrame:
     return pages.page_traffic(requests.join(again, "file_name", "left_anti"))
 
 
+def shareable_requests(spark: SparkSession, folder: str, secret: str | None = None) -> DataFrame:
+    """Write the timed requests of the log files with stand-ins for the clients, fit to hand to others.
+
+    The same ``secret`` gives the same stand-ins in every run; without one, each run draws its own
+    and forgets it.  The secret isn't written.
+    """
+    out = new_workspace(spark, "shareable-requests")
+    timed = file_requests(spark, folder).where(F.col("event_datetime").isNotNull())
+    hidden = with_stand_ins(timed, secret or secrets.token_hex(32))
+    hidden.select("file_name", "line_no", "event_datetime", L.page("value").alias("page"), "client").write.parquet(out)
+    return spark.read.parquet(out)
+
+
 # ---------------------------------------------------------------------------
 # The same results stated in DuckDB SQL over the tables as views.
 
