@@ -115,7 +115,9 @@ def grade(docs: DataFrame, model: GradeModel, text: str = "text") -> DataFrame:
 
 
 def ratings_from_labels(labels: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Grades 0 (low quality), 1 (good but toxic) and 2 (good) from the columns quality and toxic."""
-    return labels.select(
-        key, F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).when(F.col("quality") == 1, 2).alias("grade")
-    )
+    """Grades 0 (low quality), 1 (good but toxic) and 2 (good) from the columns quality and toxic.
+
+    Unknown quality gives a null grade, which teaches nothing.
+    """
+    good = F.when(F.col("toxic") == 1, 1).otherwise(2)
+    return labels.select(key, F.when(F.col("quality") == 0, 0).when(F.col("quality") == 1, good).alias("grade"))
