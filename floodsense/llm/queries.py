@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from floodsense.llm import (
     bpe, collocations, embeddings, language, licenses, mixing, near_duplicates, periodic, quality_model, quality_rules, repeats, secrets, toxicity,
 )
-from floodsense.llm.frames import held_out
+from floodsense.llm.frames import held_out, shared_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -45,9 +45,14 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Secrets in every document: counts and places, each distinct text scanned once."""
+    """Secrets in every document: counts and places, each distinct text scanned once.
+
+    The scans are kept in the session's shared folder, so a later run in the session
+    scans only texts that are new.
+    """
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    found = secrets.join_findings(docs, secrets.scan_unseen(docs)).select("doc_id", "findings")
+    ledger = secrets.bring_up_to_date(docs, f"{shared_folder(spark)}/secret-ledger")
+    found = secrets.join_findings(docs, ledger).select("doc_id", "findings")
 
     def joined(of: Column) -> Column:
         return F.array_join(F.transform(of, lambda f: F.concat_ws(":", f["rule"], f["start"], f["end"])), ",")

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -109,6 +110,23 @@ def scan_unseen(
     return contents.select("blob", "text", "rules").mapInArrow(scan, LEDGER)
 
 
+def bring_up_to_date(versions: DataFrame, path: str, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """The ledger stored under path after the scans that it lacked for versions were appended.
+
+    path may be new.  An interrupted run appends nothing, and what two runs scan at the
+    same time is stored twice but counts once.
+    """
+    spark = versions.sparkSession
+    try:
+        ledger = spark.read.schema(LEDGER).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        ledger = None
+    scan_unseen(versions, ledger, text, rules).write.mode("append").parquet(path)
+    return spark.read.schema(LEDGER).parquet(path)
+
+
 def join_findings(
     versions: DataFrame, ledger: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES, to: str = "findings"
 ) -> DataFrame:

@@ -95,6 +95,19 @@ def test_private_keys_are_found_whole():
     assert secrets.find(text, rule) == [("private_key", 0, len(cut_off[0])), ("private_key", len(text) - len(whole[0]), len(text))]
 
 
+def test_ledger_is_kept_between_runs(spark, docs, tmp_path):
+    path = f"{tmp_path}/ledger"
+    half = docs.where("doc_id < 12")
+    first = secrets.bring_up_to_date(half, path).count()
+    assert first == half.selectExpr("coalesce(text, '')").distinct().count()
+    whole = secrets.bring_up_to_date(docs, path)
+    assert first < whole.count() == docs.selectExpr("coalesce(text, '')").distinct().count()
+    assert secrets.bring_up_to_date(docs, path).count() == whole.count()
+    key = lambda row: str(row)
+    fresh = secrets.join_findings(docs, secrets.scan_unseen(docs)).select("doc_id", "findings").collect()
+    assert sorted(secrets.join_findings(docs, whole).select("doc_id", "findings").collect(), key=key) == sorted(fresh, key=key)
+
+
 def test_secrets_of_an_empty_table(docs):
     none = docs.limit(0)
     assert secrets.join_findings(none, secrets.scan_unseen(none)).count() == 0
@@ -238,6 +251,11 @@ def test_trained_scores_separate_held_out_documents(spark):
     assert graded.where("crc32(string(doc_id)) % 3 = 1 AND (at_least[1] >= 0.5) != (quality = 1)").count() == 0
 
 
+def test_unknown_quality_has_no_grade(spark):
+    labels = spark.createDataFrame([(1, None, 1), (2, None, None), (3, 0, 1), (4, 1, 1), (5, 1, 0), (6, 1, None)], "doc_id long, quality int, toxic int")
+    assert [r.grade for r in quality_model.ratings_from_labels(labels).orderBy("doc_id").collect()] == [None, None, 0, 1, 2, 2]
+
+
 def test_digest_of_ids_is_little_endian(spark):
     ids = bpe.encode(spark.createDataFrame([(1, "hello")], "doc_id long, text string"), bpe.read_ranks()).first().ids
     assert hashlib.sha256(ids).hexdigest() == hashlib.sha256(b"".join(int(i).to_bytes(4, "little") for i in np.frombuffer(ids, "<u4"))).hexdigest()
