@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,11 +49,11 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document: counts and places, each distinct text scanned once.
 
-    The scans are kept in the session's shared folder, so a later run in the session
-    scans only texts that are new.
+    The scans of each table folder are kept in the session's shared folder, so a later
+    run over it in the session scans only texts that are new.
     """
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    ledger = secrets.bring_up_to_date(docs, f"{shared_folder(spark)}/secret-ledger")
+    ledger = secrets.bring_up_to_date(docs, f"{shared_folder(spark)}/secret-ledger-{sha256(folder.encode()).hexdigest()}")
     found = secrets.join_findings(docs, ledger).select("doc_id", "findings")
 
     def joined(of: Column) -> Column:

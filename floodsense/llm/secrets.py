@@ -94,7 +94,7 @@ def scan_unseen(
     if ledger is None:
         contents = contents.withColumn("rules", wanted)
     else:
-        seen = ledger.select("blob", F.explode("rules").alias("rule")).groupBy("blob").agg(F.collect_set("rule").alias("seen"))
+        seen = ledger.groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("seen"))
         missing = F.array_except(wanted, F.coalesce("seen", F.array().cast("array<string>")))
         contents = contents.join(seen, "blob", "left").select("blob", "text", missing.alias("rules")).where(F.size("rules") > 0)
 
