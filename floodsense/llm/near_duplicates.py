@@ -4,7 +4,9 @@ Screening.  A set can only have a neighbour if most of its shingles occur in oth
 sets too, which few documents fulfil.  Two sets within the distance also differ in
 few shingles.  The shingle space is cut into more slices than that, so both agree in
 some slice as a whole.  Documents that share such a slice are tied together; all
-links lie inside the connected candidates.
+links lie inside the connected candidates.  In a large corpus, passages that many
+texts have tie most candidates into one group.  Short parity prints, which differ in
+no more bits than the sets do in shingles, take that group apart before texts move.
 
 Joining.  A group of candidates is cut into Voronoi regions around pivots.  By the
 triangle inequality, a document whose distance to another region's pivot exceeds
@@ -22,16 +24,21 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from floodsense.llm.buffers import (
     ascii_lower, counts_per_row, distinct_per_row, mix, shingles, slices, span_hashes, text_bytes, words,
 )
 from floodsense.llm.components import connected_components, tiles
-from floodsense.llm.frames import append_columns, checkpointed
+from floodsense.llm.frames import checkpointed
+from floodsense.llm.tallies import BitTable, with_keys
 
 _PART = np.uint64(0xD6E8FEB86659FD93)
 #: Shingles that one task compares at most (twice as many where two parts of a group meet).
 MOST_SHINGLES = 2_000_000
+#: Parity prints that one task compares at most (twice as many where two parts of a group meet).
+MOST_PRINTS = 20_000
+PRINT_BITS = 1024
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -163,6 +170,51 @@ class Slices:
             yield of[emit], mix(total[emit] + mix(place[emit] * _PART + np.uint64(1)))
 
 
+def parity_prints(row: np.ndarray, value: np.ndarray, n: int) -> np.ndarray:
+    """PRINT_BITS bits for each of n sets: whether an odd number of its shingles falls on the bit."""
+    at = row * PRINT_BITS + (value >> np.uint64(20)).astype(np.int64) % PRINT_BITS
+    return np.packbits((np.bincount(at, minlength=n * PRINT_BITS) & 1).astype(bool)).reshape(n, PRINT_BITS // 8)
+
+
+def may_be_linked(prints: np.ndarray, n: np.ndarray, part: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """A forest over the sets whose prints and sizes n allow a similarity of percent: each tied set and its root.
+
+    part: only sets of different parts are compared, if there are two.
+    """
+    words_of, root = np.ascontiguousarray(prints).view(np.uint64), np.arange(len(n))
+    order = np.argsort(n, kind="stable")
+    sides = [order[part[order] == p] for p in np.unique(part)]
+    pairs = [(sides[0], sides[0])] if len(sides) == 1 else [(sides[0], sides[1]), (sides[1], sides[0])]
+    for left, right in pairs:
+        for start in range(0, len(left), 256):
+            some = left[start : start + 256]
+            # Each pair is met from its smaller set; linked sets are alike in size.
+            first = np.searchsorted(n[right], n[some[0]])
+            last = np.searchsorted(n[right], n[some[-1]] * 100 // percent, "right")
+            for at in range(first, last, 2048):
+                others = right[at : min(at + 2048, last)]
+                differ = np.zeros((len(some), len(others)), np.uint16)
+                for k in range(words_of.shape[1]):
+                    differ += np.bitwise_count(words_of[some, k][:, None] ^ words_of[others, k])
+                i, j = np.nonzero((100 + percent) * differ.astype(np.int64) <= (100 - percent) * (n[some][:, None] + n[others]))
+                root = _united(root, some[i], others[j])
+    tied = np.flatnonzero(root != np.arange(len(root)))
+    return tied, root[tied]
+
+
+def _united(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest member of each set's group after linking a and b; root has those before."""
+    while True:
+        a, b = root[a], root[b]
+        apart = a != b
+        if not apart.any():
+            return root
+        a, b = a[apart], b[apart]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root[root] != root).any():
+            root = root[root]
+
+
 def _dense(rows: np.ndarray, values: np.ndarray, vocabulary: np.ndarray, n: int) -> np.ndarray:
     at = np.searchsorted(vocabulary, values)
     at[at == len(vocabulary)] = 0
@@ -286,15 +338,32 @@ def components(
         node, root = LocalJoin([sets[i] for i in keep], part[keep], percent).forest()
         return pa.table({"a": content[keep][node], "b": content[keep][root]})
 
+    def imprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, end in slices(batch.column(0)):
+                row, value, n, content = shingle_sets(batch.column(0).slice(start, end - start), size)
+                prints = [p.tobytes() for p in parity_prints(row, value, len(n))]
+                yield pa.RecordBatch.from_arrays([pa.array(content), pa.array(n), pa.array(prints, pa.binary())], ["content", "n", "print"])
+
+    def sift(group: pa.Table) -> pa.Table:
+        content = group["content"].to_numpy()
+        prints = np.frombuffer(b"".join(group["print"].to_pylist()), np.uint8).reshape(len(content), -1)
+        node, root = may_be_linked(prints, group["n"].to_numpy(), group["part"].to_numpy(), percent)
+        return pa.table({"a": content[node], "b": content[root]})
+
     described = source.mapInArrow(describe, "key long, n long, content long")
     first = described.where("n > 0").groupBy("content").agg(F.min("key").alias("key"), F.max("n").alias("n"))
     # Few sets get this far, so their texts are stored once and read for the slices and for the comparison.
-    reached = first.join(covered_sets(source, size, percent), "content")
-    texts = checkpointed(reached.join(source, "key"))
+    reached = checkpointed(first.join(covered_sets(source, size, percent), "content"))
+    texts = checkpointed(reached.join(with_keys(source, "key", BitTable.of(reached.select(F.col("key").alias("hash")))), "key"))
     shared = texts.select("key", "text").mapInArrow(screen, "slice long, content long").selectExpr(
         "content AS a", "lag(content) OVER (PARTITION BY slice ORDER BY content) AS b"
     )
-    candidates = connected_components(shared.where("a != b")).selectExpr("node AS content", "component AS candidates")
+    tied = connected_components(shared.where("a != b")).selectExpr("node AS content", "component AS candidates")
+    prints = texts.select("text").mapInArrow(imprint, "content long, n long, print binary").dropDuplicates(["content"])
+    sifted = tiles(prints.join(tied, "content").withColumn("one", F.lit(1)), ["candidates"], "content", "one", MOST_PRINTS)
+    alike = sifted.select("content", "candidates", "tile", "part", "n", "print").groupBy("candidates", "tile").applyInArrow(sift, "a long, b long")
+    candidates = connected_components(alike).selectExpr("node AS content", "component AS candidates")
     grouped = tiles(texts.select("content", "n").distinct().join(candidates, "content"), ["candidates"], "content", "n", MOST_SHINGLES)
     compared = grouped.select("content", "candidates", "tile", "part").join(texts, "content").select("content", "candidates", "tile", "part", "text")
     links = compared.groupBy("candidates", "tile").applyInArrow(join, "a long, b long")
@@ -315,14 +384,22 @@ def keep_one(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int
     The smallest key stays, once if its row is repeated.  Texts without words are no
     duplicates of each other, and rows without a key all stay.
     """
-    def content(column: pa.Array) -> list[pa.Array]:
-        return [pa.array(shingle_sets(column, size)[3])]
+    found = checkpointed(components(docs, key, text, size, percent).where(F.col(key).isNotNull()).select(F.col(key).alias("key"), "component_id", "content"))
+    groups = checkpointed(found.groupBy("component_id").agg(F.min(F.struct("key", "content")).alias("first"), F.count("*").alias("rows")))
+    # Documents alone in their group stay where they are read; only the others move to the choice.
+    several = BitTable.of(found.join(groups.where("rows > 1"), "component_id").select(F.col("key").alias("hash")))
+    chosen = groups.select(F.col("first.key").alias("__key"), F.col("first.content").alias("__chosen"))
+    names = docs.columns
+
+    def address(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            moved = batch.filter(pa.array(several.has_keys(batch.column(names.index(key)))))
+            for start, end in slices(moved.column(names.index(text))):
+                part = moved.slice(start, end - start)
+                content = shingle_sets(part.column(names.index(text)), size)[3]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(content)], [*names, "__content"])
 
-    addressed = append_columns(docs, text, "__content long", content)
-    first = components(docs, key, text, size, percent).where(F.col(key).isNotNull()).groupBy("component_id").agg(
-        F.min(F.struct(F.col(key).alias("key"), F.col("content"))).alias("first")
-    )
-    chosen = first.select(F.col("first.key").alias("__key"), F.col("first.content").alias("__chosen"))
+    addressed = docs.mapInArrow(address, StructType([*docs.schema.fields, StructField("__content", LongType())]))
     same = (F.col(key) == F.col("__key")) & (F.col("__content") == F.col("__chosen"))
-    kept = addressed.join(chosen, same, "left_semi").dropDuplicates([key, "__content"])
-    return kept.unionByName(addressed.where(F.col(key).isNull())).select(*[F.col(f"`{c}`") for c in docs.columns])
+    kept = addressed.join(chosen, same, "left_semi").dropDuplicates([key, "__content"]).drop("__content")
+    return kept.unionByName(with_keys(docs, key, several, inside=False))

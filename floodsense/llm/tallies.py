@@ -55,6 +55,22 @@ class BitTable:
         at = value & np.uint64((1 << self.BITS) - 1)
         return (self.table[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
+    def has_keys(self, keys: pa.Array) -> np.ndarray:
+        """has for a column of integers; a null is not in the table."""
+        known = self.has(keys.cast(pa.int64()).fill_null(0).to_numpy(zero_copy_only=False).view(np.uint64))
+        return known & keys.is_valid().to_numpy(zero_copy_only=False)
+
+
+def with_keys(rows: DataFrame, key: str, table: BitTable, inside: bool = True) -> DataFrame:
+    """The rows whose key the table has, or those whose key it has not or that lack one."""
+    at = rows.columns.index(key)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(table.has_keys(batch.column(at)) == inside))
+
+    return rows.mapInArrow(choose, rows.schema)
+
 
 def tally(
     source: DataFrame, values: Callable[[pa.RecordBatch], Iterator[tuple[int, np.ndarray]]], least: int, known: BitTable | None = None

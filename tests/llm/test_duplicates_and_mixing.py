@@ -55,6 +55,43 @@ def test_jaccard_join_equals_brute_force(spark, size, percent):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(root))
 
 
+def test_texts_that_share_passages_are_compared_in_small_groups(spark, monkeypatch):
+    draw, compared = random.Random(3), []
+    pool = [" ".join("".join(draw.choices("abcdefghij", k=5)) for _ in range(40)) for _ in range(12)]
+    texts = [" ".join(draw.sample(pool, 4)) for _ in range(150)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    deal = near_duplicates.tiles
+
+    def observed(rows, group, key, weight, most):
+        if weight == "n":
+            compared.append(rows)
+        return deal(rows, group, key, weight, most)
+
+    monkeypatch.setattr(near_duplicates, "tiles", observed)
+    near_duplicates.components(rows).collect()
+    sizes = [r["count"] for r in compared[0].groupBy("candidates").count().collect()]
+    assert max(sizes, default=0) < 50
+
+
+@pytest.mark.parametrize("parts", [1, 2])
+def test_parity_prints_keep_every_link(parts):
+    draw = np.random.default_rng(5)
+    sets = []
+    for _ in range(60):
+        base = draw.integers(0, 2**63, draw.integers(1, 900)).astype(np.uint64)
+        sets += [np.unique(base), np.unique(np.append(base[len(base) // 12 :], draw.integers(0, 2**63, len(base) // 12).astype(np.uint64)))]
+    n, part = np.array([len(s) for s in sets]), draw.integers(0, parts, len(sets))
+    prints = near_duplicates.parity_prints(np.repeat(np.arange(len(sets)), n), np.concatenate(sets), len(sets))
+    node, tied = near_duplicates.may_be_linked(prints, n, part, 80)
+    root = np.arange(len(sets))
+    root[node] = tied
+    for i, j in zip(range(0, len(sets), 2), range(1, len(sets), 2), strict=True):
+        common = len(np.intersect1d(sets[i], sets[j]))
+        if (parts == 1 or part[i] != part[j]) and 100 * common >= 80 * (n[i] + n[j] - common):
+            assert root[i] == root[j]
+    assert len(np.unique(root[n > 300])) > 5
+
+
 def test_local_join_cuts_large_groups_into_regions():
     draw = np.random.default_rng(0)
     sets = []
