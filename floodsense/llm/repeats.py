@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from floodsense.llm.buffers import counts_per_row, mix, slices, span_hashes, spans, text_bytes, words
 from floodsense.llm.frames import checkpointed
-from floodsense.llm.tallies import BitTable, tally
+from floodsense.llm.tallies import BitTable, tally, with_keys
 
 SLICE_BYTES = 4 << 20
 _BASE = 0x9E3779B97F4A7C15
@@ -191,23 +191,11 @@ def remove(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int =
     touched = BitTable.of(cuts.select(F.col("__key").alias("hash")))
     source = docs.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text"))
 
-    def texts(of_touched: bool) -> DataFrame:
-        def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                keys = batch.column(0)
-                inside = touched.has(keys.fill_null(0).to_numpy().view(np.uint64)) & keys.is_valid().to_numpy(zero_copy_only=False)
-                yield batch.filter(pa.array(inside == of_touched))
-
-        return source.mapInArrow(choose, "key long, text string")
-
-    # Only texts that may be cut move to their cuts; the others are done where they are read.
-    moved = texts(True).join(cuts, F.col("key") == F.col("__key"), "left").select("key", "text", "spans")
-    joined = moved.unionByName(texts(False), allowMissingColumns=True)
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n, left, kept = [], [], []
-            for value, spans_of in zip(batch.column(1), batch.column(2), strict=True):
+    def keep(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for start, end in slices(batch.column(1), SLICE_BYTES):
+            part, n, left, kept = batch.slice(start, end - start), [], [], []
+            cuts_of = part.column(2) if part.num_columns > 2 else pa.nulls(len(part))
+            for value, spans_of in zip(part.column(1), cuts_of, strict=True):
                 own = value.as_buffer().to_pybytes().split() if value.is_valid else []
                 n.append(len(own))
                 if spans_of.is_valid:
@@ -218,8 +206,19 @@ def remove(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int =
                 left.append(len(own))
                 kept.append(b" ".join(own))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n, pa.int64()), pa.array(np.array(n, np.int64) - np.array(left, np.int64)), pa.array(kept, pa.binary()).cast(pa.string())],
+                [part.column(0), pa.array(n, pa.int64()), pa.array(np.array(n, np.int64) - np.array(left, np.int64)), pa.array(kept, pa.binary()).cast(pa.string())],
                 ["key", "n_words", "n_removed", "kept"],
             )
 
-    return joined.mapInArrow(keep, "key long, n_words long, n_removed long, kept string").withColumnRenamed("key", key)
+    def keep_moved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from keep(batch)
+
+    def keep_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from keep(batch.filter(pa.array(~touched.has_keys(batch.column(0)))))
+
+    # Only texts that may be cut move to their cuts; the others are done where they are read, in one pass.
+    moved = with_keys(source, "key", touched).join(cuts, F.col("key") == F.col("__key"), "left").select("key", "text", "spans")
+    result = "key long, n_words long, n_removed long, kept string"
+    return moved.mapInArrow(keep_moved, result).unionByName(source.mapInArrow(keep_others, result)).withColumnRenamed("key", key)

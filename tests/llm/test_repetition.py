@@ -143,3 +143,17 @@ def test_texts_without_repeats_equal_brute_force(spark, size):
     got = sorted((-1 if r.doc_id is None else r.doc_id, r.n_words, r.n_removed, r.kept) for r in repeats.remove(docs, size=size).collect())
     assert got == sorted(expected) and sum(r[2] > 0 for r in got) > 60
     assert repeats.remove(docs.limit(0)).count() == 0
+
+
+def test_no_task_passes_texts_through_two_python_workers(spark, capsys):
+    rows = spark.createDataFrame([(1, "a b c " * 20), (2, "a b c " * 20), (3, "d")], "doc_id long, text string")
+    removed = repeats.remove(rows)
+    capsys.readouterr()
+    removed.explain()
+    above = []  # (depth, whether Python runs there or above, since the last shuffle)
+    for line in capsys.readouterr().out.splitlines():
+        depth = len(re.match(r"[ :+*\-]*", line)[0])
+        above = [a for a in above if a[0] < depth]
+        python = "MapInArrow" in line
+        assert not (python and above and above[-1][1])
+        above.append((depth, "Exchange" not in line and (python or bool(above and above[-1][1]))))
