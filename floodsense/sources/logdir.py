@@ -2,8 +2,21 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 
+from floodsense.config import session_conf
+
+
+def shared_listing(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, Spark lists many folders in two tasks a core, each for its share of them.
+
+    By default every folder is a task of its own, which takes far longer to start than to run.
+    """
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    return session_conf(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", str(tasks))
+
 
 def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     """Batch: one ``value`` row per line of every file under ``path``."""

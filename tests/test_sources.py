@@ -57,3 +57,22 @@ def test_quarantine_splits_all_lines(spark):
     assert good.count() + bad.count() == len(LINES_A + LINES_B)
     reasons = sorted(r["reason"] for r in bad.collect())
     assert reasons == ["bad_time", "empty", "too_few_tokens", "too_few_tokens"]
+
+
+def test_many_folders_are_listed_by_few_tasks(spark):
+    root = tempfile.mkdtemp()
+    for number in range(60):
+        os.makedirs(f"{root}/{number}")
+        with open(f"{root}/{number}/access.log", "w") as file:
+            file.write(f"client-{number}\n")
+    spark.sparkContext.setJobGroup(root, "list many folders")
+    try:
+        with logdir.shared_listing(spark):
+            lines = spark.read.text(f"{root}/*")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup(root) for stage in tracker.getJobInfo(job).stageIds]
+    assert stages
+    assert max(stage.numTasks for stage in stages) <= 2 * spark.sparkContext.defaultParallelism
+    assert lines.count() == 60
