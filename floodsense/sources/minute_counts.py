@@ -29,7 +29,8 @@ class MinuteCounts:
     def put(self, run: str, counts: DataFrame) -> None:
         """Store the counts (start, end, ip, count) of a run."""
         rows = counts.select(*ALERT_KEY, "count", utc_day("start").alias("day"), F.lit(run).alias("run"))
-        overwrite_partitions(rows.repartition("day"), self.path, ["day", "run"])
+        # Rebalanced, a day with many counts is written by several tasks.
+        overwrite_partitions(rows.hint("rebalance", "day"), self.path, ["day", "run"])
 
     def alerts_after(self, run: str, threshold: int = ALERT_THRESHOLD) -> DataFrame:
         """Every (minute, client) that the run added to and that all runs together lift above the threshold.

@@ -7,6 +7,7 @@ import tempfile
 
 import pytest
 
+from floodsense.config import session_conf
 from floodsense.operators import parse as P
 from floodsense.operators import windows as W
 from floodsense.plans.nightly import NightlyRun
@@ -68,3 +69,14 @@ def test_a_backlog_in_steps_gives_all_alerts(spark, size):
     expected = W.flood_alerts(P.parse_requests(P.topic_lines(records))).collect()
     assert alerts_of(table) == sorted((r["start"], r["ip"], r["count"]) for r in expected) and len(expected) == 6
     assert sum(taken) == len(values) and max(taken) <= size
+
+
+def test_a_day_with_many_counts_is_written_by_several_tasks(spark):
+    counts = MinuteCounts(spark, f"{folder()}/counts")
+    minute = dt.datetime(2026, 3, 1, 12)
+    many = spark.range(20000).selectExpr("uuid() AS ip", "id AS count").selectExpr(
+        f"TIMESTAMP '{minute}' AS start", f"TIMESTAMP '{minute}' + INTERVAL 1 MINUTE AS end", "ip", "count")
+    with session_conf(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k"):
+        counts.put("1", many)
+    assert len(counts.read().inputFiles()) > 1
+    assert counts.read().count() == 20000
