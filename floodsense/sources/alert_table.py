@@ -31,13 +31,13 @@ ALERT_KEY = ["start", "end", "ip"]
 WRITE_KEY = ["day", "writer", "batch"]
 
 
-def bounded_writers(df: DataFrame, writers: int = MAX_WRITERS) -> DataFrame:
-    """Spread rows over at most ``writers`` partitions, each one write task.
+def bounded_writers(df: DataFrame, writers: int = MAX_WRITERS, *keys: str) -> DataFrame:
+    """Spread rows over at most ``writers`` partitions, each one write task; equal ``keys`` share one.
 
     ``repartition`` (not ``coalesce``) keeps the stages before it at full
     parallelism; only the already-small alert rows cross the exchange.
     """
-    return df.repartition(writers)
+    return df.repartition(writers, *keys)
 
 
 def utc_day(ts: str) -> Column:
@@ -78,10 +78,15 @@ class ParquetAlertTable:
         return read_partitions(self.spark, self.path, f"{ALERT_TABLE_SCHEMA}, day STRING, writer STRING, batch BIGINT")
 
     def _write(self, rows: DataFrame, writer: str, batch_id: int | None) -> None:
-        """Store rows (attack_id, start, end, ip, count) as one write; a stream batch is named by its stream and number."""
+        """Store rows (attack_id, start, end, ip, count), already dealt to the writers, as one write.
+
+        A stream batch is named by its stream and number.
+        """
         name = uuid.uuid4().hex if batch_id is None else hashlib.sha256(writer.encode()).hexdigest()
-        named = rows.select(*ALERT_TABLE_COLUMNS, utc_day("start").alias("day"), F.lit(name[:16]).alias("writer"), F.lit(batch_id or 0).alias("batch"))
-        overwrite_partitions(bounded_writers(named, self.writers), self.path, WRITE_KEY)
+        # As text, the number is no constant in the generated code, which Spark would otherwise compile again for every batch.
+        number = F.lit(str(batch_id or 0))
+        named = rows.select(*ALERT_TABLE_COLUMNS, utc_day("start").alias("day"), F.lit(name[:16]).alias("writer"), number.alias("batch"))
+        overwrite_partitions(named, self.path, WRITE_KEY)
 
     def read(self) -> DataFrame:
         """Every alert once, with the largest count that any write has for it."""
@@ -93,7 +98,7 @@ class ParquetAlertTable:
 
     def insert(self, rows: DataFrame) -> ParquetAlertTable:
         """Take over rows of another alert table with the ids they have."""
-        self._write(rows, "", None)
+        self._write(bounded_writers(rows, self.writers), "", None)
         return self
 
     def append(self, alerts: DataFrame, batch_id: int | None = None, writer: str = "") -> None:
@@ -105,7 +110,9 @@ class ParquetAlertTable:
         # Equal alerts of one write are told apart by their number.
         equal = Window.partitionBy(*ALERT_KEY, "count").orderBy("count")
         write = F.lit(uuid.uuid4().hex if batch_id is None else f"{writer}:{batch_id}")
-        numbered = alerts.select(*ALERT_KEY, "count").withColumn("copy", F.row_number().over(equal))
+        # Dealt by their key, they are numbered where they are written.
+        dealt = bounded_writers(alerts.select(*ALERT_KEY, "count"), self.writers, *ALERT_KEY)
+        numbered = dealt.withColumn("copy", F.row_number().over(equal))
         self._write(numbered.withColumn("attack_id", _new_id(write, *ALERT_KEY, "count", "copy")), writer, batch_id)
 
     def upsert(self, alerts: DataFrame, batch_id: int | None = None, writer: str = "") -> None:
@@ -124,7 +131,8 @@ class ParquetAlertTable:
         # A new alert's id follows from its key, so that writers that insert it at the same time agree.
         attack_id = F.when(F.col("stored"), F.col("attack_id")).otherwise(_new_id(F.lit("upsert"), *ALERT_KEY))
         changed = incoming.join(stored, ["day", *ALERT_KEY], "left").where(larger)
-        self._write(changed.select(attack_id.alias("attack_id"), *ALERT_KEY, F.col("new_count").alias("count")), writer, batch_id)
+        rows = changed.select(attack_id.alias("attack_id"), *ALERT_KEY, F.col("new_count").alias("count"))
+        self._write(bounded_writers(rows, self.writers), writer, batch_id)
 
     def replace_days(self, days: DataFrame, alerts: DataFrame) -> None:
         """Put alerts in place of everything stored for the given days; other days stay as they are.

@@ -7,6 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 
+from floodsense.config import session_conf
 from floodsense.sources.alert_table import JdbcAlertTable, ParquetAlertTable
 
 W1 = dt.datetime(2015, 5, 25, 23, 11)
@@ -124,3 +125,17 @@ def test_every_merge_into_a_database_has_its_own_staging_table(spark, monkeypatc
         table.upsert(alerts(spark, [(W1, "a", 101)]))
     assert len(set(written)) == 2
     assert run == [s for name in written for s in (f"MERGE {name} INTO attacks", f"DROP TABLE {name}")]
+
+
+def test_a_stream_batch_is_shuffled_once_to_be_written(spark, table):
+    rows = alerts(spark, [(W1, "a", 101), (W1, "a", 101), (W1, "b", 150)])
+    spark.sparkContext.setJobGroup(table.path, "append a batch")
+    try:
+        with session_conf(spark, "spark.sql.adaptive.enabled", "false"):
+            table.append(rows, 7, "stream")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(table.path) for stage in tracker.getJobInfo(job).stageIds}
+    assert len(stages) == 2
+    assert table.read().count() == 3
