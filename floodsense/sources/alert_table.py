@@ -80,11 +80,12 @@ class ParquetAlertTable:
     def _write(self, rows: DataFrame, writer: str, batch_id: int | None) -> None:
         """Store rows (attack_id, start, end, ip, count), already dealt to the writers, as one write.
 
-        A stream batch is named by its stream and number.
+        A stream batch is named by its stream and number.  Rows with a column ``batch``
+        belong to several, each stored as one of its own.
         """
         name = uuid.uuid4().hex if batch_id is None else hashlib.sha256(writer.encode()).hexdigest()
         # As text, the number is no constant in the generated code, which Spark would otherwise compile again for every batch.
-        number = F.lit(str(batch_id or 0))
+        number = F.col("batch") if "batch" in rows.columns else F.lit(str(batch_id or 0))
         named = rows.select(*ALERT_TABLE_COLUMNS, utc_day("start").alias("day"), F.lit(name[:16]).alias("writer"), number.alias("batch"))
         overwrite_partitions(named, self.path, WRITE_KEY)
 
@@ -105,15 +106,17 @@ class ParquetAlertTable:
         """Insert every alert as a new row with a new id, even if its window is stored.
 
         ``batch_id`` and ``writer`` (e.g. the stream's checkpoint) identify a
-        stream batch, so a batch retried after a failure is stored once.
+        stream batch, so a batch retried after a failure is stored once.  If it took
+        several batches of input at once, a column ``batch`` can tell their alerts apart.
         """
+        batch = ["batch"] if "batch" in alerts.columns else []
         # Equal alerts of one write are told apart by their number.
-        equal = Window.partitionBy(*ALERT_KEY, "count").orderBy("count")
+        equal = Window.partitionBy(*batch, *ALERT_KEY, "count").orderBy("count")
         write = F.lit(uuid.uuid4().hex if batch_id is None else f"{writer}:{batch_id}")
-        # Dealt by their key, they are numbered where they are written.
-        dealt = bounded_writers(alerts.select(*ALERT_KEY, "count"), self.writers, *ALERT_KEY)
+        # Dealt by their key, or by their batch so that each is one file, they are numbered where they are written.
+        dealt = bounded_writers(alerts.select(*ALERT_KEY, "count", *batch), self.writers, *(batch or ALERT_KEY))
         numbered = dealt.withColumn("copy", F.row_number().over(equal))
-        self._write(numbered.withColumn("attack_id", _new_id(write, *ALERT_KEY, "count", "copy")), writer, batch_id)
+        self._write(numbered.withColumn("attack_id", _new_id(write, *batch, *ALERT_KEY, "count", "copy")), writer, batch_id)
 
     def upsert(self, alerts: DataFrame, batch_id: int | None = None, writer: str = "") -> None:
         """Keyed merge on (start, end, ip) keeping the largest count.

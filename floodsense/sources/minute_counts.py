@@ -15,6 +15,25 @@ from floodsense.operators.windows import over_threshold, shape_alerts
 from floodsense.sources.alert_table import ALERT_KEY, overwrite_partitions, read_partitions, utc_day
 
 MINUTE_COUNTS_SCHEMA = "start TIMESTAMP, `end` TIMESTAMP, ip STRING, count BIGINT, day STRING, run STRING"
+OPEN_COUNTS_SCHEMA = "start TIMESTAMP, ip STRING, n BIGINT, tmax BIGINT, run BIGINT"
+
+
+class OpenCounts:
+    """What a stream has counted in the minutes that its watermark leaves open, under ``path``.
+
+    Each trigger stores them anew, so they don't grow with the age of the stream, and a
+    trigger that is run again starts from the same counts.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+
+    def after(self, run: int) -> DataFrame:
+        """(start, ip, n, tmax) after a trigger: requests and the time of the latest, in microseconds."""
+        return read_partitions(self.spark, self.path, OPEN_COUNTS_SCHEMA).where(F.col("run") == run).drop("run")
+
+    def put(self, run: int, counts: DataFrame) -> None:
+        overwrite_partitions(counts.select("start", "ip", "n", "tmax", F.lit(run).alias("run")), self.path, ["run"])
 
 
 class MinuteCounts:

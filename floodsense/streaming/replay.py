@@ -17,6 +17,9 @@ This lets a team audit a stream (which rows were dropped, what the alert
 table received) over months of history without running thousands of
 micro-batches.  The batch table has one row per batch, so its ordered scan
 stays small however much data each batch holds.
+
+A stream that takes many of these batches in one trigger uses the same rules: it adds
+what earlier triggers counted as one more batch, :data:`BEFORE`.
 """
 
 from __future__ import annotations
@@ -27,6 +30,8 @@ from pyspark.sql import functions as F
 from floodsense.config import ALERT_THRESHOLD
 
 WATERMARK_DELAY_MICROS = 500_000
+#: The batch that stands for everything counted before; it comes ahead of all others.
+BEFORE = -1
 
 
 def minute_batches(ts_col: str) -> F.Column:
@@ -63,7 +68,7 @@ def with_lateness(rows: DataFrame, window_seconds: int = 60,
     return joined.withColumn("counted", counted)
 
 
-def _window_counts_per_batch(rows: DataFrame, window_seconds: int) -> DataFrame:
+def window_counts_per_batch(rows: DataFrame, window_seconds: int = 60) -> DataFrame:
     """Timed rows folded to (batch, window, ip): count and latest event time.
 
     Whether a row is late depends only on its window and its batch, so the
@@ -80,7 +85,11 @@ def _window_counts_per_batch(rows: DataFrame, window_seconds: int) -> DataFrame:
 
 
 def _gains(rows: DataFrame, window_seconds: int, delay_micros: int) -> DataFrame:
-    folded = _window_counts_per_batch(rows, window_seconds)
+    return counted_gains(window_counts_per_batch(rows, window_seconds), window_seconds, delay_micros)
+
+
+def counted_gains(folded: DataFrame, window_seconds: int = 60, delay_micros: int = WATERMARK_DELAY_MICROS) -> DataFrame:
+    """What each batch adds to a (window, ip), late rows left out; ``folded`` is from window_counts_per_batch."""
     per_batch = folded.groupBy("batch").agg(F.max("tmax").alias("batch_max"))
     earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
     wm = per_batch.select(
@@ -92,8 +101,16 @@ def _gains(rows: DataFrame, window_seconds: int, delay_micros: int) -> DataFrame
         folded.join(wm, "batch", "left")
         .withColumn("end", end)
         .where(counted)
-        .select("start", "end", "ip", "batch", F.col("n").alias("gained"))
+        .select("start", "end", "ip", "batch", F.col("n").alias("gained"), "tmax")
+    )
+
+
+def running_totals(gains: DataFrame) -> DataFrame:
+    """Add ``count``: what the (window, ip) has after the batch."""
+    so_far = Window.partitionBy("start", "ip").orderBy("batch").rowsBetween(
+        Window.unboundedPreceding, 0
     )
+    return gains.withColumn("count", F.sum("gained").over(so_far))
 
 
 def replay_changelog(rows: DataFrame, threshold: int = ALERT_THRESHOLD, window_seconds: int = 60,
@@ -102,11 +119,7 @@ def replay_changelog(rows: DataFrame, threshold: int = ALERT_THRESHOLD, window_s
 
     A (window, ip) recurs with a rising count when several batches add to it.
     """
-    gains = _gains(rows, window_seconds, delay_micros)
-    so_far = Window.partitionBy("start", "ip").orderBy("batch").rowsBetween(
-        Window.unboundedPreceding, 0
-    )
-    totals = gains.withColumn("count", F.sum("gained").over(so_far))
+    totals = running_totals(_gains(rows, window_seconds, delay_micros))
     return totals.where(F.col("count") > threshold).select("start", "end", "ip", "count")
 
 
@@ -116,13 +129,7 @@ def replay_first_alerts(rows: DataFrame, threshold: int = ALERT_THRESHOLD, windo
 
     Output: start, end, ip, batch, count (the running total first reported).
     """
-    changelog_rows = _gains(rows, window_seconds, delay_micros)
-    so_far = Window.partitionBy("start", "ip").orderBy("batch").rowsBetween(
-        Window.unboundedPreceding, 0
-    )
-    totals = changelog_rows.withColumn("count", F.sum("gained").over(so_far)).where(
-        F.col("count") > threshold
-    )
+    totals = running_totals(_gains(rows, window_seconds, delay_micros)).where(F.col("count") > threshold)
     first = totals.groupBy("start", "end", "ip").agg(
         F.min_by(F.struct("batch", "count"), F.col("batch")).alias("first")
     )

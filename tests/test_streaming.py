@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from floodsense.operators import parse as P
 from floodsense.sources.alert_table import ParquetAlertTable
+from floodsense.sources.minute_counts import OpenCounts
 from floodsense.streaming import jobs as J
 from floodsense.streaming import replay as R
 
@@ -57,6 +58,23 @@ def test_upsert_keeps_final_count(spark):
     assert _run_steps(spark, "upsert") == [102]
 
 
+@pytest.mark.parametrize("runs", [[6], [2, 3, 1]])
+def test_many_arrivals_in_one_trigger_give_what_one_trigger_each_gives(spark, runs):
+    root = tempfile.mkdtemp(prefix="arrivals-", dir=os.environ.get("TMPDIR", "/tmp"))
+    table, counts, minute = ParquetAlertTable(spark, f"{root}/alerts"), OpenCounts(spark, f"{root}/counts"), 0
+    for share in [*runs, 0]:  # the last run finds nothing new
+        for n, t in STEPS[minute : minute + share]:
+            os.makedirs(f"{root}/landing/arrived={minute}")
+            with open(f"{root}/landing/arrived={minute}/access.log", "w", encoding="utf-8") as fh:
+                fh.write("\n".join([_line(t)] * n + ["garbage"]) + "\n")
+            minute += 1
+        query = J.run_to_end(J.detect_arrivals(spark, f"{root}/landing/*", table, counts, f"{root}/ck", trigger={"availableNow": True}))
+        assert sum(p.numInputRows > 0 for p in query.recentProgress) == (share > 0)
+    assert sorted(r["count"] for r in table.read().collect()) == [101, 102]
+    versions = table.versions().orderBy("version").collect()
+    assert [(r["batch"] % J.ARRIVALS, r["added"], r["stored"]) for r in versions] == [(1, 1, 1), (3, 1, 2)]
+
+
 def test_replay_gives_the_same_changelog(spark):
     rows = [(i, _line(t)) for i, (n, t) in enumerate(STEPS) for _ in range(n)]
     parsed = P.parse_requests(spark.createDataFrame(rows, "batch BIGINT, value STRING"))
