@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, _parse_datatype_string
 
+from floodsense.config import session_conf
 from floodsense.llm.buffers import slices
 
 
@@ -82,6 +83,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """df computed once and stored in the shared folder."""
+    """df computed once and stored in the shared folder.
+
+    Nothing reads its shuffles after that, so their files go at once.  A job with many
+    such steps would otherwise keep them all until the JVM next collects its garbage.
+    """
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    with session_conf(df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        return df.select("*").checkpoint()  # the setting holds for tables defined under it
